@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from taxrisk.config import DEFAULT_CONFIG, RiskConfig
 from taxrisk.operators.materialize import Workspace, workspace_or_none
 from taxrisk.plans import cases as C
+from taxrisk.plans import cohorts as H
+from taxrisk.plans import features as X
 from taxrisk.plans import credit as K
 from taxrisk.plans import indications as I
 from taxrisk.plans import scores as S
@@ -116,6 +118,54 @@ class Marts:
     def alerts(self) -> DataFrame:
         return self._mart("alerts", lambda: S.assign_alerts(self.recalibrated, self.scores))
 
+    # Features and cohorts ------------------------------------------------------------
+    def block(self, name: str) -> DataFrame:
+        """One per-company feature block, as a lazy plan over its source."""
+        src, cfg = self.sources, self.cfg
+        builders = {
+            "indications": lambda: X.indication_features(src.indications),
+            "simplified": lambda: X.simplified_return_features(src.simplified_returns, cfg),
+            "normal": lambda: X.normal_return_features(src.normal_returns, cfg),
+            "payments": lambda: X.payment_features(src.payments, cfg),
+            "cards": lambda: X.card_features(src.card_totals, cfg),
+            "issued": lambda: X.issued_invoice_features(src.invoices, cfg),
+            "received": lambda: X.received_invoice_features(src.invoices, cfg),
+            "ownership": lambda: X.ownership_features(src.ownership_links),
+            "employment": lambda: X.employment_features(src.employment, cfg),
+            "banking": lambda: X.bank_account_features(src.bank_accounts),
+            "registry": lambda: X.registry_features(src.registry, cfg),
+        }
+        return builders[name]()
+
+    def blocks(self) -> dict[str, DataFrame]:
+        return {name: self.block(name) for name in X.BLOCK_COLUMNS}
+
+    @property
+    def company_features(self) -> DataFrame:
+        """The wide feature row of every known company, built once and shared by training and scoring."""
+        return self._mart(
+            "company_features",
+            lambda: H.assemble_features(H.all_company_keys(self.registrations, self.metrics), self.blocks()),
+        )
+
+    @property
+    def training_cohort(self) -> DataFrame:
+        return self._mart("training_cohort", lambda: H.training_cohort(self.metrics, self.registrations, self.cfg))
+
+    @property
+    def scoring_cohort(self) -> DataFrame:
+        return self._mart("scoring_cohort", lambda: H.scoring_cohort(self.sources.registry, self.cfg))
+
+    @property
+    def training_features(self) -> DataFrame:
+        return self._mart(
+            "training_features", lambda: self.training_cohort.join(self.company_features, "cnpj", "left")
+        )
+
+    @property
+    def scoring_features(self) -> DataFrame:
+        return self._mart("scoring_features", lambda: self.scoring_cohort.join(self.company_features, "cnpj", "left"))
+
     def extra(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Materialise another derived table under this folder's workspace, once."""
         return self._mart(name, build)
