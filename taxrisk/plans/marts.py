@@ -38,6 +38,7 @@ class Marts:
         self.sources = Sources(spark, root)
         self.workspace: Workspace | None = workspace_or_none(spark) if materialize else None
         self._built: dict[str, DataFrame] = {}
+        self._objects: dict[str, object] = {}
         self._tag = f"{abs(hash((os.path.abspath(root), cfg))):x}"
 
     @classmethod
@@ -166,6 +167,12 @@ class Marts:
     def scoring_features(self) -> DataFrame:
         return self._mart("scoring_features", lambda: self.scoring_cohort.join(self.company_features, "cnpj", "left"))
 
+    def memo(self, name: str, build: Callable[[], object]) -> object:
+        """Build a non-table result (a fitted model...) once per instance."""
+        if name not in self._objects:
+            self._objects[name] = build()
+        return self._objects[name]
+
     def extra(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Materialise another derived table under this folder's workspace, once."""
         return self._mart(name, build)
