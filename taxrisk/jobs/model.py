@@ -146,3 +146,70 @@ def ranking_statistics(spark: SparkSession, root: str) -> DataFrame:
     last = metric_rows(counts, [f"top{n}_{k}" for n in (100, 1000) for k in ("prob_media", "indicios_media",
                                                                               "com_indicios")])
     return first.unionByName(pct).unionByName(last)
+
+
+def trained_compact(spark: SparkSession, root: str) -> Trained | None:
+    """The compact forest trained on the scored companies, once per session; None without rows."""
+    m = Marts.of(spark, root)
+
+    def build() -> Trained | None:
+        rows = M.compact_feature_table(m.scores, m.scores, m.metrics, m.balance, m.indication_summary, m.credit)
+        rows = rows.join(m.scores.select("cnpj", "flag_atualmente_cancelada"), "cnpj")
+        if rows.isEmpty():
+            return None
+        data = m.extra("compact_model_input", lambda: M.split_and_weight(rows, M.COMPACT.label, m.cfg))
+        model = M.compact_pipeline(seed=m.cfg.seed).fit(data.where(F.col("is_holdout") == 0))
+        path = _save(m, model, "compact")
+        scored = M.probability_of_one(model.transform(data.where(F.col("is_holdout") == 1)))
+        holdout = m.extra("compact_holdout_predictions", lambda: scored.select("cnpj", "label", "probability_1"))
+        return Trained(model, holdout, M.roc_auc(holdout), path)
+
+    return m.memo("compact_model", build)
+
+
+def train_compact_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the compact model on the scored companies and report its hold-out evaluation."""
+    t = trained_compact(spark, root)
+    if t is None:
+        return spark.createDataFrame([], "metrica string, classe string, valor double")
+    return M.evaluation_rows(t.holdout, t.auc)
+
+
+def compact_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Active companies (code 1 on some registration) not currently cancelled, scored by the compact model."""
+    m = Marts.of(spark, root)
+
+    def build() -> DataFrame:
+        t = trained_compact(spark, root)
+        active = (
+            m.sources.registry.where(F.col("cd_sit_cadastral") == 1)
+            .select(normalize_tax_id("nu_cnpj").alias("cnpj")).where(F.col("cnpj").isNotNull()).distinct()
+        )
+        cancelled = m.metrics.where(F.col("flag_atualmente_cancelada") != 0).select("cnpj")
+        cands = active.join(cancelled, "cnpj", "left_anti")
+        feats = M.compact_feature_table(cands, m.scores, m.metrics, m.balance, m.indication_summary, m.credit)
+        if t is None:
+            scored = feats.withColumn("probability_1", F.lit(0.0))
+        else:
+            scored = M.probability_of_one(t.model.transform(feats))
+        scored = scored.select(
+            "cnpj", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "probability_1")).alias("prob_cancelamento")
+        ).withColumns({
+            "risco_cancelamento": F.col("prob_cancelamento") * 100,
+            "classificacao_ml": M.candidate_class("prob_cancelamento"),
+        })
+        return global_rank(scored, [F.col("prob_cancelamento").desc(), F.col("cnpj").asc()], "posicao")
+
+    return m.extra("compact_candidates", build)
+
+
+def score_candidates_compact(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation-risk class and rank of every active, not cancelled company."""
+    return compact_candidates(spark, root).select(
+        "cnpj", "prob_cancelamento", "risco_cancelamento", "classificacao_ml", "posicao"
+    )
+
+
+def candidate_probability_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Scored candidates in 50 equal probability bins, every bin present."""
+    return equal_width_histogram(compact_candidates(spark, root), "prob_cancelamento", 50, 0.0, 1.0)

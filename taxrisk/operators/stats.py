@@ -51,7 +51,10 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, lo: float, hi: f
     """Counts in ``bins`` equal bins over [lo, hi]; every bin present, the top edge in the last bin."""
     width = (hi - lo) / bins
     spark = df.sparkSession
-    b = F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    # Decimal arithmetic on the shortest decimal form of the value, so 0.06 falls in [0.06, 0.08).
+    dec = "decimal(38,18)"
+    scaled = (F.col(value).cast(dec) - F.lit(repr(lo)).cast(dec)) * F.lit(bins) / F.lit(repr(hi - lo)).cast(dec)
+    b = F.least(F.floor(scaled).cast("int") + 1, F.lit(bins))
     counts = df.where(F.col(value).isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("qtd_empresas"))
     edges = spark.range(1, bins + 1).select(
         F.col("id").cast("int").alias("bin"),

@@ -110,7 +110,26 @@ def split_and_weight(df: DataFrame, label: str, cfg: RiskConfig = DEFAULT_CONFIG
 
 
 def probability_of_one(predictions: DataFrame) -> DataFrame:
-    return predictions.withColumn("probability_1", vector_to_array("probability")[1])
+    """Probability of class 1; 0 when the model only ever saw class 0."""
+    p1 = F.try_element_at(vector_to_array("probability"), F.lit(2))
+    return predictions.withColumn("probability_1", F.coalesce(p1, F.lit(0.0)))
+
+
+def compact_feature_table(spine: DataFrame, scores: DataFrame, metrics: DataFrame, balance: DataFrame,
+                          indication_summary: DataFrame, credit: DataFrame) -> DataFrame:
+    """The 15 compact features for every spine company: real values where they exist, else 0."""
+    df = (
+        spine.select("cnpj")
+        .join(scores.select("cnpj", "score_comportamento", "score_credito", "score_indicios", "score_total",
+                            "total_protocolos", "saldo_credor_atual", "qtde_indicios", "qtde_indicios_graves"),
+              "cnpj", "left")
+        .join(metrics.select("cnpj", "taxa_permanencia_cancelamento_perc", "taxa_reativacao_perc"), "cnpj", "left")
+        .join(balance.select("cnpj", "vl_credito_60m"), "cnpj", "left")
+        .join(indication_summary.select("cnpj", "soma_scores_indicios"), "cnpj", "left")
+        .join(credit.select("cnpj", "vl_credito_presumido_60m", "perc_valores_iguais_12m", "variacao_saldo_perc_60m"),
+              "cnpj", "left")
+    )
+    return df.select("cnpj", *[finite_or_zero(c).alias(c) for c in COMPACT_FEATURES])
 
 
 def fit(train: DataFrame, pipeline: Pipeline) -> PipelineModel:
