@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxrisk.functions import flag, format_tax_id, normalize_tax_id
+from taxrisk.operators.materialize import Workspace
 from taxrisk.plans import scores as S
 from taxrisk.plans.marts import Marts
+from taxrisk.sources.ingest import ingest_validated_sources as ingest
 
 
 def normalize_tax_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -116,3 +118,11 @@ def refresh_cancelled_flag(spark: SparkSession, root: str) -> DataFrame:
     )
     m.extra("scores_refreshed", lambda: snapshot)
     return report
+
+
+def ingest_validated_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Read the twelve raw tables under their declared schemas and write keyed, validated copies.
+
+    The copies go under the session's workspace (``ingested/<table>/status=...``).
+    """
+    return ingest(spark, root, Workspace(spark).path("ingested"))

@@ -9,15 +9,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxrisk.config import PROBABILITY_BANDS
-from taxrisk.functions import flag, normalize_tax_id, ordinal
-from taxrisk.operators.ranking import global_rank
+from taxrisk.functions import normalize_tax_id, ordinal
+from taxrisk.operators.ranking import global_rank, top_n
 from taxrisk.operators.stats import equal_width_histogram, interpolated_percentiles_by_rank, metric_rows
 from taxrisk.plans import model as M
 from taxrisk.plans.marts import Marts
+from taxrisk.sources.export import export_spreadsheet
 
 
 @dataclass
@@ -213,3 +214,107 @@ def score_candidates_compact(spark: SparkSession, root: str) -> DataFrame:
 def candidate_probability_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Scored candidates in 50 equal probability bins, every bin present."""
     return equal_width_histogram(compact_candidates(spark, root), "prob_cancelamento", 50, 0.0, 1.0)
+
+
+def _long_rows(parts: list[tuple[str, str, F.Column]], source: DataFrame) -> DataFrame:
+    """(secao, item, valor) rows from aggregate expressions over ``source``."""
+    agg = source.agg(*[expr.alias(f"_v{i}") for i, (_, _, expr) in enumerate(parts)])
+    return agg.select(F.explode(F.array(*[
+        F.struct(F.lit(sec).alias("secao"), F.lit(item).alias("item"), F.col(f"_v{i}").cast("double").alias("valor"))
+        for i, (sec, item, _) in enumerate(parts)
+    ])).alias("r")).select("r.*")
+
+
+def _ranked_profile_rows(spark: SparkSession, root: str) -> DataFrame:
+    m = Marts.of(spark, root)
+    feats = m.scoring_features.select("cnpj", "qtd_indicios", "receita_12m", "qtd_socios", "qt_vinculos_ativos",
+                                      "score_basico", "nm_reg_apuracao", "cd_uf")
+    return predictions(spark, root).join(feats, "cnpj", "left")
+
+
+def top_ranked_profile(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """Profile of the n highest-ranked companies: indications, revenue, partners, regimes and leading states."""
+    top = _ranked_profile_rows(spark, root).where(F.col("posicao_ranking") <= n)
+    ind, rev, partners = F.col("qtd_indicios"), F.col("receita_12m"), F.col("qtd_socios")
+    head = _long_rows([
+        ("indicios", "com_indicios", F.count_if(ind > 0)), ("indicios", "sem_indicios", F.count_if(~(ind > 0))),
+        ("indicios", "media", F.avg(ind)), ("indicios", "mediana", F.median(ind)),
+        ("receita", "com_receita", F.count_if(rev > 0)), ("receita", "sem_receita", F.count_if(~(rev > 0))),
+        ("receita", "media_positiva", F.avg(F.when(rev > 0, rev))),
+        ("socios", "zero", F.count_if(partners == 0)), ("socios", "um", F.count_if(partners == 1)),
+        ("socios", "dois_ou_mais", F.count_if(partners >= 2)),
+    ], top)
+    regimes = top.groupBy(F.coalesce("nm_reg_apuracao", F.lit("DESCONHECIDO")).alias("item")).agg(
+        F.count(F.lit(1)).cast("double").alias("valor")).withColumn("secao", F.lit("regime"))
+    states = top.groupBy(F.coalesce("cd_uf", F.lit("XX")).alias("item")).agg(F.count(F.lit(1)).alias("_n"))
+    states = from_top(states, 10).select(F.lit("uf_top10").alias("secao"), "item",
+                                         F.col("_n").cast("double").alias("valor"))
+    return head.unionByName(regimes.select("secao", "item", "valor")).unionByName(states)
+
+
+def from_top(df: DataFrame, n: int) -> DataFrame:
+    return top_n(df, [F.col("_n").desc(), F.col("item").asc()], n, "_pos")
+
+
+def top_ranked_comparison(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """The n highest-ranked companies with against without indications."""
+    top = _ranked_profile_rows(spark, root).where(F.col("posicao_ranking") <= n)
+    grp = F.when(F.col("qtd_indicios") > 0, "COM_INDICIOS").otherwise("SEM_INDICIOS").alias("grupo")
+    return top.groupBy(grp).agg(
+        F.count(F.lit(1)).alias("qtd_empresas"),
+        F.round(F.avg("prob_alto_risco"), 4).alias("prob_media"),
+        F.round(F.avg("qtd_indicios"), 2).alias("indicios_medio"),
+        F.round(F.avg("receita_12m"), 2).alias("receita_media"),
+        F.round(F.avg("qtd_socios"), 2).alias("socios_medio"),
+        F.round(F.avg("qt_vinculos_ativos"), 2).alias("vinculos_medio"),
+        F.round(F.avg("score_basico"), 2).alias("score_basico_medio"),
+    )
+
+
+def model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Closing model report as (secao, item, valor) rows."""
+    m = Marts.of(spark, root)
+    ranked = _ranked_profile_rows(spark, root)
+    cohort = m.training_cohort
+    balance = cohort.groupBy(F.col("target_deve_cancelar").cast("string").alias("item")).agg(
+        F.count(F.lit(1)).cast("double").alias("valor")).withColumn("secao", F.lit("classes_treino"))
+    bands = ranked.groupBy(F.col("classificacao_risco").alias("item")).agg(F.count(F.lit(1)).alias("_n"))
+    bands = bands.select(F.lit("faixas").alias("secao"), "item", F.col("_n").cast("double").alias("valor")).unionByName(
+        bands.select(F.lit("faixas_perc").alias("secao"), "item",
+                     F.round(F.col("_n") * 100.0 / F.sum("_n").over(Window.partitionBy()), 2).alias("valor")))
+    prob, ind, rev = F.col("prob_alto_risco"), F.col("qtd_indicios"), F.col("receita_12m")
+    summary = _long_rows([
+        ("indicios", "perc_com_indicios", F.avg(F.when(ind > 0, 100.0).otherwise(0.0))),
+        ("indicios", "media_quando_ha", F.avg(F.when(ind > 0, ind))),
+        ("receita", "perc_com_receita", F.avg(F.when(rev > 0, 100.0).otherwise(0.0))),
+        ("receita", "total", F.sum(rev)),
+        ("prioridade", "prob_ge_090", F.count_if(prob >= 0.9)),
+        ("prioridade", "prob_070_090", F.count_if((prob >= 0.7) & (prob < 0.9))),
+        ("prioridade", "prob_050_070", F.count_if((prob >= 0.5) & (prob < 0.7))),
+        *[("quantis", f"{c}_p{int(q * 100)}", F.percentile(c, q))
+          for c in ("qtd_indicios", "receita_12m", "qtd_socios", "qt_vinculos_ativos", "score_basico",
+                    "prob_alto_risco") for q in (0.25, 0.5, 0.75)],
+    ], ranked)
+    states = ranked.groupBy(F.coalesce("cd_uf", F.lit("XX")).alias("item")).agg(F.count(F.lit(1)).alias("_n"))
+    states = from_top(states, 5).select(F.lit("uf_top5").alias("secao"), "item",
+                                        F.col("_n").cast("double").alias("valor"))
+    regimes = ranked.groupBy(F.coalesce("nm_reg_apuracao", F.lit("DESCONHECIDO")).alias("item")).agg(
+        F.count(F.lit(1)).cast("double").alias("valor")).withColumn("secao", F.lit("regime"))
+    return (balance.select("secao", "item", "valor").unionByName(bands).unionByName(summary).unionByName(states)
+            .unionByName(regimes.select("secao", "item", "valor")))
+
+
+def candidate_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered top 50 candidates with the class counts and mean probability of all; the top 500 are exported."""
+    m = Marts.of(spark, root)
+    cands = compact_candidates(spark, root)
+    cls = F.col("classificacao_ml")
+    totals = cands.agg(
+        F.count_if(cls == "CRÍTICO").alias("qtd_critico"), F.count_if(cls == "MUITO ALTO").alias("qtd_muito_alto"),
+        F.count_if(cls == "ALTO").alias("qtd_alto"), F.round(F.avg("prob_cancelamento"), 4).alias("prob_media"))
+    if m.workspace is not None:
+        export_spreadsheet(cands.where(F.col("posicao") <= 500).orderBy("posicao"), m.workspace.path("exports"),
+                           "candidatos_top500")
+    return cands.where(F.col("posicao") <= 50).select(
+        "posicao", "cnpj", "prob_cancelamento", "risco_cancelamento", "classificacao_ml",
+        *[totals.select(c).scalar().alias(c) for c in totals.columns])

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxrisk.jobs.marts import build_executive_summary
+
+from taxrisk.functions import format_tax_id
+from taxrisk.operators.materialize import Workspace
 from taxrisk.plans.marts import Marts
 from taxrisk.plans.reports import standard as R
 from taxrisk.plans.reports.common import scored_companies
+from taxrisk.sources.export import export_spreadsheet, localize, write_csv
 
 
 def _s(m: Marts) -> DataFrame:
@@ -166,8 +171,6 @@ def full_export(spark: SparkSession, root: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Seven executive KPI lines."""
-    from taxrisk.jobs.marts import build_executive_summary
-
     return R.executive_kpis(build_executive_summary(spark, root))
 
 
@@ -216,3 +219,71 @@ def top_by_alert(spark: SparkSession, root: str) -> DataFrame:
 def recalibration_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary after recalibration."""
     return R.recalibration_summary(Marts.of(spark, root).alerts)
+
+
+# The standard analyses in their usual order, with the names their outputs are saved under.
+STANDARD_ANALYSES = (
+    ("Indicadores Executivos", executive_kpis),
+    ("Estatisticas Gerais", general_statistics),
+    ("Analise por Classificacao de Risco", by_risk_tier),
+    ("Evolucao Mensal", monthly_trend),
+    ("Evolucao Anual", annual_trend),
+    ("Analise por Municipio", by_municipality),
+    ("Analise por Gerencia Regional", by_regional_office),
+    ("Analise por Atividade Economica", by_activity),
+    ("Faixas de Saldo Credor", by_balance_band),
+    ("Maiores Saldos em Empresas Canceladas", top_balances),
+    ("Classificacao de Indicios", by_indication_tier),
+    ("Maiores Indicios", top_indications),
+    ("Desempenho dos Fiscais", auditor_performance),
+    ("Ranking de Fiscais", auditor_ranking),
+    ("Matriz Risco x Credito", risk_credit_matrix),
+    ("Analise de Reincidencia", by_recurrence),
+    ("Casos Criticos", critical_cases),
+    ("Padrao de Cancelamento", by_cancellation_pattern),
+    ("Efetividade do Cancelamento", by_effectiveness),
+    ("Automatico x Manual", automatic_vs_manual),
+    ("Analise por Tipo de Contribuinte", by_taxpayer_type),
+    ("Analise por Regime de Apuracao", by_tax_regime),
+    ("Lista de Prioridades", priority_list),
+    ("Resumo Estatistico", statistical_summary),
+    ("Exportacao Completa", full_export),
+)
+
+
+def analysis_file_name(title: str) -> str:
+    """The saved name of an analysis: lower case, spaces as underscores."""
+    return title.lower().replace(" ", "_")
+
+
+def run_standard_analyses(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Run the standard analyses by name (all by default) and save each as CSV; list what was saved."""
+    m = Marts.of(spark, root)
+    folder = Workspace(spark).path("analyses")
+    chosen = [(t, f) for t, f in STANDARD_ANALYSES if names is None or t in names]
+    unknown = set(names or []) - {t for t, _ in STANDARD_ANALYSES}
+    if unknown:
+        raise ValueError(f"unknown analyses: {sorted(unknown)}")
+    rows = []
+    for i, (title, job) in enumerate(chosen, start=1):
+        name = analysis_file_name(title)
+        saved = m.extra(f"analysis_{name}", lambda job=job: job(spark, root))
+        path = write_csv(saved, f"{folder}/{name}")
+        rows.append((i, title, name, path, saved.count()))
+    return spark.createDataFrame(rows, "numero int, analise string, nome_arquivo string, caminho string, linhas long")
+
+
+def export_priority_spreadsheet(spark: SparkSession, root: str) -> DataFrame:
+    """Export every scored company in audit-rank order as a spreadsheet with Brazilian number formats."""
+    m = Marts.of(spark, root)
+    rows = m.scores.join(m.alerts.select("cnpj", "nivel_alerta"), "cnpj").join(
+        m.registrations.select("cnpj", "nm_razao_social", "nm_munic"), "cnpj", "left").join(
+        m.metrics.select("cnpj", "taxa_permanencia_cancelamento_perc"), "cnpj")
+    out = localize(rows.select(
+        "ranking_fiscalizacao", "cnpj", "nm_razao_social", "nm_munic", "classificacao_risco_final", "nivel_alerta",
+        "score_total", "saldo_credor_atual", "taxa_permanencia_cancelamento_perc", "total_protocolos",
+        "qtde_indicios_graves",
+    ).withColumn("cnpj", format_tax_id("cnpj")), money=["saldo_credor_atual"],
+        percent=["taxa_permanencia_cancelamento_perc"]).orderBy("ranking_fiscalizacao")
+    export_spreadsheet(out, Workspace(spark).path("exports"), "ranking_empresas")
+    return out
