@@ -85,11 +85,13 @@ def compact_pipeline(preset: ForestPreset = COMPACT, seed: int = 42, num_trees:
 
 
 def _forest(preset: ForestPreset, features: str, seed: int, num_trees: int | None) -> RandomForestClassifier:
+    # Deep trees: a larger per-pass node budget and cached node ids mean fewer passes over the data;
+    # the node-id cache is checkpointed to the session's checkpoint folder.
     return RandomForestClassifier(
         labelCol="label", featuresCol=features, weightCol="class_weight",
         numTrees=num_trees or preset.num_trees, maxDepth=preset.max_depth,
         minInstancesPerNode=preset.min_instances_per_node, featureSubsetStrategy="sqrt",
-        maxBins=128, seed=seed,
+        maxBins=128, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 
