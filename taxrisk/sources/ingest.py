@@ -2,13 +2,13 @@
 
 Each table is written once, partitioned by ``status`` (``valid`` or
 ``quarantine``); quarantined rows carry the table name and the reason. Row
-counts are gathered while writing (``DataFrame.observe``), so every table is
-read exactly once.
+counts are then taken from the written copy, where counting a partition reads
+only Parquet footers, so every raw table is read exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxrisk.functions import normalize_tax_id
@@ -32,8 +32,8 @@ def quarantine_reason(df: DataFrame, table: str) -> Column:
     return reason
 
 
-def ingest_table(sources: Sources, table: str, out_root: str) -> Observation:
-    """Write ``table`` with its company key and status; return the observation holding its counts."""
+def ingest_table(sources: Sources, table: str, out_root: str) -> tuple[int, int]:
+    """Write ``table`` with its company key and status; return (rows read, rows valid)."""
     df = sources.table(table)
     reason = quarantine_reason(df, table)
     keyed = df.select(
@@ -44,11 +44,10 @@ def ingest_table(sources: Sources, table: str, out_root: str) -> Observation:
         "tabela": F.lit(table),
         "status": F.when(F.col("motivo_quarentena").isNull(), "valid").otherwise("quarantine"),
     })
-    obs = Observation(f"ingest_{table}")
-    observed = keyed.observe(
-        obs, F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("status") == "valid").alias("rows_valid"))
-    observed.write.mode("overwrite").partitionBy("status").parquet(f"{out_root.rstrip('/')}/{table}")
-    return obs
+    path = f"{out_root.rstrip('/')}/{table}"
+    keyed.write.mode("overwrite").partitionBy("status").parquet(path)
+    counts = {r["status"]: r["count"] for r in sources.spark.read.parquet(path).groupBy("status").count().collect()}
+    return sum(counts.values()), counts.get("valid", 0)
 
 
 def ingest_validated_sources(spark: SparkSession, root: str, out_root: str) -> DataFrame:
@@ -60,7 +59,6 @@ def ingest_validated_sources(spark: SparkSession, root: str, out_root: str) -> D
     sources = Sources(spark, root)
     rows = []
     for table in SOURCE_SCHEMAS:
-        m = ingest_table(sources, table, out_root).get
-        read, valid = int(m["rows_read"]), int(m["rows_valid"])
+        read, valid = ingest_table(sources, table, out_root)
         rows.append((table, read, valid, read - valid))
     return spark.createDataFrame(rows, "table_name string, rows_read long, rows_valid long, rows_quarantined long")
