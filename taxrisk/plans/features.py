@@ -120,7 +120,10 @@ def card_features(card_totals: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> D
 
 def _invoices_since(invoices: DataFrame, cfg: RiskConfig) -> DataFrame:
     doc = "procnfe.nfe.infnfe"
-    return invoices.where(F.col("ano_emissao") * 100 + F.col("mes_emissao") >= cfg.feature_since).select(
+    since = F.col("ano_emissao") * 100 + F.col("mes_emissao") >= cfg.feature_since
+    # Implied by `since` and pushable to the scan: prunes earlier years (row groups or year partitions).
+    implied = (F.col("ano_emissao") >= cfg.feature_since // 100) | (F.col("mes_emissao") > 12)
+    return invoices.where(implied & since).select(
         "chave",
         F.col(f"{doc}.ide.tpnf").alias("tpnf"),
         F.col(f"{doc}.emit.cnpj").alias("emit_cnpj"),
