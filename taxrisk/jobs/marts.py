@@ -71,8 +71,11 @@ def recalibrate_score_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alert level of every scored company."""
-    return Marts.of(spark, root).alerts
+    """Alert level of every scored company; the recalibrated table with the alert columns is written beside it."""
+    m = Marts.of(spark, root)
+    if m.workspace is not None:
+        m.extra("recalibrated_scores", lambda: S.recalibrated_table(m.recalibrated, m.alerts, m.scores))
+    return m.alerts
 
 
 def build_executive_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -238,7 +238,7 @@ def top_ranked_profile(spark: SparkSession, root: str, n: int = 1000) -> DataFra
     ind, rev, partners = F.col("qtd_indicios"), F.col("receita_12m"), F.col("qtd_socios")
     head = _long_rows([
         ("indicios", "com_indicios", F.count_if(ind > 0)), ("indicios", "sem_indicios", F.count_if(~(ind > 0))),
-        ("indicios", "media", F.avg(ind)), ("indicios", "mediana", F.median(ind)),
+        ("indicios", "media", F.avg(ind)), ("indicios", "mediana", F.percentile_approx(ind, 0.5, 10000)),
         ("receita", "com_receita", F.count_if(rev > 0)), ("receita", "sem_receita", F.count_if(~(rev > 0))),
         ("receita", "media_positiva", F.avg(F.when(rev > 0, rev))),
         ("socios", "zero", F.count_if(partners == 0)), ("socios", "um", F.count_if(partners == 1)),
@@ -291,7 +291,7 @@ def model_report(spark: SparkSession, root: str) -> DataFrame:
         ("prioridade", "prob_ge_090", F.count_if(prob >= 0.9)),
         ("prioridade", "prob_070_090", F.count_if((prob >= 0.7) & (prob < 0.9))),
         ("prioridade", "prob_050_070", F.count_if((prob >= 0.5) & (prob < 0.7))),
-        *[("quantis", f"{c}_p{int(q * 100)}", F.percentile(c, q))
+        *[("quantis", f"{c}_p{int(q * 100)}", F.percentile_approx(c, q, 10000))
           for c in ("qtd_indicios", "receita_12m", "qtd_socios", "qt_vinculos_ativos", "score_basico",
                     "prob_alto_risco") for q in (0.25, 0.5, 0.75)],
     ], ranked)

@@ -227,3 +227,13 @@ def accountant_portfolio(spark: SparkSession, root: str, accountant: str | None
     m = Marts.of(spark, root)
     who = accountant if accountant is not None else A.top_accountant(accountant_scores(spark, root))
     return A.accountant_portfolio(_accountant_companies(m), who)
+
+
+def accountant_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 municipalities with most accountants: portfolio, cancelled clients, balance and mean rate."""
+    return A.accountants_by_municipality(accountant_scores(spark, root))
+
+
+def accountant_rate_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Accountants per portfolio-cancellation-rate band: accountants, portfolio, cancelled clients, balance."""
+    return A.accountant_rate_bands(accountant_scores(spark, root))

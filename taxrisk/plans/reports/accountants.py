@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxrisk.functions import pct
+from taxrisk.functions import ordinal, pct
 from taxrisk.operators.ranking import global_rank, top_n
 from taxrisk.plans.reports.common import MONEY, mean2, money_sum0
 
@@ -193,3 +193,16 @@ def accountant_portfolio(companies: DataFrame, accountant: str | DataFrame) -> D
                          *[totals.select(c).scalar().alias(c) for c in ("empresas_canceladas", "empresas_reativadas",
                                                                         "empresas_criticas", "municipios_distintos")])
 
+
+
+def accountant_rate_bands(accountants: DataFrame) -> DataFrame:
+    """Accountants per rate band (0-5], (5-10], (10-20], (20-50], (50-100]; a zero rate is in the first band."""
+    rate = F.col("taxa_cancelamento_carteira_perc")
+    band = (F.when(rate <= 5, "0-5").when(rate <= 10, "5-10").when(rate <= 20, "10-20").when(rate <= 50, "20-50")
+            .otherwise("50-100"))
+    return accountants.groupBy(band.alias("faixa_taxa")).agg(
+        F.count(F.lit(1)).alias("qtd_contadores"),
+        F.sum("total_empresas_carteira").cast(LONG).alias("empresas_carteira"),
+        F.sum("qtde_empresas_ainda_canceladas").cast(LONG).alias("empresas_canceladas"),
+        money_sum0("saldo_credor_total").alias("saldo_total"),
+    ).withColumn("ordem", ordinal("faixa_taxa", RATE_BANDS))

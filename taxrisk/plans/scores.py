@@ -211,3 +211,12 @@ def executive_summary(alerts: DataFrame, scores: DataFrame, metrics: DataFrame)
         "score_medio_total", "taxa_media_permanencia", "saldo_credor_total", "saldo_acao_imediata",
         "saldo_alertas_urgentes",
     )
+
+
+def recalibrated_table(recalibrated: DataFrame, alerts: DataFrame, scores: DataFrame) -> DataFrame:
+    """The scores with old and new tier, alert level, priority, risk rank and the cut-offs, for publication."""
+    return (
+        scores.drop("score_total", "classificacao_risco_final")
+        .join(recalibrated, "cnpj")
+        .join(alerts.select("cnpj", "nivel_alerta", "prioridade_num"), "cnpj")
+    )
