@@ -128,4 +128,4 @@ def ingest_validated_sources(spark: SparkSession, root: str) -> DataFrame:
 
     The copies go under the session's workspace (``ingested/<table>/status=...``).
     """
-    return ingest(spark, root, Workspace(spark).path("ingested"))
+    return ingest(spark, root, Workspace(spark, outputs_only=True).path("ingested"))

@@ -17,6 +17,7 @@ from taxrisk.functions import normalize_tax_id, ordinal
 from taxrisk.operators.ranking import global_rank, top_n
 from taxrisk.operators.stats import equal_width_histogram, interpolated_percentiles_by_rank, metric_rows
 from taxrisk.plans import model as M
+from taxrisk.operators.materialize import Workspace
 from taxrisk.plans.marts import Marts
 from taxrisk.sources.export import export_spreadsheet
 
@@ -26,13 +27,13 @@ class Trained:
     model: PipelineModel
     holdout: DataFrame
     auc: float
-    path: str | None
+    path: str
 
 
-def _save(m: Marts, model: PipelineModel, name: str) -> str | None:
-    if m.workspace is None:
-        return None
-    path = m.workspace.path("models", name)
+def _save(m: Marts, model: PipelineModel, name: str) -> str:
+    """Save the fitted pipeline (encoders, ordered feature list and forest) beside the run's outputs."""
+    ws = m.workspace or Workspace(m.spark, outputs_only=True)
+    path = ws.path("models", name)
     model.write().overwrite().save(path)
     return path
 

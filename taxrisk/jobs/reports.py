@@ -258,8 +258,7 @@ def analysis_file_name(title: str) -> str:
 
 def run_standard_analyses(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """Run the standard analyses by name (all by default) and save each as CSV; list what was saved."""
-    m = Marts.of(spark, root)
-    folder = Workspace(spark).path("analyses")
+    folder = Workspace(spark, outputs_only=True).path("analyses")
     chosen = [(t, f) for t, f in STANDARD_ANALYSES if names is None or t in names]
     unknown = set(names or []) - {t for t, _ in STANDARD_ANALYSES}
     if unknown:
@@ -267,9 +266,9 @@ def run_standard_analyses(spark: SparkSession, root: str, names: list[str] | Non
     rows = []
     for i, (title, job) in enumerate(chosen, start=1):
         name = analysis_file_name(title)
-        saved = m.extra(f"analysis_{name}", lambda job=job: job(spark, root))
-        path = write_csv(saved, f"{folder}/{name}")
-        rows.append((i, title, name, path, saved.count()))
+        result = job(spark, root)
+        path = write_csv(result, f"{folder}/{name}")
+        rows.append((i, title, name, path, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(rows, "numero int, analise string, nome_arquivo string, caminho string, linhas long")
 
 
@@ -285,5 +284,5 @@ def export_priority_spreadsheet(spark: SparkSession, root: str) -> DataFrame:
         "qtde_indicios_graves",
     ).withColumn("cnpj", format_tax_id("cnpj")), money=["saldo_credor_atual"],
         percent=["taxa_permanencia_cancelamento_perc"]).orderBy("ranking_fiscalizacao")
-    export_spreadsheet(out, Workspace(spark).path("exports"), "ranking_empresas")
+    export_spreadsheet(out, Workspace(spark, outputs_only=True).path("exports"), "ranking_empresas")
     return out

@@ -27,11 +27,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
+def output_root(spark: SparkSession) -> str | None:
+    """Where published outputs go: the checkpoint folder, else the session's warehouse folder."""
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    return root.rstrip("/") if root else None
+
+
 class Workspace:
-    """A folder of this run under the shared checkpoint folder."""
+    """A folder of this run under the shared checkpoint folder (or, for outputs only, the warehouse folder)."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        base = root or checkpoint_root(spark)
+    def __init__(self, spark: SparkSession, root: str | None = None, outputs_only: bool = False):
+        base = root or (output_root(spark) if outputs_only else checkpoint_root(spark))
         if not base:
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         self.spark = spark

@@ -34,6 +34,8 @@ EXCLUDED_BASE = {"primeiro_periodo_pgdas", "ultimo_periodo_pgdas", "ultimo_perio
                  "cred_mes_anterior_dime", "cred_mes_seguinte_dime"}
 WIDE_BASE = [c for cols in BLOCK_COLUMNS.values() for c in cols if c not in EXCLUDED_BASE]
 ENCODED = ["regime_encoded", "uf_encoded", "cnae_encoded"]
+# Feature-table column behind each encoded category, for naming importances.
+ENCODED_SOURCE = {"regime_encoded": "nm_reg_apuracao", "uf_encoded": "cd_uf", "cnae_encoded": "cd_cnae"}
 WIDE_FEATURES = WIDE_BASE + DERIVED_COLUMNS + ENCODED
 
 COMPACT_FEATURES = [
@@ -220,6 +222,7 @@ def feature_importance(spark: SparkSession, model: PipelineModel, names: list[st
     The importances are model metadata (one value per feature), not data rows.
     """
     values = model.stages[-1].featureImportances.toArray().tolist()
+    names = [ENCODED_SOURCE.get(n, n) for n in names]
     pairs = sorted(zip(names, values), key=lambda kv: (-kv[1], kv[0]))[:top]
     return spark.createDataFrame(
         [(i + 1, n, float(v)) for i, (n, v) in enumerate(pairs)], "posicao int, feature string, importancia double"
