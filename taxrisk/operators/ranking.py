@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxrisk.operators.materialize import checkpoint_root
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33.
 
 
@@ -25,9 +27,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     is deterministic. Rows keep all their columns; the output is not sorted.
     """
     order = list(order)
-    parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    parts = parts.withColumn("_rk_id", F.monotonically_increasing_id())
-    parts = parts.withColumn("_rk_part", F.shiftright("_rk_id", _PARTITION_SHIFT))
+    parts = _numbered_partitions(df, order)
     counts = parts.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))
     # One row per partition: a window over it is tiny whatever the table size.
     offsets = counts.select(
@@ -44,6 +44,25 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return ranked.drop("_rk_id", "_rk_part", "_rk_offset")
 
 
+def _numbered_partitions(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, with a partition-local id, read identically by every consumer.
+
+    The rows are read twice (for the numbering and for the per-partition
+    counts). With a checkpoint folder they are checkpointed once, so both reads
+    see the same partitions. Without one, each input partition is sorted first
+    so that the range bounds sampled by each read are the same; the id column
+    placed after that sort keeps the optimizer from dropping it.
+    """
+    if checkpoint_root(df.sparkSession) is not None:
+        parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        parts = parts.withColumn("_rk_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    else:
+        pinned = df.sortWithinPartitions(*order).withColumn("_rk_pin", F.monotonically_increasing_id())
+        parts = pinned.repartitionByRange(*order).sortWithinPartitions(*order).drop("_rk_pin")
+        parts = parts.withColumn("_rk_id", F.monotonically_increasing_id())
+    return parts.withColumn("_rk_part", F.shiftright("_rk_id", _PARTITION_SHIFT))
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str) -> DataFrame:
     """The first ``n`` rows by ``order``, numbered 1..n in column ``name`` (int).
 

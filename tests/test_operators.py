@@ -23,10 +23,11 @@ def test_global_rank_is_exact_with_ties_and_many_partitions(spark):
     assert [got[r[0]] for r in expected] == list(range(1, len(rows) + 1))
 
 
-def test_global_rank_does_not_use_a_single_partition_window(spark):
+def test_global_rank_windows_only_over_partition_counts(spark):
     df = spark.range(100).withColumn("s", F.col("id") % 7)
     plan = global_rank(df, [F.col("s").desc(), F.col("id")], "rk")._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
+    windows = [line for line in plan.split("\n") if "windowspecdefinition" in line]
+    assert windows and all("windowspecdefinition(_rk_part" in w for w in windows)
 
 
 def test_global_rank_of_empty_input(spark):
