@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,8 @@ class Marts:
         self.workspace: Workspace | None = workspace_or_none(spark) if materialize else None
         self._built: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
-        self._tag = f"{abs(hash((os.path.abspath(root), cfg))):x}"
+        # Each registry writes under its own folder, so two registries never overwrite each other's files.
+        self._tag = uuid.uuid4().hex[:12]
 
     @classmethod
     def of(cls, spark: SparkSession, root: str, cfg: RiskConfig = DEFAULT_CONFIG) -> "Marts":
