@@ -10,12 +10,13 @@ partition) are gathered and broadcast.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxrisk.operators.materialize import checkpoint_root
+from taxrisk.operators.materialize import Workspace, checkpoint_root
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33.
 
@@ -48,14 +49,16 @@ def _numbered_partitions(df: DataFrame, order: list[Column]) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, with a partition-local id, read identically by every consumer.
 
     The rows are read twice (for the numbering and for the per-partition
-    counts). With a checkpoint folder they are checkpointed once, so both reads
-    see the same partitions. Without one, each input partition is sorted first
-    so that the range bounds sampled by each read are the same; the id column
-    placed after that sort keeps the optimizer from dropping it.
+    counts). With a checkpoint folder they are written there once, with the id
+    (which carries the partition index), so both reads see the same numbering.
+    Without one, each input partition is sorted first so that the range bounds
+    sampled by each read are the same; the id column placed after that sort
+    keeps the optimizer from dropping it.
     """
     if checkpoint_root(df.sparkSession) is not None:
         parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        parts = parts.withColumn("_rk_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+        parts = parts.withColumn("_rk_id", F.monotonically_increasing_id())
+        parts = Workspace(df.sparkSession).write(parts, f"ranks/{uuid.uuid4().hex}")
     else:
         pinned = df.sortWithinPartitions(*order).withColumn("_rk_pin", F.monotonically_increasing_id())
         parts = pinned.repartitionByRange(*order).sortWithinPartitions(*order).drop("_rk_pin")
