@@ -244,13 +244,14 @@ def bank_account_features(bank_accounts: DataFrame) -> DataFrame:
 
 def registry_features(registry: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Registration attributes of each company's chosen registration."""
-    regs = chosen_registrations(
-        registry, ["cd_cnae", "nm_reg_apuracao", "cd_uf", "qt_socios_ativos", "qt_vinculos_ativos", "dt_inicio_icms",
-                   "dt_constituicao_empresa"],
-    )
+    return registration_features(chosen_registrations(registry), cfg)
+
+
+def registration_features(registrations: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Model attributes from chosen registrations (one row per company key)."""
     as_of = F.lit(cfg.as_of)
     regime = F.col("nm_reg_apuracao")
-    return regs.select(
+    return registrations.select(
         "cnpj",
         activity_code("cd_cnae").alias("cd_cnae"),
         "nm_reg_apuracao",

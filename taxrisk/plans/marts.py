@@ -136,7 +136,7 @@ class Marts:
             "ownership": lambda: X.ownership_features(src.ownership_links),
             "employment": lambda: X.employment_features(src.employment, cfg),
             "banking": lambda: X.bank_account_features(src.bank_accounts),
-            "registry": lambda: X.registry_features(src.registry, cfg),
+            "registry": lambda: X.registration_features(self.registrations, cfg),
         }
         return builders[name]()
 
