@@ -82,14 +82,18 @@ def build_caseload(case_rows: DataFrame, protocols_reasons: DataFrame, registrat
         F.coalesce("meses_zerados_pgdas", zero).cast(LONG).alias("periodos_zerados_pgdas"),
         F.coalesce("score_total", F.lit(0.0)).alias("score_prioridade_acao"),
     )
+    return out.withColumn("categoria_comportamento", behaviour_category())
+
+
+def behaviour_category() -> Column:
+    """First of: invoices issued with no declared revenue, filing omissions, a balance above 100,000, other."""
     no_revenue = (F.col("vl_faturamento_dime") == 0) & (F.col("vl_receita_bruta_pgdas") == 0)
     omission = ((F.col("periodos_omissos_dime") + F.col("periodos_omissos_pgdas")) > 0) | (
         (F.col("flag_omissao_dime") + F.col("flag_omissao_pgdas")) > 0)
-    category = (F.when((F.col("qtde_nfe_emitidas") > 0) & no_revenue, CATEGORIES[0])
-                .when(omission, CATEGORIES[1])
-                .when(F.col("saldo_credor_atual") > 100_000, CATEGORIES[2])
-                .otherwise(CATEGORIES[3]))
-    return out.withColumn("categoria_comportamento", category)
+    return (F.when((F.col("qtde_nfe_emitidas") > 0) & no_revenue, CATEGORIES[0])
+            .when(omission, CATEGORIES[1])
+            .when(F.col("saldo_credor_atual") > 100_000, CATEGORIES[2])
+            .otherwise(CATEGORIES[3]))
 
 
 def caseload_overview(c: DataFrame) -> DataFrame:
