@@ -98,11 +98,9 @@ def score_active_companies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ranked_with_measures(spark: SparkSession, root: str) -> DataFrame:
-    m = Marts.of(spark, root)
-    ind = m.block("indications").select("cnpj", "qtd_indicios")
-    rev = m.block("simplified").select("cnpj", "receita_12m")
-    return (predictions(spark, root).join(ind, "cnpj", "left").join(rev, "cnpj", "left")
-            .fillna(0, subset=["qtd_indicios", "receita_12m"]))
+    # The feature table carries both measures, 0 for companies without rows in their sources.
+    feats = Marts.of(spark, root).company_features.select("cnpj", "qtd_indicios", "receita_12m")
+    return predictions(spark, root).join(feats, "cnpj", "left").fillna(0, subset=["qtd_indicios", "receita_12m"])
 
 
 def prediction_summary(spark: SparkSession, root: str) -> DataFrame:

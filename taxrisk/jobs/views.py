@@ -132,7 +132,8 @@ def caseload(spark: SparkSession, root: str, matricula: str | None = None) -> Da
             rows = rows.join(F.broadcast(auditor.select(F.col("matricula_fiscal").alias("cod_usuario_inicio"))),
                              "cod_usuario_inicio", "left_semi")
         reasons = m.cases.select("protocolo", "de_motivo")
-        return L.build_caseload(rows, reasons, m.registrations, m.scores, m.indication_summary, m.blocks(), m.cfg)
+        return L.build_caseload(rows, reasons, m.registrations, m.scores, m.indication_summary, m.company_features,
+                                m.cfg)
 
     return m.extra(name, build)
 

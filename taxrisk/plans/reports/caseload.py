@@ -27,10 +27,13 @@ def months_in_window(cfg: RiskConfig) -> int:
 
 
 def build_caseload(case_rows: DataFrame, protocols_reasons: DataFrame, registrations: DataFrame, scores: DataFrame,
-                   indication_summary: DataFrame, blocks: dict[str, DataFrame],
+                   indication_summary: DataFrame, features: DataFrame,
                    cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Case rows of one auditor with indication, invoice, payment and filing measures.
 
+    ``features`` is the per-company feature table (one row per company, with
+    the indication, invoice, payment and return measures).
+
     Missing periods are the months of the feature window without a return of
     the company's regime; the behaviour category is the first of: invoices
     issued with no declared revenue, filing omissions, a credit balance above
@@ -44,14 +47,10 @@ def build_caseload(case_rows: DataFrame, protocols_reasons: DataFrame, registrat
         .join(scores.select("cnpj", "classificacao_risco_final", "saldo_credor_atual", "score_total"), "cnpj", "left")
         .join(indication_summary.select("cnpj", "qtde_indicios", "qtde_indicios_graves", "qtde_indicios_criticos"),
               "cnpj", "left")
-        .join(blocks["indications"].select("cnpj", "flag_omissao_dime", "flag_omissao_pgdas"), "cnpj", "left")
-        .join(blocks["issued"].select("cnpj", "qtd_nfes_emitidas", "valor_total_nfes"), "cnpj", "left")
-        .join(blocks["received"].select("cnpj", "qtd_nfes_recebidas", "valor_total_nfes_recebidas"), "cnpj", "left")
-        .join(blocks["payments"].select("cnpj", "valor_total_pagamentos"), "cnpj", "left")
-        .join(blocks["normal"].select("cnpj", "faturamento_dime", "qtd_meses_dime", "meses_zerados_dime"), "cnpj",
-              "left")
-        .join(blocks["simplified"].select("cnpj", "receita_12m", "qtd_meses_declarados", "meses_zerados_pgdas"),
-              "cnpj", "left")
+        .join(features.select("cnpj", "flag_omissao_dime", "flag_omissao_pgdas", "qtd_nfes_emitidas",
+                              "valor_total_nfes", "qtd_nfes_recebidas", "valor_total_nfes_recebidas",
+                              "valor_total_pagamentos", "faturamento_dime", "qtd_meses_dime", "meses_zerados_dime",
+                              "receita_12m", "qtd_meses_declarados", "meses_zerados_pgdas"), "cnpj", "left")
     )
     regime = F.col("nm_reg_apuracao")
     normal = regime == "NORMAL"
