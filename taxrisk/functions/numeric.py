@@ -56,10 +56,13 @@ def clip(c: Column | str, lo: float, hi: float) -> Column:
 
 
 def finite_or_zero(c: Column | str) -> Column:
-    """NULL, NaN and infinite values become 0.0."""
+    """NULL, NaN and infinite values become 0.0.
+
+    One comparison covers all three: it is NULL for NULL and false for NaN
+    (NaN sorts above every number) and for infinities.
+    """
     x = _col(c).cast("double")
-    bad = x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-    return F.when(bad, F.lit(0.0)).otherwise(x)
+    return F.when(F.abs(x) < F.lit(float("inf")), x).otherwise(F.lit(0.0))
 
 
 def null_if_nan(c: Column | str) -> Column:

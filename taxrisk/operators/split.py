@@ -16,22 +16,24 @@ def seeded_hash(key: str, seed: int):
 def stratified_holdout(df: DataFrame, label: str, key: str, fraction: float, seed: int) -> DataFrame:
     """Add ``is_holdout`` (int): exactly round-half-up(fraction * n_c) rows of each class c.
 
-    Rows are ordered by (label, seeded hash of the key, key) with a scalable
-    global rank; a row is held out when its position inside its class is
-    within the class quota.
+    Only the (key, label) pairs are ordered, by (label, seeded hash of the key,
+    key) with a scalable global rank; a key is held out when its position inside
+    its class is within the class quota, and the flag is joined back to the rows.
+    Keys must be unique.
     """
-    ranked = global_rank(df, [F.col(label).asc(), seeded_hash(key, seed).asc(), F.col(key).asc()], "_pos")
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    keys = df.select(key, label)
+    ranked = global_rank(keys, [F.col(label).asc(), seeded_hash(key, seed).asc(), F.col(key).asc()], "_pos")
+    sizes = keys.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     # One row per class: cumulative offsets of earlier classes.
     sizes = sizes.select(
         label, "_n",
         F.coalesce(F.sum("_n").over(Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
     quota = F.floor((F.col("_n") * F.lit(round(fraction * 1_000_000)) + F.lit(500_000)) / F.lit(1_000_000))
-    out = ranked.join(F.broadcast(sizes), label).withColumn(
-        "is_holdout", F.when(F.col("_pos") - F.col("_before") <= quota, 1).otherwise(0).cast("int")
+    flags = ranked.join(F.broadcast(sizes), label).select(
+        key, F.when(F.col("_pos") - F.col("_before") <= quota, 1).otherwise(0).cast("int").alias("is_holdout")
     )
-    return out.drop("_pos", "_n", "_before")
+    return df.join(flags, key)
 
 
 def with_balanced_weights(df: DataFrame, label: str, weight: str = "class_weight") -> DataFrame:
