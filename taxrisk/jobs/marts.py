@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taxrisk.functions import flag, format_tax_id, normalize_tax_id
 from taxrisk.operators.materialize import Workspace
+from taxrisk.plans import indications as I
 from taxrisk.plans import scores as S
 from taxrisk.plans.marts import Marts
 from taxrisk.sources.ingest import ingest_validated_sources as ingest
@@ -129,3 +130,8 @@ def ingest_validated_sources(spark: SparkSession, root: str) -> DataFrame:
     The copies go under the session's workspace (``ingested/<table>/status=...``).
     """
     return ingest(spark, root, Workspace(spark, outputs_only=True).path("ingested"))
+
+
+def indication_type_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Current indications per type: rows, companies, mean score, severe and critical rows."""
+    return I.indication_type_breakdown(Marts.of(spark, root).sources.indications)

@@ -175,6 +175,14 @@ def train_compact_model(spark: SparkSession, root: str) -> DataFrame:
     return M.evaluation_rows(t.holdout, t.auc)
 
 
+def compact_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 most important features of the compact model, shown beside the candidate ranking."""
+    t = trained_compact(spark, root)
+    if t is None:
+        return spark.createDataFrame([], "posicao int, feature string, importancia double")
+    return M.feature_importance(spark, t.model, M.COMPACT_FEATURES, 15)
+
+
 def compact_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Active companies (code 1 on some registration) not currently cancelled, scored by the compact model."""
     m = Marts.of(spark, root)

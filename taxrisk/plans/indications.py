@@ -59,3 +59,22 @@ def indication_summary(indications: DataFrame, spine: DataFrame, cfg: RiskConfig
         tier.alias("classificacao_risco_indicios"),
         F.coalesce("lista_indicios_detalhada", F.array().cast("array<string>")).alias("lista_indicios_detalhada"),
     )
+
+
+def indication_type_breakdown(indications: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per indication type: current rows, companies, mean score and rows at severe and critical scores.
+
+    Description is the greatest non-NULL description of the code. Scores that
+    are NULL or NaN are left out of the mean and are neither severe nor critical.
+    """
+    rows = current_indications(indications)
+    agg = rows.groupBy("cd_indicio").agg(
+        F.max("de_indicio").alias("de_indicio"),
+        F.count(F.lit(1)).alias("qtde_indicios"),
+        F.count_distinct("cnpj").alias("qtde_empresas"),
+        F.round(F.avg(F.col("score").cast("decimal(30,6)")), 2).cast("double").alias("score_medio"),
+        F.count_if(F.col("score") >= cfg.severe_indication_score).alias("qtde_graves"),
+        F.count_if(F.col("score") >= cfg.critical_indication_score).alias("qtde_criticos"),
+    )
+    return agg.select("cd_indicio", "de_indicio", "qtde_indicios", "qtde_empresas", "score_medio", "qtde_graves",
+                      "qtde_criticos")

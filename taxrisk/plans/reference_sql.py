@@ -812,6 +812,15 @@ SELECT CAST(row_number() OVER (ORDER BY score_total DESC NULLS LAST, protocolo)
        qtde_indicios_graves
 FROM acases ORDER BY posicao LIMIT 20"""
 
+INDICATION_TYPE_BREAKDOWN_SQL = f"""
+SELECT cd_indicio, max(de_indicio) AS de_indicio, count(*) AS qtde_indicios, count(DISTINCT cnpj) AS qtde_empresas,
+       CAST({_mean('score')} AS DOUBLE) AS score_medio,
+       count(*) FILTER (WHERE score >= 50) AS qtde_graves, count(*) FILTER (WHERE score >= 80) AS qtde_criticos
+FROM (SELECT cd_indicio, de_indicio, {_key('nu_cpf_cnpj')} AS cnpj,
+             CASE WHEN isnan(nu_score) THEN NULL ELSE nu_score END AS score
+      FROM indications WHERE cd_atual = 1)
+WHERE cnpj IS NOT NULL GROUP BY cd_indicio"""
+
 # Query name -> reference SQL, for every query it states fully.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_tax_ids": NORMALIZE_TAX_IDS_SQL,
@@ -874,4 +883,5 @@ REFERENCE_SQL: dict[str, str] = {
     "auditor_cases": AUDITOR_CASES_SQL,
     "auditor_case_summary": AUDITOR_CASE_SUMMARY_SQL,
     "auditor_priorities": AUDITOR_PRIORITIES_SQL,
+    "indication_type_breakdown": INDICATION_TYPE_BREAKDOWN_SQL,
 }
