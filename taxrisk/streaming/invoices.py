@@ -14,11 +14,14 @@ is the second-level aggregation over all stored partials, so:
   written, so restarts neither lose nor double count arrivals.
 
 State stays compact: one row per (issuer, invoice) and per (issuer,
-recipient) per batch, never the raw rows.
+recipient) per batch, never the raw rows. ``compact`` folds the batches
+written so far into a snapshot, so reading the features does not slow down as
+batches accumulate; readers take the newest snapshot plus the batches after it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +61,49 @@ class IncrementalIssuedInvoices:
         query.awaitTermination()
         return len(query.recentProgress)
 
+    def _read(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.state}/{name}")
+        except AnalysisException:  # nothing written yet
+            return None
+
+    def _latest_snapshot(self) -> int | None:
+        """The newest complete snapshot: its recipient table is written last."""
+        rec = self._read("snapshots/per_recipient")
+        if rec is None:
+            return None
+        return rec.agg(F.max("upto")).first()[0]
+
+    def _partials(self, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """First-level aggregates of the newest snapshot plus the batches after it (up to ``until``)."""
+        upto = self._latest_snapshot()
+        after = F.col("batch_id") > (upto if upto is not None else -1)
+        if until is not None:
+            after = after & (F.col("batch_id") <= until)
+        inv = self._read("per_invoice").where(after).drop("batch_id")
+        rec = self._read("per_recipient").where(after).drop("batch_id")
+        if upto is not None:
+            inv = inv.unionByName(self._read("snapshots/per_invoice").where(F.col("upto") == upto).drop("upto"))
+            rec = rec.unionByName(self._read("snapshots/per_recipient").where(F.col("upto") == upto).drop("upto"))
+        per_invoice = inv.groupBy("cnpj", "chave").agg(
+            F.sum("vnf_sum").alias("vnf_sum"), F.sum("vicms_sum").alias("vicms_sum"), F.sum("vnf_n").alias("vnf_n"))
+        return per_invoice, rec.select("cnpj", "dest_cnpj").distinct()
+
+    def compact(self) -> int | None:
+        """Fold the batches written so far into a new snapshot; return the last batch it covers.
+
+        Batches written while compacting are left for the next snapshot, so a
+        stream may keep running.
+        """
+        written = self._read("per_invoice")
+        if written is None:
+            return None
+        upto = written.agg(F.max("batch_id")).first()[0]
+        per_invoice, per_recipient = self._partials(until=upto)
+        per_invoice.write.mode("overwrite").parquet(f"{self.state}/snapshots/per_invoice/upto={upto}")
+        per_recipient.write.mode("overwrite").parquet(f"{self.state}/snapshots/per_recipient/upto={upto}")
+        return upto
+
     def features(self) -> DataFrame:
         """The issued-invoice features of everything processed so far."""
-        per_invoice = self.spark.read.parquet(f"{self.state}/per_invoice").groupBy("cnpj", "chave").agg(
-            F.sum("vnf_sum").alias("vnf_sum"), F.sum("vicms_sum").alias("vicms_sum"), F.sum("vnf_n").alias("vnf_n"))
-        per_recipient = self.spark.read.parquet(f"{self.state}/per_recipient").select("cnpj", "dest_cnpj").distinct()
-        return combine_issuer_partials(per_invoice, per_recipient)
+        return combine_issuer_partials(*self._partials())

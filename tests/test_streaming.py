@@ -33,7 +33,9 @@ def test_incremental_matches_batch(spark, scratch_dir):
     ]
     landing, state, ck = f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/ck"
     spark.createDataFrame(early, INVOICES).write.mode("append").parquet(landing)
-    IncrementalIssuedInvoices(spark, landing, state, ck).process_available()
+    first = IncrementalIssuedInvoices(spark, landing, state, ck)
+    first.process_available()
+    assert first.compact() == 0
     spark.createDataFrame(late, INVOICES).write.mode("append").parquet(landing)
     job = IncrementalIssuedInvoices(spark, landing, state, ck)
     job.process_available()
@@ -41,5 +43,7 @@ def test_incremental_matches_batch(spark, scratch_dir):
     batch = issued_invoice_features(spark.createDataFrame(early + late, INVOICES))
     got = sorted(tuple(r) for r in job.features().collect())
     assert got == sorted(tuple(r) for r in batch.collect())
+    assert job.compact() == 1
+    assert sorted(tuple(r) for r in job.features().collect()) == got
     hot = next(r for r in job.features().collect() if r.cnpj == "00000000000191")
     assert (hot.qtd_nfes_emitidas, hot.valor_total_nfes, hot.qtd_destinatarios_distintos) == (3, 77.25, 3)
