@@ -19,11 +19,15 @@ def normalize_tax_id(raw: Column | str) -> Column:
     through a float column), keeps the digits and left-pads them with zeros.
     Masked ids (``NN.NNN.NNN/NNNN-NN``) and their bare digits give the same key.
     Values without digits or with more than 14 digits cannot be keys: NULL.
+    Ids that already are 14 digits (most of them) skip the rewriting.
     """
-    trimmed = F.regexp_replace(_col(raw), r"^\s+|\s+$", "")
+    c = _col(raw)
+    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
     digits = F.regexp_replace(F.regexp_replace(trimmed, r"\.0$", ""), r"[^0-9]", "")
     n = F.length(digits)
-    return F.when((n >= 1) & (n <= KEY_LENGTH), F.lpad(digits, KEY_LENGTH, "0"))
+    cleaned = F.when((n >= 1) & (n <= KEY_LENGTH), F.lpad(digits, KEY_LENGTH, "0"))
+    already_key = (F.length(c) == KEY_LENGTH) & c.rlike(r"^[0-9]{14}$")
+    return F.when(already_key, c).otherwise(cleaned)
 
 
 def format_tax_id(key: Column | str) -> Column:
