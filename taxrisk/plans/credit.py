@@ -31,7 +31,11 @@ def standing_returns(normal_returns: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG
 
 def current_credit_balance(normal_returns: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per company: latest period, its carried-forward credit, and credits over 12 and 60 months."""
-    months = standing_returns(normal_returns, cfg)
+    return balance_from_standing(standing_returns(normal_returns, cfg), cfg)
+
+
+def balance_from_standing(months: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The balance table from standing returns (one row per company and period)."""
     in_12 = F.col("nu_per_ref").between(cfg.credit_12m_start, cfg.period_end)
     in_60 = F.col("nu_per_ref").between(cfg.credit_60m_start, cfg.period_end)
     agg = months.groupBy("cnpj").agg(
@@ -62,6 +66,18 @@ def credit_mart(
     presumed_credits: DataFrame,
     metrics: DataFrame,
     cfg: RiskConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Company credit table for companies with case history (see ``credit_mart_from_standing``)."""
+    months = standing_returns(normal_returns, cfg)
+    return credit_mart_from_standing(months, balance_from_standing(months, cfg), presumed_credits, metrics, cfg)
+
+
+def credit_mart_from_standing(
+    months: DataFrame,
+    balance: DataFrame,
+    presumed_credits: DataFrame,
+    metrics: DataFrame,
+    cfg: RiskConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Company credit table for companies with case history.
 
@@ -74,8 +90,6 @@ def credit_mart(
     a high balance (> 100,000) on a cancelled company, and a balance with no
     return in the last 6 months.
     """
-    months = standing_returns(normal_returns, cfg)
-    balance = current_credit_balance(normal_returns, cfg)
     p12 = F.col("nu_per_ref").between(cfg.credit_12m_start, cfg.period_end)
     p60 = F.col("nu_per_ref").between(cfg.credit_60m_start, cfg.period_end)
 
@@ -84,14 +98,13 @@ def credit_mart(
     per_value = recent.groupBy("cnpj", "vl_cred_mes_seguinte").agg(F.count(F.lit(1)).alias("_n"))
     repeated = per_value.groupBy("cnpj").agg(F.max("_n").alias("_top"), F.sum("_n").alias("_months12"))
 
-    first_positive = pick_max(
-        months.where(p60 & (F.col("vl_cred_mes_seguinte") > 0)),
-        ["cnpj"], [-F.col("nu_per_ref")], ["vl_cred_mes_seguinte"],
-    ).withColumnRenamed("vl_cred_mes_seguinte", "_first")
-    spread = months.where(p12).groupBy("cnpj").agg(
-        F.min("vl_cred_mes_seguinte").alias("_min12"), F.max("vl_cred_mes_seguinte").alias("_max12"),
-        F.count("vl_cred_mes_seguinte").alias("_n12"),
-    )
+    # One pass: the first positive balance of the 60 months, and the spread of the last 12.
+    value = F.col("vl_cred_mes_seguinte")
+    per_company = months.where(p60).groupBy("cnpj").agg(
+        F.min(F.when(value > 0, F.struct("nu_per_ref", "vl_cred_mes_seguinte"))).alias("_firstpos"),
+        F.min(F.when(p12, value)).alias("_min12"), F.max(F.when(p12, value)).alias("_max12"),
+        F.count(F.when(p12, value)).alias("_n12"),
+    ).withColumn("_first", F.col("_firstpos.vl_cred_mes_seguinte")).drop("_firstpos")
 
     presumed = (
         presumed_credits.withColumn("cnpj", normalize_tax_id("nu_cnpj"))
@@ -107,8 +120,7 @@ def credit_mart(
     m = (
         spine.join(balance, "cnpj", "left")
         .join(repeated, "cnpj", "left")
-        .join(first_positive, "cnpj", "left")
-        .join(spread, "cnpj", "left")
+        .join(per_company, "cnpj", "left")
         .join(presumed, "cnpj", "left")
     )
     saldo = F.col("saldo_credor_atual")

@@ -89,15 +89,21 @@ class Marts:
         return self._mart("auditors", lambda: C.auditor_summary(self.cases, self.metrics))
 
     # Credit and indications -------------------------------------------------------
+    @property
+    def standing_returns(self) -> DataFrame:
+        """The standing normal return of each company and month (rectifications resolved)."""
+        return self._mart("standing_returns", lambda: K.standing_returns(self.sources.normal_returns, self.cfg))
+
     @property
     def balance(self) -> DataFrame:
-        return self._mart("balance", lambda: K.current_credit_balance(self.sources.normal_returns, self.cfg))
+        return self._mart("balance", lambda: K.balance_from_standing(self.standing_returns, self.cfg))
 
     @property
     def credit(self) -> DataFrame:
         return self._mart(
             "credit",
-            lambda: K.credit_mart(self.sources.normal_returns, self.sources.presumed_credits, self.metrics, self.cfg),
+            lambda: K.credit_mart_from_standing(self.standing_returns, self.balance, self.sources.presumed_credits,
+                                                self.metrics, self.cfg),
         )
 
     @property
