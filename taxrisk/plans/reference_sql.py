@@ -456,6 +456,63 @@ SELECT cnpj, r12 + rd AS receita_total_consolidada,
        idle / CASE WHEN md = 0 THEN 1 ELSE md END AS taxa_meses_sem_movimento_dime
 FROM j"""
 
+DERIVED_PAYMENT_CARD_FEATURES_SQL = f"""WITH
+s AS ({SIMPLIFIED_RETURN_FEATURES_SQL}),
+n AS ({NORMAL_RETURN_FEATURES_SQL}),
+p AS ({PAYMENT_FEATURES_SQL}),
+c AS ({CARD_FEATURES_SQL}),
+k AS (SELECT cnpj FROM s UNION SELECT cnpj FROM n UNION SELECT cnpj FROM p UNION SELECT cnpj FROM c),
+j AS (SELECT k.cnpj, coalesce(receita_12m, 0) + coalesce(receita_bruta_dime, 0) AS rev,
+             coalesce(total_meios_pagamento, 0) AS card, coalesce(total_pix, 0) AS pix,
+             coalesce(qtd_pagamentos_icms, 0) AS npay, coalesce(valor_total_pagamentos, 0) AS pay,
+             coalesce(meses_com_pagamento, 0) AS mpay, coalesce(debito_recolher_dime, 0) AS due,
+             coalesce(total_debitos_dime, 0) AS deb, coalesce(total_creditos_dime, 0) AS cred
+      FROM k LEFT JOIN s USING (cnpj) LEFT JOIN n USING (cnpj) LEFT JOIN p USING (cnpj) LEFT JOIN c USING (cnpj))
+SELECT cnpj, CAST(npay > 0 AS INTEGER) AS tem_pagamentos_icms,
+       pay / CASE WHEN mpay = 0 THEN 1 ELSE mpay END AS pagamento_por_mes,
+       pay / CASE WHEN rev = 0 THEN 1 ELSE rev END AS ratio_pagamento_receita,
+       CAST(due > 0 AS INTEGER) AS tem_debito_recolher,
+       deb / CASE WHEN cred = 0 THEN 1 ELSE cred END AS ratio_debito_credito_dime,
+       CAST(card > 0 AS INTEGER) AS tem_meios_pagamento,
+       pix / CASE WHEN card = 0 THEN 1 ELSE card END AS proporcao_pix,
+       card - rev AS divergencia_dimp_receita,
+       card / CASE WHEN rev = 0 THEN 1 ELSE rev END AS ratio_dimp_receita,
+       CAST(card > 1.1 * rev AS INTEGER) AS flag_dimp_maior_receita
+FROM j"""
+
+TRAINING_COHORT_SQL = f"""WITH {CASES_CTE}, {REGS_CTE}, {METRICS_CTE},
+neg AS (
+  SELECT r.cnpj, row_number() OVER (ORDER BY md5('42:' || r.cnpj), r.cnpj) AS pick
+  FROM regs r WHERE r.nm_sit_cadastral = 'ATIVO' AND r.cnpj NOT IN (SELECT cnpj FROM metrics)
+)
+SELECT cnpj, flag_atualmente_cancelada AS target_deve_cancelar, 'HISTORICO' AS origem FROM metrics
+UNION ALL
+SELECT cnpj, 0 AS target_deve_cancelar, 'SEM_HISTORICO' AS origem FROM neg WHERE pick <= 50000"""
+
+
+def _ingest_counts(table: str, id_expr: str, period: str | None) -> str:
+    bad_period = (f" OR {period} IS NULL OR {period} % 100 NOT BETWEEN 1 AND 12 "
+                  f"OR {period} // 100 NOT BETWEEN 1900 AND 2999") if period else ""
+    bad = f"{_key(id_expr)} IS NULL{bad_period}"
+    return (f"SELECT '{table}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE NOT ({bad})) AS rows_valid, "
+            f"count(*) FILTER (WHERE {bad}) AS rows_quarantined FROM {table}")
+
+
+INGEST_COUNTS_SQL = "\nUNION ALL\n".join([
+    _ingest_counts("registry", "nu_cnpj", None),
+    _ingest_counts("protocols", "cnpj", None),
+    _ingest_counts("indications", "nu_cpf_cnpj", None),
+    _ingest_counts("simplified_returns", "nu_cnpj", "nu_per_ref"),
+    _ingest_counts("normal_returns", "nu_cnpj", "nu_per_ref"),
+    _ingest_counts("presumed_credits", "nu_cnpj", "nu_per_ref"),
+    _ingest_counts("payments", "nu_cnpj", "nu_per_pagamento"),
+    _ingest_counts("card_totals", "ato_nu_cnpjmf", "ato_dt_referencia"),
+    _ingest_counts("invoices", "procnfe.nfe.infnfe.emit.cnpj", None),
+    _ingest_counts("ownership_links", "nu_cnpj_princ", None),
+    _ingest_counts("employment", "cnpj_cei", None),
+    _ingest_counts("bank_accounts", "nr_cnpj", None),
+])
+
 # --- Reports over the marts --------------------------------------------------------------------
 S_CTE = """
 s AS (SELECT r.*, m.taxa_permanencia_cancelamento_perc, m.taxa_reativacao_perc, m.qtde_reativada,
@@ -884,4 +941,7 @@ REFERENCE_SQL: dict[str, str] = {
     "auditor_case_summary": AUDITOR_CASE_SUMMARY_SQL,
     "auditor_priorities": AUDITOR_PRIORITIES_SQL,
     "indication_type_breakdown": INDICATION_TYPE_BREAKDOWN_SQL,
+    "derived_payment_card_features": DERIVED_PAYMENT_CARD_FEATURES_SQL,
+    "training_cohort": TRAINING_COHORT_SQL,
+    "ingest_validated_sources": INGEST_COUNTS_SQL,
 }
