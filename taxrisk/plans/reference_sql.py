@@ -164,11 +164,13 @@ cut AS (
 ),
 recal AS (
   SELECT s.cnpj, s.score_total, s.classificacao_risco_final,
-         CASE WHEN s.score_total >= limiar_critico THEN 'CRÍTICO' WHEN s.score_total >= limiar_alto THEN 'ALTO'
-              WHEN s.score_total >= limiar_medio THEN 'MÉDIO' ELSE 'BAIXO' END AS classificacao_nova,
+         CASE WHEN s.score_total >= (SELECT limiar_critico FROM cut) THEN 'CRÍTICO'
+              WHEN s.score_total >= (SELECT limiar_alto FROM cut) THEN 'ALTO'
+              WHEN s.score_total >= (SELECT limiar_medio FROM cut) THEN 'MÉDIO' ELSE 'BAIXO' END AS classificacao_nova,
          row_number() OVER (ORDER BY s.score_total DESC, s.cnpj ASC) AS ranking_risco,
-         limiar_critico, limiar_alto, limiar_medio
-  FROM ranked_scores s, cut
+         (SELECT limiar_critico FROM cut) AS limiar_critico, (SELECT limiar_alto FROM cut) AS limiar_alto,
+         (SELECT limiar_medio FROM cut) AS limiar_medio
+  FROM ranked_scores s
 ),
 alerts AS (
   SELECT r.cnpj, r.classificacao_nova, r.score_total, s.saldo_credor_atual, s.flag_atualmente_cancelada,
@@ -837,8 +839,10 @@ t AS (SELECT count(*) AS qtd_filtradas, CAST(sum(saldo_credor_atual) AS DECIMAL(
       FROM f)
 SELECT CAST(row_number() OVER (ORDER BY score_total DESC NULLS LAST, cnpj) AS INTEGER) AS posicao, cnpj, nm_munic,
        score_total, classificacao_risco_final, saldo_credor_atual, total_protocolos, qtde_indicios,
-       qtd_filtradas, saldo_filtrado, score_medio_filtrado, indicios_filtrados
-FROM f, t ORDER BY posicao LIMIT 50"""
+       (SELECT qtd_filtradas FROM t) AS qtd_filtradas, (SELECT saldo_filtrado FROM t) AS saldo_filtrado,
+       (SELECT score_medio_filtrado FROM t) AS score_medio_filtrado,
+       (SELECT indicios_filtrados FROM t) AS indicios_filtrados
+FROM f ORDER BY posicao LIMIT 50"""
 
 _AUDITOR_MARTS = f"""{MARTS}, {REGS_CTE}, {CASE_BASE_CTE}, {AUDITORS_CTE},
 chosen AS (SELECT matricula_fiscal FROM auditors ORDER BY qtde_protocolos_fiscal DESC, matricula_fiscal LIMIT 1),

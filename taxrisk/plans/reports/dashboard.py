@@ -199,8 +199,11 @@ def sector_breakdown(s: DataFrame, registrations: DataFrame) -> DataFrame:
 
 def company_profile(company: str | DataFrame, metrics: DataFrame, credit: DataFrame, indication_summary: DataFrame,
                     scores: DataFrame, registrations: DataFrame, case_base: DataFrame) -> DataFrame:
-    """One company's profile in one row: registration, metrics, credit, indications, scores, case history,
-    itemised indications and credit warnings."""
+    """One company's profile: registration, metrics, credit, indications, scores and credit warnings on every row,
+    one row per case of its history (newest first in ``posicao_caso``); a company without cases has one row.
+
+    The itemised indications are the company's distinct indication descriptions (bounded by the indication types).
+    """
     if isinstance(company, str):
         key = metrics.sparkSession.range(1).select(normalize_tax_id(F.lit(company)).alias("cnpj"))
     else:
@@ -209,25 +212,25 @@ def company_profile(company: str | DataFrame, metrics: DataFrame, credit: DataFr
     reg = registrations.join(key, "cnpj", "left_semi").select(
         "cnpj", "nm_razao_social", "nm_sit_cadastral", "nm_munic", "cd_uf", "nm_gerfe", "cd_cnae", "de_cnae",
         "nm_reg_apuracao", "nm_tipo_contribuinte")
-    history = case_base.join(key, "cnpj", "left_semi").groupBy("cnpj").agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("data_inicio_protocolo"), F.col("protocolo"), F.col("tipo_evento"), F.col("cod_motivo"),
-            F.col("flag_ainda_cancelada"), F.col("flag_reativada"))), asc=False).alias("historico_protocolos"))
+    cases = case_base.join(key, "cnpj", "left_semi").select(
+        "cnpj", "protocolo", "data_inicio_protocolo", "tipo_evento", "cod_motivo",
+        F.col("flag_ainda_cancelada").alias("caso_ainda_cancelado"), F.col("flag_reativada").alias("caso_reativado"))
+    cases = global_rank(cases, [F.col("data_inicio_protocolo").desc(), F.col("protocolo").desc()], "posicao_caso")
     warnings = F.filter(F.array(
         F.when(F.col("flag_saldo_alto_cancelada") == 1, F.lit("SALDO ALTO EM EMPRESA CANCELADA")),
         F.when(F.col("flag_suspeita_valores_repetidos") == 1, F.lit("VALORES DE SALDO REPETIDOS")),
         F.when(F.col("flag_crescimento_anormal_saldo") == 1, F.lit("CRESCIMENTO ANORMAL DO SALDO")),
     ), lambda x: x.isNotNull())
-    out = (key.join(reg, "cnpj", "left")
-           .join(metrics.drop("flag_atualmente_cancelada"), "cnpj", "left")
-           .join(credit.drop("saldo_credor_atual"), "cnpj", "left")
-           .join(indication_summary.select("cnpj", "qtde_indicios", "qtde_indicios_graves", "soma_scores_indicios",
-                                           "classificacao_risco_indicios",
-                                           F.col("lista_indicios_detalhada").alias("indicios_itemizados")),
-                 "cnpj", "left")
-           .join(scores.drop("total_protocolos", "qtde_indicios", "qtde_indicios_graves"), "cnpj", "left")
-           .join(history, "cnpj", "left"))
-    return out.withColumn("alertas_credito", warnings)
+    profile = (key.join(reg, "cnpj", "left")
+               .join(metrics.drop("flag_atualmente_cancelada"), "cnpj", "left")
+               .join(credit.drop("saldo_credor_atual"), "cnpj", "left")
+               .join(indication_summary.select("cnpj", "qtde_indicios", "qtde_indicios_graves", "soma_scores_indicios",
+                                               "classificacao_risco_indicios",
+                                               F.col("lista_indicios_detalhada").alias("indicios_itemizados")),
+                     "cnpj", "left")
+               .join(scores.drop("total_protocolos", "qtde_indicios", "qtde_indicios_graves"), "cnpj", "left")
+               .withColumn("alertas_credito", warnings))
+    return profile.join(cases, "cnpj", "left")
 
 
 def monthly_newest_first(monthly: DataFrame) -> DataFrame:
