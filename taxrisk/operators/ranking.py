@@ -21,14 +21,19 @@ from taxrisk.operators.materialize import Workspace, checkpoint_root
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33.
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], name: str, write_numbering: bool | None = None) -> DataFrame:
     """Add column ``name`` (bigint) numbering rows 1..N by ``order``.
 
     ``order`` must be a total order (end it with a unique key) so the numbering
     is deterministic. Rows keep all their columns; the output is not sorted.
+    ``write_numbering`` chooses how both reads of the numbered rows are made to
+    agree (see ``_numbered_partitions``); by default the numbering is written
+    when the session has a checkpoint folder.
     """
     order = list(order)
-    parts = _numbered_partitions(df, order)
+    if write_numbering is None:
+        write_numbering = checkpoint_root(df.sparkSession) is not None
+    parts = _numbered_partitions(df, order, write_numbering)
     counts = parts.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))
     # One row per partition: a window over it is tiny whatever the table size.
     offsets = counts.select(
@@ -45,7 +50,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return ranked.drop("_rk_id", "_rk_part", "_rk_offset")
 
 
-def _numbered_partitions(df: DataFrame, order: list[Column]) -> DataFrame:
+def _numbered_partitions(df: DataFrame, order: list[Column], write_numbering: bool) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, with a partition-local id, read identically by every consumer.
 
     The rows are read twice (for the numbering and for the per-partition
@@ -55,7 +60,7 @@ def _numbered_partitions(df: DataFrame, order: list[Column]) -> DataFrame:
     sampled by each read are the same; the id column placed after that sort
     keeps the optimizer from dropping it.
     """
-    if checkpoint_root(df.sparkSession) is not None:
+    if write_numbering:
         parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
         parts = parts.withColumn("_rk_id", F.monotonically_increasing_id())
         parts = Workspace(df.sparkSession).write(parts, f"ranks/{uuid.uuid4().hex}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from taxrisk.operators.choose import pick_max
@@ -13,11 +15,14 @@ from taxrisk.operators.split import stratified_holdout, with_balanced_weights
 from taxrisk.operators.stats import discrete_percentile, equal_width_histogram, interpolated_percentiles_by_rank
 
 
-def test_global_rank_is_exact_with_ties_and_many_partitions(spark):
+@pytest.mark.parametrize("write_numbering", [True, False])
+def test_global_rank_is_exact_with_ties_and_many_partitions(spark, write_numbering):
     rnd = random.Random(7)
     rows = [(i, float(rnd.randint(0, 20)), rnd.choice([None, 1.0, 2.0])) for i in range(3000)]
-    df = spark.createDataFrame(rows, "id long, s double, b double").repartition(13)
-    ranked = global_rank(df, [F.col("s").desc(), F.col("b").desc_nulls_last(), F.col("id").asc()], "rk")
+    # The input comes out of a shuffle, so its row order inside partitions is not fixed.
+    df = spark.createDataFrame(rows, "id long, s double, b double").repartition(13, "id")
+    order = [F.col("s").desc(), F.col("b").desc_nulls_last(), F.col("id").asc()]
+    ranked = global_rank(df, order, "rk", write_numbering=write_numbering)
     got = {r.id: r.rk for r in ranked.collect()}
     expected = sorted(rows, key=lambda r: (-r[1], 0 if r[2] is not None else 1, -(r[2] or 0), r[0]))
     assert [got[r[0]] for r in expected] == list(range(1, len(rows) + 1))
