@@ -12,6 +12,7 @@ import os
 import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,8 @@ class Marts:
         self.workspace: Workspace | None = workspace_or_none(spark) if materialize else None
         self._built: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
+        self._locks: dict[str, threading.RLock] = {}
+        self._locks_guard = threading.Lock()
         # Each registry writes under its own folder, so two registries never overwrite each other's files.
         self._tag = uuid.uuid4().hex[:12]
 
@@ -52,13 +55,36 @@ class Marts:
                 _CACHE[key] = cls(spark, root, cfg)
             return _CACHE[key]
 
+    def _lock(self, name: str) -> threading.RLock:
+        with self._locks_guard:
+            return self._locks.setdefault(name, threading.RLock())
+
     def _mart(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._built:
-            df = build()
-            if self.workspace is not None:
-                df = self.workspace.write(df, f"{self._tag}/{name}")
-            self._built[name] = df
-        return self._built[name]
+        # One builder per mart even when several threads ask for it; marts only wait on the marts they read,
+        # which form a DAG, so the locks cannot deadlock.
+        with self._lock(name):
+            if name not in self._built:
+                df = build()
+                if self.workspace is not None:
+                    df = self.workspace.write(df, f"{self._tag}/{name}")
+                self._built[name] = df
+            return self._built[name]
+
+    # Marts in dependency order: each group only reads marts of earlier groups.
+    REFRESH_ORDER = (
+        ("cases", "registrations", "standing_returns"),
+        ("case_base", "metrics", "monthly", "balance"),
+        ("auditors", "credit", "indication_summary"),
+        ("scores",),
+        ("recalibrated",),
+        ("alerts",),
+    )
+
+    def refresh(self, parallelism: int = 4) -> None:
+        """Build every mart, running the independent ones of each group as concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for group in self.REFRESH_ORDER:
+                list(pool.map(lambda name: getattr(self, name), group))
 
     def table_path(self, name: str) -> str | None:
         return self.workspace.path("tables", f"{self._tag}/{name}") if self.workspace else None
@@ -177,9 +203,10 @@ class Marts:
 
     def memo(self, name: str, build: Callable[[], object]) -> object:
         """Build a non-table result (a fitted model...) once per instance."""
-        if name not in self._objects:
-            self._objects[name] = build()
-        return self._objects[name]
+        with self._lock(f"memo:{name}"):
+            if name not in self._objects:
+                self._objects[name] = build()
+            return self._objects[name]
 
     def extra(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Materialise another derived table under this folder's workspace, once."""

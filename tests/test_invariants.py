@@ -59,3 +59,12 @@ def test_plans_have_no_python_udf_or_cartesian_join(spark, sf001):
     for p in plans:
         for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in p, bad
+
+
+def test_concurrent_refresh_builds_the_same_marts(spark, sf001):
+    fresh = Marts(spark, sf001)
+    fresh.refresh(parallelism=4)
+    for name in ("scores", "alerts", "credit", "auditors"):
+        a = sorted(tuple(r) for r in getattr(fresh, name).collect())
+        b = sorted(tuple(r) for r in getattr(Marts.of(spark, sf001), name).collect())
+        assert a == b, name
