@@ -90,6 +90,8 @@ def score_active_companies(spark: SparkSession, root: str) -> DataFrame:
     """Score the scoring cohort, publish the predictions table and the top 10,000 / 1,000 / 100 extracts."""
     m = Marts.of(spark, root)
     pred = predictions(spark, root)
+    # Read back the published table's row count (a footer-only count) as a check of the write.
+    m.memo("predictions_count", pred.count)
     if m.workspace is not None:
         for n in (10000, 1000, 100):
             m.extra(f"predictions_top{n}", lambda n=n: pred.where(F.col("posicao_ranking") <= n))
