@@ -43,9 +43,12 @@ def trained_wide(spark: SparkSession, root: str) -> Trained:
     m = Marts.of(spark, root)
 
     def build() -> Trained:
-        data = M.prepare_wide(m.training_features)
-        M.check_trainable(data, M.WIDE.label)
-        data = m.extra("wide_model_input", lambda: M.split_and_weight(data, M.WIDE.label, m.cfg))
+        features = m.training_features
+        M.check_trainable(features, M.WIDE.label)
+        # Only keys, labels, hold-out flags and weights are written; the wide rows stay in the feature table.
+        split = m.extra("wide_model_split", lambda: M.split_and_weight(
+            features.select("cnpj", M.WIDE.label), M.WIDE.label, m.cfg).drop(M.WIDE.label))
+        data = M.prepare_wide(features).join(split, "cnpj")
         model = M.wide_pipeline(seed=m.cfg.seed).fit(data.where(F.col("is_holdout") == 0))
         path = _save(m, model, "wide")
         scored = M.probability_of_one(model.transform(data.where(F.col("is_holdout") == 1)))
@@ -156,10 +159,13 @@ def trained_compact(spark: SparkSession, root: str) -> Trained | None:
 
     def build() -> Trained | None:
         rows = M.compact_feature_table(m.scores, m.scores, m.metrics, m.balance, m.indication_summary, m.credit)
-        rows = rows.join(m.scores.select("cnpj", "flag_atualmente_cancelada"), "cnpj")
+        rows = m.extra("compact_model_rows", lambda: rows.join(
+            m.scores.select("cnpj", "flag_atualmente_cancelada"), "cnpj"))
         if rows.isEmpty():
             return None
-        data = m.extra("compact_model_input", lambda: M.split_and_weight(rows, M.COMPACT.label, m.cfg))
+        split = m.extra("compact_model_split", lambda: M.split_and_weight(
+            rows.select("cnpj", M.COMPACT.label), M.COMPACT.label, m.cfg).drop(M.COMPACT.label))
+        data = rows.join(split, "cnpj")
         model = M.compact_pipeline(seed=m.cfg.seed).fit(data.where(F.col("is_holdout") == 0))
         path = _save(m, model, "compact")
         scored = M.probability_of_one(model.transform(data.where(F.col("is_holdout") == 1)))
