@@ -47,3 +47,14 @@ def test_incremental_matches_batch(spark, scratch_dir):
     assert sorted(tuple(r) for r in job.features().collect()) == got
     hot = next(r for r in job.features().collect() if r.cnpj == "00000000000191")
     assert (hot.qtd_nfes_emitidas, hot.valor_total_nfes, hot.qtd_destinatarios_distintos) == (3, 77.25, 3)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
+    # Made-up invoices written as one micro-batch, then the same batch id replayed as after a task failure.
+    rows = [_invoice("k1", 2024, 1, "191", "292", "10.00"), _invoice("k2", 2024, 1, "191", "393", "5.00")]
+    job = IncrementalIssuedInvoices(spark, f"{scratch_dir}/l", f"{scratch_dir}/s", f"{scratch_dir}/c")
+    batch = spark.createDataFrame(rows, INVOICES)
+    job._write_batch(batch, 7)
+    job._write_batch(batch, 7)
+    got = job.features().collect()
+    assert [(r.cnpj, r.qtd_nfes_emitidas, r.valor_total_nfes) for r in got] == [("00000000000191", 2, 15.0)]
