@@ -96,8 +96,14 @@ def score_active_companies(spark: SparkSession, root: str) -> DataFrame:
     # Read back the published table's row count (a footer-only count) as a check of the write.
     m.memo("predictions_count", pred.count)
     if m.workspace is not None:
-        for n in (10000, 1000, 100):
-            m.extra(f"predictions_top{n}", lambda n=n: pred.where(F.col("posicao_ranking") <= n))
+        # Ranking extracts: the top 10,000 predictions, the top 1,000 with every feature, a short top 100.
+        m.extra("predictions_top10000", lambda: pred.where(F.col("posicao_ranking") <= 10000))
+        m.extra("predictions_top1000", lambda: pred.where(F.col("posicao_ranking") <= 1000).join(
+            m.scoring_features, "cnpj", "left"))
+        m.extra("predictions_top100", lambda: pred.where(F.col("posicao_ranking") <= 100).join(
+            m.scoring_features.select("cnpj", "qtd_indicios", "receita_12m", "cd_uf", "nm_reg_apuracao"), "cnpj", "left"
+        ).select("posicao_ranking", "cnpj", "prob_alto_risco", "classificacao_risco", "qtd_indicios", "receita_12m",
+                 "cd_uf", "nm_reg_apuracao"))
     return pred.select("cnpj", "prob_alto_risco", "pred_deve_cancelar", "nivel_risco", "classificacao_risco",
                        "posicao_ranking")
 
