@@ -55,6 +55,12 @@ class Marts:
                 _CACHE[key] = cls(spark, root, cfg)
             return _CACHE[key]
 
+    @classmethod
+    def forget(cls, spark: SparkSession, root: str, cfg: RiskConfig = DEFAULT_CONFIG) -> None:
+        """Drop the shared instance, so the next job rebuilds the marts from the current source tables."""
+        with _LOCK:
+            _CACHE.pop((spark.sparkContext.applicationId, os.path.abspath(root), cfg), None)
+
     def _lock(self, name: str) -> threading.RLock:
         with self._locks_guard:
             return self._locks.setdefault(name, threading.RLock())

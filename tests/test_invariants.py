@@ -68,3 +68,10 @@ def test_concurrent_refresh_builds_the_same_marts(spark, sf001):
         a = sorted(tuple(r) for r in getattr(fresh, name).collect())
         b = sorted(tuple(r) for r in getattr(Marts.of(spark, sf001), name).collect())
         assert a == b, name
+
+
+def test_forget_gives_a_fresh_registry(spark, sf001):
+    first = Marts.of(spark, sf001)
+    Marts.forget(spark, sf001)
+    second = Marts.of(spark, sf001)
+    assert second is not first and Marts.of(spark, sf001) is second
