@@ -13,7 +13,9 @@ class SchemaDriftError(ValueError):
 
 
 def _shape(schema: StructType) -> dict[str, str]:
-    return {f.name: f.dataType.simpleString() for f in schema.fields}
+    # Whether Parquet timestamps without a time zone are inferred as timestamp_ntz depends on a session
+    # setting; both spellings name the same stored type here.
+    return {f.name: f.dataType.simpleString().replace("timestamp_ntz", "timestamp") for f in schema.fields}
 
 
 def check_schema(found: StructType, declared: StructType, name: str) -> None:

@@ -36,3 +36,14 @@ def test_spreadsheet_export_keeps_zeros_accents_and_bom(spark, scratch_dir):
     text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{path}/part-*.csv")))
     assert text.startswith("﻿cnpj;municipio;v")
     assert "00000000000191;SÃO JOSÉ;\"1.234,50\"" in text or "00000000000191;SÃO JOSÉ;1.234,50" in text
+
+
+def test_schema_check_accepts_either_timestamp_inference(spark, sf001):
+    from pyspark.sql.types import StructField, StructType, TimestampType
+
+    from taxrisk.sources.reader import check_schema
+    from taxrisk.sources.schemas import PROTOCOLS
+
+    as_local = StructType([StructField(f.name, TimestampType() if f.name == "dt_carga" else f.dataType)
+                           for f in PROTOCOLS.fields])
+    check_schema(as_local, PROTOCOLS, "protocols")
