@@ -5,10 +5,12 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from taxrisk.sources.export import export_spreadsheet
 from taxrisk.sources.ingest import ingest_validated_sources
-from taxrisk.sources.reader import SchemaDriftError, Sources
+from taxrisk.sources.reader import SchemaDriftError, Sources, check_schema
+from taxrisk.sources.schemas import PROTOCOLS
 
 
 def test_schema_drift_fails(spark, sf001, scratch_dir):
@@ -38,12 +40,7 @@ def test_spreadsheet_export_keeps_zeros_accents_and_bom(spark, scratch_dir):
     assert "00000000000191;SÃO JOSÉ;\"1.234,50\"" in text or "00000000000191;SÃO JOSÉ;1.234,50" in text
 
 
-def test_schema_check_accepts_either_timestamp_inference(spark, sf001):
-    from pyspark.sql.types import StructField, StructType, TimestampType
-
-    from taxrisk.sources.reader import check_schema
-    from taxrisk.sources.schemas import PROTOCOLS
-
+def test_schema_check_accepts_either_timestamp_inference():
     as_local = StructType([StructField(f.name, TimestampType() if f.name == "dt_carga" else f.dataType)
                            for f in PROTOCOLS.fields])
     check_schema(as_local, PROTOCOLS, "protocols")
