@@ -85,3 +85,16 @@ def test_wide_model_on_the_tables(spark, sf001):
     assert ranks == list(range(1, len(ranks) + 1))
     hist = jobs.candidate_probability_histogram(spark, sf001).collect()
     assert len(hist) == 50 and sum(r.qtd_empresas for r in hist) == jobs.score_candidates_compact(spark, sf001).count()
+
+
+def test_compact_model_with_a_single_class_reports_zero_auc(spark):
+    # Made-up rows: every company in class 0.
+    rows = spark.createDataFrame(
+        [(f"{i:014d}", *[float(i % 7)] * len(M.COMPACT_FEATURES), 0) for i in range(50)],
+        "cnpj string, " + ", ".join(f"{c} double" for c in M.COMPACT_FEATURES) + ", flag_atualmente_cancelada int")
+    data = M.split_and_weight(rows, M.COMPACT.label)
+    model = M.compact_pipeline(num_trees=3).fit(data.where("is_holdout = 0"))
+    hold = M.probability_of_one(model.transform(data.where("is_holdout = 1")))
+    auc = M.roc_auc(hold)
+    rows = {(r.metrica, r.classe): r.valor for r in M.evaluation_rows(hold, auc).collect()}
+    assert auc == 0.0 and rows[("roc_auc", "all")] == 0.0 and rows[("support", "0")] == 10
