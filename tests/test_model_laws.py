@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 from taxrisk.jobs import model as jobs
 from taxrisk.plans.marts import Marts
@@ -65,3 +66,25 @@ def test_candidate_classes_and_histogram_are_exact(spark, sf001):
     for r in rows:
         want[min(int(round(r.prob_cancelamento * 50, 9)) + 1, 50)] += 1
     assert hist == want
+
+
+def _half_up(x: float, places: int) -> float:
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def test_threshold_sweep_is_exact_on_the_holdout(spark, sf001):
+    hold = [(r.label, r.probability_1) for r in jobs.trained_wide(spark, sf001).holdout.collect()]
+    got = {round(r.limiar, 1): r for r in jobs.cancellation_threshold_sweep(spark, sf001).collect()}
+    pos = sum(1 for y, _ in hold if y == 1.0)
+    last = None
+    for t in (0.3, 0.4, 0.5, 0.6, 0.7, 0.8):
+        flagged = [(y, p) for y, p in hold if p >= t]
+        tp = sum(1 for y, _ in flagged if y == 1.0)
+        prec = tp / len(flagged) if flagged else 0.0
+        rec = tp / pos if pos else 0.0
+        f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
+        r = got[t]
+        assert r.qtd_sinalizados == len(flagged)
+        assert (r.precisao, r.recall, r.f1) == (_half_up(prec, 4), _half_up(rec, 4), _half_up(f1, 4))
+        assert last is None or r.qtd_sinalizados <= last
+        last = r.qtd_sinalizados
