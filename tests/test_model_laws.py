@@ -88,3 +88,13 @@ def test_threshold_sweep_is_exact_on_the_holdout(spark, sf001):
         assert (r.precisao, r.recall, r.f1) == (_half_up(prec, 4), _half_up(rec, 4), _half_up(f1, 4))
         assert last is None or r.qtd_sinalizados <= last
         last = r.qtd_sinalizados
+
+
+def test_wide_holdout_takes_a_fifth_of_each_class(spark, sf001):
+    cohort = Marts.of(spark, sf001).training_cohort.groupBy("target_deve_cancelar").count().collect()
+    held = {r.label: r["count"] for r in jobs.trained_wide(spark, sf001).holdout.groupBy("label").count().collect()}
+    for r in cohort:
+        assert held.get(float(r.target_deve_cancelar), 0) == math.floor(r["count"] * 0.2 + 0.5)
+    rows = {(r.metrica, r.classe): r.valor for r in jobs.train_cancellation_model(spark, sf001).collect()}
+    assert rows[("support", "0")] == held.get(0.0, 0) and rows[("support", "1")] == held.get(1.0, 0)
+    assert all(0.0 <= v <= 1.0 for (m, _), v in rows.items() if m in ("accuracy", "precision", "recall", "f1"))
