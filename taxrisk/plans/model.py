@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,14 +70,21 @@ def prepare_wide(features: DataFrame) -> DataFrame:
 
 
 def wide_pipeline(preset: ForestPreset = WIDE, seed: int = 42, num_trees: int | None = None) -> Pipeline:
-    """Encoders (alphabetical codes, unseen values get their own code), assembler and forest."""
+    """Encoders (alphabetical codes, unseen values get their own code), assembler and forest.
+
+    The codes enter the forest as numbers (their order is alphabetical), so
+    the activity prefix's hundred-odd values need no wide bins.
+    """
     indexer = StringIndexer(
-        inputCols=["regime_cat", "uf_cat", "cnae_cat"], outputCols=ENCODED,
+        inputCols=["regime_cat", "uf_cat", "cnae_cat"], outputCols=["regime_code", "uf_code", "cnae_code"],
         stringOrderType="alphabetAsc", handleInvalid="keep",
     )
+    as_numbers = SQLTransformer(statement=(
+        "SELECT *, CAST(regime_code AS DOUBLE) AS regime_encoded, CAST(uf_code AS DOUBLE) AS uf_encoded, "
+        "CAST(cnae_code AS DOUBLE) AS cnae_encoded FROM __THIS__"))
     assembler = VectorAssembler(inputCols=WIDE_FEATURES, outputCol="features")
     forest = _forest(preset, "features", seed, num_trees)
-    return Pipeline(stages=[indexer, assembler, forest])
+    return Pipeline(stages=[indexer, as_numbers, assembler, forest])
 
 
 def compact_pipeline(preset: ForestPreset = COMPACT, seed: int = 42, num_trees: int | None = None) -> Pipeline:
@@ -93,7 +100,7 @@ def _forest(preset: ForestPreset, features: str, seed: int, num_trees: int | Non
         labelCol="label", featuresCol=features, weightCol="class_weight",
         numTrees=num_trees or preset.num_trees, maxDepth=preset.max_depth,
         minInstancesPerNode=preset.min_instances_per_node, featureSubsetStrategy="sqrt",
-        maxBins=128, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
+        maxBins=32, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
 
 
