@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taxrisk.llm import exact_copies, source_mix
+from taxrisk.llm import benchmark_overlap, exact_copies, quality, source_mix
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,20 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix_by_weight(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the words that a mix by source weights takes from it."""
     return source_mix.mix_sources(_table(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels that are not held out."""
+    labels = _table(spark, sf_dir, "labels").where(~quality.held_out(F.col("doc_id")))
+    scores = quality.quality_scores(_table(spark, sf_dir, "documents"), labels)
+    return scores.select(
+        "doc_id",
+        quality.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    return benchmark_overlap.benchmark_overlaps(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
