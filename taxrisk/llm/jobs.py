@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxrisk.llm import benchmark_overlap, exact_copies, quality, source_mix
+from taxrisk.llm import benchmark_overlap, exact_copies, near_duplicates, quality, source_mix
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
     return benchmark_overlap.benchmark_overlaps(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the number of its word shingles and its group of near duplicates."""
+    return near_duplicates.near_duplicate_components(_table(spark, sf_dir, "documents"))
