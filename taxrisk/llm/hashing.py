@@ -78,10 +78,20 @@ def hash_words(texts: Sequence[bytes], lower: bool = False) -> tuple[np.ndarray,
     return np.concatenate(found), np.concatenate(([0], np.cumsum(counts)))
 
 
-def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
-    """One hash for each run of ``length`` consecutive word hashes."""
-    count = max(len(words) - length + 1, 0)
-    runs = np.zeros(count, np.uint64)
-    for i in range(length):
-        runs = runs * _BASE + words[i : i + count]
+def hash_runs(units: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of ``length`` consecutive units, built from runs of doubled lengths."""
+    count = max(len(units) - length + 1, 0)
+    runs, done, size, power, doubled = np.zeros(count, np.uint64), 0, 1, int(_BASE), units
+    while count and done < length:
+        if length & size:
+            runs = runs * np.uint64(power) + doubled[done : done + count]
+            done += size
+        if done < length:
+            doubled = doubled[:-size] * np.uint64(power) + doubled[size:]
+        size, power = size * 2, power * power % (1 << 64)
     return mix(runs)
+
+
+def byte_codes(buffer: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit number for each byte."""
+    return _CODES[buffer]

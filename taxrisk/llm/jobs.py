@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxrisk.llm import benchmark_overlap, exact_copies, near_duplicates, quality, source_mix
+from taxrisk.llm import benchmark_overlap, exact_copies, near_duplicates, quality, repeated_bytes, repeated_words, source_mix
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,15 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the number of its word shingles and its group of near duplicates."""
     return near_duplicates.near_duplicate_components(_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the number of its words that an earlier document already has in a long passage."""
+    kept = repeated_words.without_repeated_passages(_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the number of its bytes that an earlier document already has in a long string."""
+    kept = repeated_bytes.without_repeated_strings(_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from taxrisk.llm.components import connected_components
 from taxrisk.llm.hashing import hash_runs, hash_words, mix
 from taxrisk.llm.steps import Steps
+from taxrisk.operators.ranking import top_n_per_group
 
 _SLOT_BITS = 17  # shingles are counted in so many slots, whatever the size of the corpus
 _BLOCK_SETS = 128
@@ -178,34 +179,39 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     met = fronts.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     shared = steps.save(fronts.join(met.select("shingle"), "shingle", "left_semi"), "shared")
     steps.drop("fronts")
-    wanted = chosen.join(shared.select("set_id").distinct(), "set_id")
-    sets = steps.save(texts.join(wanted, "doc_id").mapInArrow(_whole_sets(words, levels), "set_id bigint, shingles binary"), "whole")
-
-    # First every set is compared with the smallest one that shares a shingle; that joins most of each group.
-    small = F.col("place") < F.col("n") - _ceil(F.col("n") * (2 * percent), 100 + percent) + 1
-    hubs = shared.where(small).groupBy("shingle").agg(F.min(F.struct("n", "set_id")).alias("hub"))
-    stars = shared.join(hubs, "shingle").where(F.col("hub.n") * 100 >= F.col("n") * percent)
-    stars = stars.select(F.col("hub.set_id").alias("hub"), F.col("set_id").alias("other")).where("hub <> other").distinct()
-    stars = steps.save(stars, "stars")
-    links = steps.save(_linked(stars, sets, percent), "links")
-    groups = steps.save(connected_components(steps, links, "near"), "groups")
-
-    # Then the pairs that share a shingle and are still in different groups.
-    grouped = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    open_ = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    grouped = steps.save(grouped.join(open_.select("shingle"), "shingle", "left_semi"), "open")
-    a, b = grouped.where(small).alias("a"), grouped.alias("b")
-    needed = _ceil((F.col("a.n") + F.col("b.n")) * percent, 100 + percent)
-    apart = (
-        (F.col("a.component") != F.col("b.component"))
-        & (F.struct("a.n", "a.set_id") < F.struct("b.n", "b.set_id"))
-        & (F.col("a.n") * 100 >= F.col("b.n") * percent)
-        & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed)
-    )
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart).select(F.col("a.set_id").alias("hub"), F.col("b.set_id").alias("other"))
-    pairs = steps.save(pairs.distinct().join(stars, ["hub", "other"], "left_anti"), "rest")
-    more = steps.save(_linked(pairs, sets, percent), "more-links")
-    groups = connected_components(steps, links.unionByName(more), "all")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The similar ones of the pairs (hub, other); only documents in pairs have their sets written."""
+        pairs = steps.save(pairs.distinct(), f"{name}-pairs")
+        wanted = pairs.select(F.col("hub").alias("set_id")).union(pairs.select("other")).distinct()
+        sets = texts.join(chosen.join(wanted, "set_id"), "doc_id").mapInArrow(_whole_sets(words, levels), "set_id bigint, shingles binary")
+        links = steps.save(_linked(pairs, steps.save(sets, f"{name}-sets"), percent), f"{name}-links")
+        steps.drop(f"{name}-sets")
+        return links
+
+    def still_apart(groups: DataFrame, name: str) -> DataFrame:
+        """The rows of shingles that are shared by sets of different groups, with the group of each."""
+        rows = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return steps.save(rows.join(mixed.select("shingle"), "shingle", "left_semi"), name)
+
+    # Twice, every set is compared with a few others for each shingle: with the smallest, then with some picked
+    # by hash, which differ from shingle to shingle. That joins all but a few sets of large groups.
+    links, open_ = None, shared.withColumn("component", F.col("set_id"))
+    for name, pick, count in (("smallest", F.col("n"), 1), ("picked", F.xxhash64("shingle", "set_id"), 8)):
+        row = F.struct("set_id", "n", "place", "component")
+        hubs = top_n_per_group(open_, ["shingle"], [pick, F.col("set_id")], count, "rank").select("shingle", row.alias("a"))
+        pairs = open_.withColumn("b", row).select("shingle", "b").join(hubs, "shingle").where(_possible(percent))
+        found = linked(pairs.select(F.col("a.set_id").alias("hub"), F.col("b.set_id").alias("other")), name)
+        links = found if links is None else links.unionByName(found)
+        open_ = still_apart(connected_components(steps, links, f"{name}-groups"), f"after-{name}")
+
+    # Then all pairs that share a shingle and are still in different groups.
+    a, b = open_.where(F.col("place") < F.col("n") - _ceil(F.col("n") * (2 * percent), 100 + percent) + 1).alias("a"), open_.alias("b")
+    smaller = F.struct("a.n", "a.set_id") < F.struct("b.n", "b.set_id")
+    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & smaller & _possible(percent))
+    rest = linked(rest.select(F.col("a.set_id").alias("hub"), F.col("b.set_id").alias("other")), "rest")
+    groups = connected_components(steps, links.unionByName(rest), "groups")
 
     labelled = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = labelled.withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
@@ -215,6 +221,16 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     )
 
 
+def _possible(percent: int) -> Column:
+    """Whether sets a and b of different groups can be similar if this shingle is the first that they share."""
+    needed = _ceil((F.col("a.n") + F.col("b.n")) * percent, 100 + percent)
+    return (
+        (F.col("a.component") != F.col("b.component"))
+        & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+        & (F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= needed)
+    )
+
+
 def _ceil(value: Column, by: int) -> Column:
     return F.floor((value + (by - 1)) / by)
 

@@ -45,6 +45,9 @@ class Steps:
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
     def drop(self, *names: str) -> None:
         """Delete tables that this object has written and that nothing reads any more."""
         jvm = self.spark.sparkContext._jvm
