@@ -37,6 +37,31 @@ def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def outline(s: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each of equal ranges of hashes, about two into each."""
+    bits = max(3, int(len(s)).bit_length() - 1)
+    return np.minimum(np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def most_overlap(a: bytes, b: bytes) -> int:
+    """The most shingles that two sets with these outlines can share."""
+    a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b))
+    ranges = min(len(a), len(b))
+    return int(np.minimum(a.reshape(ranges, -1).sum(axis=1), b.reshape(ranges, -1).sum(axis=1)).sum())
+
+
+def _promising(percent: int):
+    """The pairs whose outlines allow the overlap needed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sizes = ((b["hub_n"].to_numpy() + b["other_n"].to_numpy()) * percent).tolist()
+            outlines = zip(b["hub_outline"].to_pylist(), b["other_outline"].to_pylist(), sizes)
+            yield b.select(["hub", "other"]).filter(pa.array([most_overlap(x, y) * (100 + percent) >= n for x, y, n in outlines], pa.bool_()))
+
+    return run
+
+
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
 
@@ -45,20 +70,19 @@ def _describe(words: int):
     """Rows of two kinds: a document with the size and digest of its set, or a slot with its number of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["doc_id", "set_id", "n", "slot"], np.zeros(1 << _SLOT_BITS, np.int64)
+        names, counts = ["doc_id", "set_id", "n", "slot", "outline"], np.zeros(1 << _SLOT_BITS, np.int64)
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, outlines = [], [], []
             for s in shingle_sets(_texts(batch), words):
-                counts += np.bincount(s >> np.uint64(64 - _SLOT_BITS), minlength=len(counts)) if len(s) > 50_000 else 0
-                if len(s) <= 50_000:
-                    np.add.at(counts, (s >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), 1)
+                np.add.at(counts, (s >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), 1)
+                outlines.append(outline(s))
                 sizes.append(len(s))
                 digests.append(np.add.reduce(mix(s + np.uint64(len(s)))))
             none = pa.nulls(len(sizes), pa.int32())
-            yield pa.record_batch([batch["doc_id"], pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), none], names)
+            yield pa.record_batch([batch["doc_id"], pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), none, pa.array(outlines, pa.binary())], names)
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.record_batch([none, none, pa.array(counts[used]), pa.array(used.astype(np.int32))], names)
+        yield pa.record_batch([none, none, pa.array(counts[used]), pa.array(used.astype(np.int32)), pa.nulls(len(used), pa.binary())], names)
 
     return run
 
@@ -164,7 +188,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     """
     steps = Steps(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", "text")
-    described = steps.save(texts.mapInArrow(_describe(words), "doc_id bigint, set_id bigint, n bigint, slot int"), "sets")
+    described = steps.save(texts.mapInArrow(_describe(words), "doc_id bigint, set_id bigint, n bigint, slot int, outline binary"), "sets")
     members = described.where("slot IS NULL").drop("slot")
     slots = described.where("slot IS NOT NULL").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.ones(1 << _SLOT_BITS)
@@ -172,9 +196,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     levels = np.minimum(np.log2(counts) * 4, 255).astype(np.uint64)
 
     chosen = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    copies = members.where("n > 0").join(chosen.withColumnRenamed("doc_id", "first"), "set_id")
-    chosen = steps.save(copies.where("doc_id = first").select("doc_id", "set_id").dropDuplicates(["doc_id"]), "chosen")
-    one_each = texts.join(chosen, "doc_id")
+    chosen = members.join(chosen, ["set_id", "doc_id"]).dropDuplicates(["doc_id"])
+    chosen = steps.save(chosen.select("doc_id", "set_id", "n", "outline"), "chosen")
+    one_each = texts.join(chosen.select("doc_id", "set_id"), "doc_id")
     fronts = steps.save(one_each.mapInArrow(_fronts(words, percent, levels), "shingle bigint, set_id bigint, n int, place int"), "fronts")
     met = fronts.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     shared = steps.save(fronts.join(met.select("shingle"), "shingle", "left_semi"), "shared")
@@ -182,9 +206,12 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The similar ones of the pairs (hub, other); only documents in pairs have their sets written."""
-        pairs = steps.save(pairs.distinct(), f"{name}-pairs")
+        for side in ("hub", "other"):
+            sizes = chosen.select(F.col("set_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("outline").alias(f"{side}_outline"))
+            pairs = (pairs.distinct() if side == "hub" else pairs).join(sizes, side)
+        pairs = steps.save(pairs.mapInArrow(_promising(percent), "hub bigint, other bigint"), f"{name}-pairs")
         wanted = pairs.select(F.col("hub").alias("set_id")).union(pairs.select("other")).distinct()
-        sets = texts.join(chosen.join(wanted, "set_id"), "doc_id").mapInArrow(_whole_sets(words, levels), "set_id bigint, shingles binary")
+        sets = texts.join(chosen.select("doc_id", "set_id").join(wanted, "set_id"), "doc_id").mapInArrow(_whole_sets(words, levels), "set_id bigint, shingles binary")
         links = steps.save(_linked(pairs, steps.save(sets, f"{name}-sets"), percent), f"{name}-links")
         steps.drop(f"{name}-sets")
         return links
@@ -213,7 +240,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     rest = linked(rest.select(F.col("a.set_id").alias("hub"), F.col("b.set_id").alias("other")), "rest")
     groups = connected_components(steps, links.unionByName(rest), "groups")
 
-    labelled = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    labelled = members.drop("outline").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = labelled.withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
     lowest = labelled.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(lowest, "component", "left").select(

@@ -21,7 +21,10 @@ from taxrisk.llm.steps import Steps
 
 
 def _edges(length: int, seed: int):
-    """The windows of each document that may be repeated, with the ones before and after them (0 if none)."""
+    """The windows of each document that may be repeated, with the words before and after them.
+
+    These words tell which edges come before and after. They are 0 where that edge is not among the windows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,10 +39,11 @@ def _edges(length: int, seed: int):
             owners = np.searchsorted(bounds, places, "right") - 1
             joined = (np.diff(places) == 1) & (owners[1:] == owners[:-1])
             before, after = np.zeros_like(edges), np.zeros_like(edges)
-            before[1:][joined], after[:-1][joined] = edges[:-1][joined], edges[1:][joined]
-            longs = [x.view(np.int64) for x in (edges, checks, before, after)]
+            before[1:][joined], after[:-1][joined] = words[places[:-1][joined]], words[places[1:][joined] + length - 1]
+            longs = [x.view(np.int64) for x in (edges, before, after)]
             yield pa.record_batch(
-                [*longs, batch["doc_id"].to_numpy()[owners], places - bounds[owners]], ["edge", "check", "before", "after", "doc_id", "place"]
+                [*longs, (checks >> np.uint64(33)).astype(np.int32), batch["doc_id"].to_numpy()[owners], (places - bounds[owners]).astype(np.int32)],
+                ["edge", "before", "after", "check", "doc_id", "place"],
             )
 
     return run
@@ -76,25 +80,21 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     words that stay are joined by one space. Null texts count as empty. Rows that repeat a doc_id are one
     document for this purpose, and a row with a null doc_id keeps all its words and removes none elsewhere.
     """
-    steps, seed = Steps(docs.sparkSession, "repeated-words"), max(1, length * 3 // 8)
+    steps, seed = Steps(docs.sparkSession, "repeated-words"), max(1, length * 2 // 3)
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id IS NOT NULL")
     candidates = with_repeated_seeds(steps, named, hash_words, length, seed)
-    schema = "edge bigint, check bigint, before bigint, after bigint, doc_id bigint, place bigint"
+    schema = "edge bigint, before bigint, after bigint, check int, doc_id bigint, place int"
     edges = steps.save(candidates.mapInArrow(_edges(length, seed), schema), "edges")
 
     graph = edges.groupBy("edge", "check").agg(
         F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last_doc"),
-        (F.min("before") == F.max("before")).alias("one_before"), (F.min("after") == F.max("after")).alias("one_after"),
-        F.min("before").alias("before"), F.min("after").alias("after"),
+        ((F.min("before") == F.max("before")) & (F.min("before") != 0)).alias("one_before"),
+        ((F.min("after") == F.max("after")) & (F.min("after") != 0)).alias("one_after"),
     ).where("source.doc_id < last_doc")
     along = Window.partitionBy("source.doc_id").orderBy("source.place")
-    behind = F.lag(F.struct("edge", "after", "one_after", "source.place")).over(along)
-    graph = graph.withColumn("behind", behind)
-    goes_on = (
-        F.col("one_before") & F.col("behind.one_after") & (F.col("behind.place") + 1 == F.col("source.place"))
-        & (F.col("before") == F.col("behind.edge")) & (F.col("behind.after") == F.col("edge"))
-    )
+    graph = graph.withColumn("behind", F.lag(F.struct("one_after", "source.place")).over(along))
+    goes_on = F.col("one_before") & F.col("behind.one_after") & (F.col("behind.place") + 1 == F.col("source.place"))
     graph = graph.withColumn("path", F.sum(F.when(goes_on, 0).otherwise(1)).over(along))
     first = F.struct("source.place", "edge", "check")
     paths = graph.groupBy("source.doc_id", "path").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("edges"))
