@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxrisk.llm import benchmark_overlap, exact_copies, near_duplicates, quality, repeated_bytes, repeated_words, source_mix
+from taxrisk.llm import (
+    benchmark_overlap,
+    exact_copies,
+    licenses,
+    near_duplicates,
+    page_text,
+    quality,
+    repeated_bytes,
+    repeated_words,
+    source_mix,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -54,3 +64,14 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the number of its bytes that an earlier document already has in a long string."""
     kept = repeated_bytes.without_repeated_strings(_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every pair of a document and a license whose notice it has."""
+    templates = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    return licenses.license_notices(_table(spark, sf_dir, "documents"), templates)
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page with its main text."""
+    return page_text.main_texts(_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
