@@ -54,6 +54,7 @@ def license_notices(docs: DataFrame, templates: DataFrame, share: float = 0.8, b
     """
     steps = Steps(docs.sparkSession, "licenses")
     known = templates.select("license", _words(F.col("text")).alias("words")).select("license", _shingles(F.col("words")).alias("notice")).where(F.size("notice") > 0)
+    known = steps.save(known, "notices")
     lowest = F.array(*[_lowest(F.col("notice"), b) for b in range(bands)])
     known = steps.save(known.withColumn("lowest", lowest), "templates")
     wanted = known.select("license", "notice", "lowest", F.explode(F.array_distinct("lowest")).alias("shingle"))
@@ -68,6 +69,7 @@ def license_notices(docs: DataFrame, templates: DataFrame, share: float = 0.8, b
     around = around.join(F.broadcast(wanted), "shingle")
     first = F.greatest(F.col("place") - F.size("notice") + 1, F.lit(0))
     around = around.select("doc_id", "license", "notice", "lowest", first.alias("start"), F.slice("shingles", first + 1, F.size("notice") * 2 - 1).alias("window"))
+    around = steps.save(around, "windows")
     agree = F.lit(False)
     for band in range(bands):
         agree = agree | (_lowest(F.col("window"), band) == F.col("lowest")[band])

@@ -20,7 +20,7 @@ from taxrisk.llm.hashing import hash_runs, hash_words, mix
 from taxrisk.llm.steps import Steps
 from taxrisk.operators.ranking import top_n_per_group
 
-_SLOT_BITS = 17  # shingles are counted in so many slots, whatever the size of the corpus
+_SLOT_BITS = 18  # shingles are counted in so many slots, whatever the size of the corpus
 _BLOCK_SETS = 128
 
 
@@ -193,7 +193,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     slots = described.where("slot IS NOT NULL").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.ones(1 << _SLOT_BITS)
     counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
-    levels = np.minimum(np.log2(counts) * 4, 255).astype(np.uint64)
+    levels = np.clip(128 + 16 * np.log2(counts / counts.mean()), 0, 255).astype(np.uint64)
 
     chosen = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = members.join(chosen, ["set_id", "doc_id"]).dropDuplicates(["doc_id"])
@@ -225,7 +225,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     # Twice, every set is compared with a few others for each shingle: with the smallest, then with some picked
     # by hash, which differ from shingle to shingle. That joins all but a few sets of large groups.
     links, open_ = None, shared.withColumn("component", F.col("set_id"))
-    for name, pick, count in (("smallest", F.col("n"), 1), ("picked", F.xxhash64("shingle", "set_id"), 8)):
+    for name, pick, count in (("smallest", F.col("n"), 1), ("picked", F.xxhash64("shingle", "set_id"), 4)):
         row = F.struct("set_id", "n", "place", "component")
         hubs = top_n_per_group(open_, ["shingle"], [pick, F.col("set_id")], count, "rank").select("shingle", row.alias("a"))
         pairs = open_.withColumn("b", row).select("shingle", "b").join(hubs, "shingle").where(_possible(percent))

@@ -21,9 +21,9 @@ from taxrisk.llm.steps import Steps
 
 
 def _edges(length: int, seed: int):
-    """The windows of each document that may be repeated, with the words before and after them.
+    """The windows of each document that may be repeated, with the word after them.
 
-    These words tell which edges come before and after. They are 0 where that edge is not among the windows.
+    That word tells which edge comes next. It is 0 where the next edge is not among the windows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,12 +38,11 @@ def _edges(length: int, seed: int):
             edges, checks = hash_runs(words, length)[places], hash_runs(mix(words), length)[places]
             owners = np.searchsorted(bounds, places, "right") - 1
             joined = (np.diff(places) == 1) & (owners[1:] == owners[:-1])
-            before, after = np.zeros_like(edges), np.zeros_like(edges)
-            before[1:][joined], after[:-1][joined] = words[places[:-1][joined]], words[places[1:][joined] + length - 1]
-            longs = [x.view(np.int64) for x in (edges, before, after)]
+            after = np.zeros_like(edges)
+            after[:-1][joined] = words[places[1:][joined] + length - 1]
             yield pa.record_batch(
-                [*longs, (checks >> np.uint64(33)).astype(np.int32), batch["doc_id"].to_numpy()[owners], (places - bounds[owners]).astype(np.int32)],
-                ["edge", "before", "after", "check", "doc_id", "place"],
+                [edges.view(np.int64), after.view(np.int64), (checks >> np.uint64(33)).astype(np.int32), batch["doc_id"].to_numpy()[owners], (places - bounds[owners]).astype(np.int32)],
+                ["edge", "after", "check", "doc_id", "place"],
             )
 
     return run
@@ -84,17 +83,19 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id IS NOT NULL")
     candidates = with_repeated_seeds(steps, named, hash_words, length, seed)
-    schema = "edge bigint, before bigint, after bigint, check int, doc_id bigint, place int"
+    schema = "edge bigint, after bigint, check int, doc_id bigint, place int"
     edges = steps.save(candidates.mapInArrow(_edges(length, seed), schema), "edges")
 
     graph = edges.groupBy("edge", "check").agg(
         F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last_doc"),
-        ((F.min("before") == F.max("before")) & (F.min("before") != 0)).alias("one_before"),
+        F.count(F.lit(1)).alias("n"),
         ((F.min("after") == F.max("after")) & (F.min("after") != 0)).alias("one_after"),
     ).where("source.doc_id < last_doc")
+    graph = steps.save(graph, "graph")
+    # An edge follows only the one behind it if that one is always followed by it and occurs just as often.
     along = Window.partitionBy("source.doc_id").orderBy("source.place")
-    graph = graph.withColumn("behind", F.lag(F.struct("one_after", "source.place")).over(along))
-    goes_on = F.col("one_before") & F.col("behind.one_after") & (F.col("behind.place") + 1 == F.col("source.place"))
+    graph = graph.withColumn("behind", F.lag(F.struct("one_after", "n", "source.place")).over(along))
+    goes_on = F.col("behind.one_after") & (F.col("behind.n") == F.col("n")) & (F.col("behind.place") + 1 == F.col("source.place"))
     graph = graph.withColumn("path", F.sum(F.when(goes_on, 0).otherwise(1)).over(along))
     first = F.struct("source.place", "edge", "check")
     paths = graph.groupBy("source.doc_id", "path").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("edges"))
