@@ -105,10 +105,10 @@ def high_balance_cancelled(cases: DataFrame, above: int = 100_000, n: int = 15)
     rows = cases.where((F.col("flag_ainda_cancelada") == 1) & (F.col("saldo_credor_atual") > above))
     totals = rows.agg(F.count(F.lit(1)).alias("qtde_total"), money_sum0("saldo_credor_atual").alias("saldo_total_geral"))
     head = top_n(rows, [F.col("saldo_credor_atual").desc(), F.col("protocolo").asc()], n, "posicao")
-    return head.select("posicao", "protocolo", "cnpj", "nome_contribuinte", "saldo_credor_atual",
-                       "classificacao_risco_final", "score_total",
-                       totals.select("qtde_total").scalar().alias("qtde_total"),
-                       totals.select("saldo_total_geral").scalar().alias("saldo_total_geral"))
+    # The one row of totals stays, with a count of 0, when no case qualifies.
+    return totals.join(F.broadcast(head), F.lit(True), "left").select(
+        "posicao", "protocolo", "cnpj", "nome_contribuinte", "saldo_credor_atual", "classificacao_risco_final",
+        "score_total", "qtde_total", "saldo_total_geral")
 
 
 # Company ranking and alerts ---------------------------------------------------------------------
@@ -228,7 +228,8 @@ def company_profile(company: str | DataFrame, metrics: DataFrame, credit: DataFr
                                                "classificacao_risco_indicios",
                                                F.col("lista_indicios_detalhada").alias("indicios_itemizados")),
                      "cnpj", "left")
-               .join(scores.drop("total_protocolos", "qtde_indicios", "qtde_indicios_graves"), "cnpj", "left")
+               .join(scores.drop("total_protocolos", "qtde_indicios", "qtde_indicios_graves", "flag_empresa_reincidente"),
+                     "cnpj", "left")
                .withColumn("alertas_credito", warnings))
     return profile.join(cases, "cnpj", "left")
 
