@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxrisk.llm.hashing import byte_codes
-from taxrisk.llm.repeats import contains, covered, in_seeds, seeded_windows, texts_of, with_repeated_seeds
+from taxrisk.llm.repeats import contains, covered, in_seeds, later_copies, seeded_windows, texts_of, with_repeated_seeds
 from taxrisk.llm.steps import Steps
 
 
@@ -113,7 +113,7 @@ def _without(length: int):
             texts, spans = texts_of(batch), batch["spans"].to_pylist()
             gone, runs, kept = [], [], []
             for text, found in zip(texts, spans):
-                if found:
+                if found and len(text) >= length:
                     drop = covered(np.array([s["first"] for s in found]), np.array([s["last"] for s in found]) + length, len(text))
                     gone.append(int(drop.sum()))
                     runs.append(int(np.count_nonzero(np.diff(drop.astype(np.int8), prepend=0) == 1)))
@@ -140,20 +140,26 @@ def without_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     steps, seed = Steps(docs.sparkSession, "repeated-bytes"), max(1, length * 2 // 5)
     texts = docs.select("doc_id", "text")
-    candidates = with_repeated_seeds(steps, texts.where("doc_id IS NOT NULL"), _bytes, length, seed, byte_codes)
+    named = texts.where("doc_id IS NOT NULL")
+    copies = later_copies(steps, named)
+    candidates = with_repeated_seeds(steps, named, copies, _bytes, length, seed, byte_codes)
     schema = "seed bigint, around binary, back int, near int, doc_id bigint, place bigint"
     pieces = candidates.mapInArrow(_pieces(length, seed), schema).withColumn("piece", F.xxhash64("around", "back", "near"))
     pieces = steps.save(pieces, "pieces")
+    steps.drop("repeated-seeds")
 
     # Equal pieces are looked at once, so a passage in very many documents is a few rows of its bucket.
     distinct = pieces.groupBy("seed", "piece", "around", "back", "near").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    distinct = steps.save(distinct, "distinct")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "seed bigint, piece bigint, source_id bigint, first bigint, last bigint"
     earliest = distinct.groupBy(F.pmod("seed", F.lit(buckets)).alias("bucket")).applyInArrow(_earliest(length, seed), schema)
     earliest = steps.save(earliest, "earliest")
     found = pieces.select("seed", "piece", "doc_id", "place").join(earliest, ["seed", "piece"]).where("source_id < doc_id")
     span = F.struct((F.col("place") + F.col("first")).alias("first"), (F.col("place") + F.col("last")).alias("last"))
-    spans = steps.save(found.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "spans")
-    steps.drop("pieces", "earliest")
+    whole = copies.select("doc_id", F.struct(F.lit(0).cast("long").alias("first"), F.lit(1 << 40).alias("last")).alias("span"))
+    spans = found.select("doc_id", span.alias("span")).union(whole).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    spans = steps.save(spans, "spans")
+    steps.drop("pieces", "distinct", "earliest")
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary"
     return texts.join(spans, "doc_id", "left").mapInArrow(_without(length), schema)

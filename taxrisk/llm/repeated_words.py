@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxrisk.llm.hashing import hash_runs, hash_words, mix
-from taxrisk.llm.repeats import contains, covered, in_seeds, seeded_windows, texts_of, with_repeated_seeds
+from taxrisk.llm.repeats import contains, covered, in_seeds, later_copies, seeded_windows, texts_of, with_repeated_seeds
 from taxrisk.llm.steps import Steps
 
 
@@ -54,7 +54,7 @@ def _without(length: int):
             rows = []
             for text, spans in zip(texts_of(batch), batch["spans"].to_pylist()):
                 words, gone = text.split(), 0
-                if spans:
+                if spans and len(words) >= length:
                     starts = np.array([s["place"] for s in spans])
                     drop = covered(starts, starts + np.array([s["edges"] for s in spans]) + length - 1, len(words))
                     gone = int(drop.sum())
@@ -82,7 +82,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     steps, seed = Steps(docs.sparkSession, "repeated-words"), max(1, length * 2 // 3)
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id IS NOT NULL")
-    candidates = with_repeated_seeds(steps, named, hash_words, length, seed)
+    copies = later_copies(steps, named)
+    candidates = with_repeated_seeds(steps, named, copies, hash_words, length, seed)
     schema = "edge bigint, after bigint, check int, doc_id bigint, place int"
     edges = steps.save(candidates.mapInArrow(_edges(length, seed), schema), "edges")
 
@@ -102,6 +103,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     paths = steps.save(paths.select("first.edge", "first.check", F.col("doc_id").alias("source_id"), "edges"), "paths")
 
     found = edges.select("edge", "check", "doc_id", "place").join(paths, ["edge", "check"]).where("source_id < doc_id")
-    spans = steps.save(found.groupBy("doc_id").agg(F.collect_list(F.struct("place", "edges")).alias("spans")), "spans")
-    steps.drop("edges")
+    found = found.select("doc_id", F.struct(F.col("place").cast("long").alias("place"), "edges").alias("span"))
+    whole = copies.select("doc_id", F.struct(F.lit(0).cast("long").alias("place"), F.lit(1 << 40).alias("edges")).alias("span"))
+    spans = steps.save(found.union(whole).groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
+    steps.drop("edges", "graph", "repeated-seeds")
     return texts.join(spans, "doc_id", "left").mapInArrow(_without(length), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")

@@ -118,14 +118,24 @@ def _met(bucket: pa.Table) -> pa.Table:
     })
 
 
+def later_copies(steps: Steps, texts: DataFrame) -> DataFrame:
+    """The doc_id of each document whose whole text an earlier document has."""
+    digests = texts.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return steps.save(digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct(), "copies")
+
+
 def with_repeated_seeds(
-    steps: Steps, texts: DataFrame, units: Callable[[list[bytes]], Units], length: int, seed: int, coded: Callable = lambda x: x
+    steps: Steps, texts: DataFrame, copies: DataFrame, units: Callable[[list[bytes]], Units], length: int, seed: int, coded: Callable = lambda x: x
 ) -> DataFrame:
-    """The documents (doc_id, text) that share a seed with another one, with these ``seeds``."""
+    """The documents (doc_id, text) that share a seed with another one, with these ``seeds``.
+
+    ``copies`` are left out: the document that they repeat stands for them.
+    """
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInArrow(_sampled(units, length, seed, coded, buckets), "bucket int, kinds binary, seeds binary, docs binary")
     met = packed.groupBy("bucket").applyInArrow(_met, "doc_id bigint, seed bigint")
-    met = steps.save(met, "repeated-seeds").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
+    met = steps.save(met, "repeated-seeds").join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
     return texts.join(met, "doc_id")
 
 
@@ -140,8 +150,8 @@ def contains(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` units lie in one of the spans [start, end)."""
+    """Which of ``size`` units lie in one of the spans [start, end); a span may reach beyond the last unit."""
     change = np.zeros(size + 1, np.int64)
     np.add.at(change, starts, 1)
-    np.add.at(change, ends, -1)
+    np.add.at(change, np.minimum(ends, size), -1)
     return np.cumsum(change[:-1]) > 0
