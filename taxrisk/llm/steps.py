@@ -9,7 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a table is written: free its shuffle files afterwards, and hand texts to Python in small batches.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition's number above these bits
 
 
@@ -36,12 +40,14 @@ class Steps:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
-        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        before = {key: self.spark.conf.get(key) for key in _WHILE_WRITING}
         try:
+            for key, value in _WHILE_WRITING.items():
+                self.spark.conf.set(key, value)
             df.write.parquet(path)
         finally:
-            self.spark.conf.set(_FREE_SHUFFLES, before)
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
