@@ -118,76 +118,66 @@ def company_profile(spark: SparkSession, root: str, cnpj: str | None = None) ->
 
 
 # Case load -------------------------------------------------------------------------------------------
-def caseload(spark: SparkSession, root: str, matricula: str | None = None) -> DataFrame:
-    """The case-load table of one auditor (default: the busiest), built once per session."""
+def build_caseload(spark: SparkSession, root: str) -> DataFrame:
+    """Every auditor's manual cases with indication, invoice, payment and filing measures."""
     m = Marts.of(spark, root)
-    auditor = _auditor(m, matricula)
-    name = "caseload" if matricula is None else f"caseload_{matricula}"
 
     def build() -> DataFrame:
-        rows = m.case_base
-        if isinstance(auditor, str):
-            rows = rows.where(F.col("cod_usuario_inicio") == auditor)
-        else:
-            rows = rows.join(F.broadcast(auditor.select(F.col("matricula_fiscal").alias("cod_usuario_inicio"))),
-                             "cod_usuario_inicio", "left_semi")
+        rows = m.case_base.where((F.col("flag_cancelamento_automatico") == 0) & F.col("cod_usuario_inicio").isNotNull())
         reasons = m.cases.select("protocolo", "de_motivo")
         return L.build_caseload(rows, reasons, m.registrations, m.scores, m.indication_summary, m.company_features,
                                 m.cfg)
 
-    return m.extra(name, build)
+    return m.extra("caseload", build)
 
 
-def build_caseload(spark: SparkSession, root: str) -> DataFrame:
-    """Case rows of the auditor's load with indication, invoice, payment and filing measures."""
-    return caseload(spark, root)
+def _caseload(spark: SparkSession, root: str, matricula: str | None) -> DataFrame:
+    """One auditor's rows of the case-load table (default: the busiest auditor)."""
+    return L.caseload_of(build_caseload(spark, root), _auditor(Marts.of(spark, root), matricula))
 
 
-def caseload_overview(spark: SparkSession, root: str) -> DataFrame:
-    """The case load in one row."""
-    return L.caseload_overview(caseload(spark, root))
+def caseload_overview(spark: SparkSession, root: str, matricula: str | None = None) -> DataFrame:
+    """One auditor's case load in one row."""
+    return L.caseload_overview(_caseload(spark, root, matricula))
 
 
-def caseload_breakdowns(spark: SparkSession, root: str) -> DataFrame:
-    """The case load by tier, category, reason, municipality, office and year."""
-    return L.caseload_breakdowns(caseload(spark, root))
+def caseload_breakdowns(spark: SparkSession, root: str, matricula: str | None = None) -> DataFrame:
+    """One auditor's case load by tier, category, reason, municipality, office and year."""
+    return L.caseload_breakdowns(_caseload(spark, root, matricula))
 
 
-def filing_omissions(spark: SparkSession, root: str) -> DataFrame:
-    """Filing omissions per return type in the case load."""
-    return L.filing_omissions(caseload(spark, root))
+def filing_omissions(spark: SparkSession, root: str, matricula: str | None = None) -> DataFrame:
+    """Filing omissions per return type in one auditor's case load."""
+    return L.filing_omissions(_caseload(spark, root, matricula))
 
 
-def invoices_vs_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Invoices against declared revenue in the case load."""
-    return L.invoices_vs_returns(caseload(spark, root))
+def invoices_vs_returns(spark: SparkSession, root: str, matricula: str | None = None) -> DataFrame:
+    """Companies' invoices against their declared revenue in one auditor's case load."""
+    return L.invoices_vs_returns(_caseload(spark, root, matricula))
 
 
-def caseload_priorities(spark: SparkSession, root: str) -> DataFrame:
-    """Top 20 cases by priority score; the 15 largest still-cancelled balances are written beside it."""
-    m = Marts.of(spark, root)
-    c = caseload(spark, root)
-    if m.workspace is not None:
-        m.extra("caseload_high_balance", lambda: L.caseload_high_balance(c))
-    return L.caseload_priorities(c)
+def caseload_priorities(spark: SparkSession, root: str, matricula: str | None = None) -> DataFrame:
+    """One auditor's top 20 cases by priority score and 15 largest still-cancelled balances."""
+    return L.caseload_priorities(_caseload(spark, root, matricula))
 
 
-def caseload_final_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Closing figures of the case load."""
-    return L.caseload_final_summary(caseload(spark, root))
+def caseload_final_summary(spark: SparkSession, root: str, matricula: str | None = None) -> DataFrame:
+    """Closing figures of one auditor's case load."""
+    return L.caseload_final_summary(_caseload(spark, root, matricula))
 
 
-def caseload_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write the tier summary, category summary and all high-risk case rows; list the tables written."""
+def caseload_report_tables(spark: SparkSession, root: str, matricula: str | None = None) -> DataFrame:
+    """Write one auditor's tier summary, category summary and all high-risk case rows; list the tables written."""
     m = Marts.of(spark, root)
-    c = caseload(spark, root)
+    c = _caseload(spark, root, matricula)
     tables = {
         "caseload_tier_summary": L.tier_summary(c),
         "caseload_category_summary": L.category_summary(c),
         "caseload_high_risk_cases": c.where(F.col("classificacao_risco_final").isin("CRÍTICO", "ALTO")),
     }
     rows = []
-    for name, df in tables.items():
+    for table, df in tables.items():
+        name = table if matricula is None else f"{table}_{matricula}"
         written = m.extra(name, lambda df=df: df)
         rows.append((name, m.table_path(name), written.count()))
     return spark.createDataFrame(rows, "tabela string, caminho string, linhas long")
@@ -208,13 +198,15 @@ def build_accountant_scores(spark: SparkSession, root: str) -> DataFrame:
     return accountant_scores(spark, root)
 
 
-def accountant_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Top 20 accountants under the default filters, with totals."""
-    return A.accountant_ranking(accountant_scores(spark, root))
+def accountant_ranking(spark: SparkSession, root: str, tiers: Sequence[str] = ("CRÍTICO", "ALTO", "MÉDIO"),
+                       min_cancelled: int = 1, min_rate: float = 0.0, order_by: str = "ranking_contador",
+                       n: int = 20) -> DataFrame:
+    """First n accountants under the filters and all with a rate above 20 percent, with totals."""
+    return A.accountant_ranking(accountant_scores(spark, root), tiers, min_cancelled, min_rate, order_by, n)
 
 
 def accountant_overview(spark: SparkSession, root: str) -> DataFrame:
-    """Accountant totals with counts by tier, alert and rate band."""
+    """Accountant totals with counts by tier, alert, municipality and rate band."""
     return A.accountant_overview(accountant_scores(spark, root))
 
 

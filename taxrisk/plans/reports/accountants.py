@@ -91,7 +91,8 @@ def accountant_ranking(accountants: DataFrame, tiers: Sequence[str] = ("CRÍTICO
                        n: int = 20) -> DataFrame:
     """Accountants under tier, cancelled-count and rate filters, by the chosen key, with totals of the filtered set.
 
-    An empty tier list selects nothing. ``acima_20`` marks the high-rate subset.
+    Besides the first ``n``, all accountants with a rate above 20 percent are listed, marked by ``acima_20``. An
+    empty tier list selects nothing.
     """
     keys = {"ranking_contador": F.col("ranking_contador").asc(),
             "score_total_contador": F.col("score_total_contador").desc(),
@@ -109,7 +110,8 @@ def accountant_ranking(accountants: DataFrame, tiers: Sequence[str] = ("CRÍTICO
                       F.sum("total_empresas_carteira").cast(LONG).alias("empresas_filtradas"),
                       F.sum("qtde_empresas_ainda_canceladas").cast(LONG).alias("canceladas_filtradas"),
                       F.sum("saldo_credor_total").cast(MONEY).alias("saldo_filtrado"))
-    head = top_n(rows, [keys[order_by], F.col("cpf_cnpj_contador").asc()], n, "posicao")
+    ranked = global_rank(rows, [keys[order_by], F.col("cpf_cnpj_contador").asc()], "posicao")
+    head = ranked.where((F.col("posicao") <= n) | (F.col("taxa_cancelamento_carteira_perc") > 20))
     return head.select("posicao", "ranking_contador", "cpf_cnpj_contador", "nome_contador", "classificacao_risco_contador",
                        "nivel_alerta_contador", "score_total_contador", "total_empresas_carteira",
                        "qtde_empresas_ainda_canceladas", "taxa_cancelamento_carteira_perc", "saldo_credor_total",
@@ -122,11 +124,14 @@ RATE_BANDS = ("0-5", "5-10", "10-20", "20-50", "50-100")
 
 
 def accountant_overview(accountants: DataFrame) -> DataFrame:
-    """Accountant totals in one row, with counts by tier, alert and rate band as map columns."""
+    """Accountant totals in one row, with counts by tier, alert, municipality and rate band as map columns."""
     rate = F.col("taxa_cancelamento_carteira_perc")
     band = (F.when(rate <= 5, "0-5").when(rate <= 10, "5-10").when(rate <= 20, "10-20").when(rate <= 50, "20-50")
             .otherwise("50-100"))
     tier, alert = F.col("classificacao_risco_contador"), F.col("nivel_alerta_contador")
+    places = accountants.groupBy(F.coalesce("municipio_contador", F.lit("NÃO INFORMADO")).alias("municipio")).agg(
+        F.count(F.lit(1)).alias("n"))
+    places = places.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("municipio", "n")))).alias("m"))
     return accountants.agg(
         F.count(F.lit(1)).alias("total_contadores"),
         F.sum("total_empresas_carteira").cast(LONG).alias("total_empresas_carteira"),
@@ -144,7 +149,7 @@ def accountant_overview(accountants: DataFrame) -> DataFrame:
                           F.array(*[F.count_if(alert == a) for a in ACCOUNTANT_ALERTS])).alias("por_alerta"),
         F.map_from_arrays(F.array(*[F.lit(b) for b in RATE_BANDS]),
                           F.array(*[F.count_if(band == b) for b in RATE_BANDS])).alias("por_faixa_taxa"),
-    )
+    ).withColumn("por_municipio", places.scalar())
 
 
 def accountants_by_municipality(accountants: DataFrame, n: int = 15) -> DataFrame:

@@ -1,6 +1,6 @@
-"""An auditor's case load: case rows with fiscal activity measures, and the case-load report.
+"""Auditors' case loads: case rows with fiscal activity measures, and the report on one auditor's load.
 
-The case-load table has one row per case of the auditor, enriched with the
+The case-load table has one row per manual case, enriched with the
 company's indications, invoices, payments and filings since the feature start
 period. A company with several cases appears once per case, so company amounts
 are summed per case in the report, as auditors count their work by case.
@@ -8,7 +8,7 @@ are summed per case in the report, as auditors count their work by case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxrisk.config import DEFAULT_CONFIG, RISK_TIERS, RiskConfig
@@ -26,21 +26,30 @@ def months_in_window(cfg: RiskConfig) -> int:
     return (y1 - y0) * 12 + (m1 - m0) + 1
 
 
+def months_due(opened: Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Months of the feature window since a company opened; the whole window where that date is not known."""
+    year, month = divmod(cfg.period_end, 100)
+    since = F.lit(year * 12 + month + 1) - F.year(opened) * 12 - F.month(opened)
+    window = F.lit(months_in_window(cfg))
+    return F.greatest(F.lit(0), F.least(window, F.coalesce(since, window)))
+
+
 def build_caseload(case_rows: DataFrame, protocols_reasons: DataFrame, registrations: DataFrame, scores: DataFrame,
                    indication_summary: DataFrame, features: DataFrame,
                    cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Case rows of one auditor with indication, invoice, payment and filing measures.
+    """Case rows with their auditor and indication, invoice, payment and filing measures.
 
     ``features`` is the per-company feature table (one row per company, with
     the indication, invoice, payment and return measures).
 
-    Missing periods are the months of the feature window without a return of
-    the company's regime; the behaviour category is the first of: invoices
+    Missing periods are the months of the feature window, since the company
+    opened, without a return of its regime; the behaviour category is the first of: invoices
     issued with no declared revenue, filing omissions, a credit balance above
     100,000, other. The priority score is the company's total rule score.
     """
-    window = months_in_window(cfg)
-    regs = registrations.select("cnpj", F.col("de_cnae").alias("descricao_cnae"), "nm_reg_apuracao")
+    due = months_due(F.coalesce("dt_inicio_icms", "dt_constituicao_empresa"), cfg)
+    regs = registrations.select("cnpj", F.col("de_cnae").alias("descricao_cnae"), "nm_reg_apuracao",
+                                due.alias("_due"))
     rows = (
         case_rows.join(protocols_reasons, "protocolo", "left")
         .join(regs, "cnpj", "left")
@@ -56,8 +65,12 @@ def build_caseload(case_rows: DataFrame, protocols_reasons: DataFrame, registrat
     normal = regime == "NORMAL"
     simple = regime.isin("SIMPLES NACIONAL", "SIMEI", "SIMPLES SC")
     zero = F.lit(0)
+
+    def missing(declared: str) -> Column:
+        return F.greatest(F.col("_due") - F.coalesce(declared, zero), zero)
+
     out = rows.select(
-        "protocolo", "cnpj", "ie", "nome_contribuinte", "municipio", "gerencia_regional", "cd_cnae", "descricao_cnae",
+        F.col("cod_usuario_inicio").alias("matricula_fiscal"), "protocolo", "cnpj", "ie", "nome_contribuinte", "municipio", "gerencia_regional", "cd_cnae", "descricao_cnae",
         "cod_motivo", F.col("de_motivo").alias("descricao_motivo_cancelamento"),
         F.col("data_inicio_protocolo").alias("data_cancelamento"), "flag_ainda_cancelada", "flag_reativada",
         "classificacao_risco_final", "saldo_credor_atual",
@@ -73,9 +86,9 @@ def build_caseload(case_rows: DataFrame, protocols_reasons: DataFrame, registrat
         F.coalesce("valor_total_pagamentos", zero).cast(MONEY).alias("valor_pagamentos"),
         F.coalesce("faturamento_dime", zero).cast(MONEY).alias("vl_faturamento_dime"),
         F.coalesce("receita_12m", zero).cast(MONEY).alias("vl_receita_bruta_pgdas"),
-        F.when(normal, F.lit(window) - F.coalesce("qtd_meses_dime", zero)).otherwise(zero).cast(LONG)
+        F.when(normal, missing("qtd_meses_dime")).otherwise(zero).cast(LONG)
         .alias("periodos_omissos_dime"),
-        F.when(simple, F.lit(window) - F.coalesce("qtd_meses_declarados", zero)).otherwise(zero).cast(LONG)
+        F.when(simple, missing("qtd_meses_declarados")).otherwise(zero).cast(LONG)
         .alias("periodos_omissos_pgdas"),
         F.coalesce("meses_zerados_dime", zero).cast(LONG).alias("periodos_zerados_dime"),
         F.coalesce("meses_zerados_pgdas", zero).cast(LONG).alias("periodos_zerados_pgdas"),
@@ -95,6 +108,13 @@ def behaviour_category() -> Column:
             .otherwise(CATEGORIES[3]))
 
 
+def caseload_of(c: DataFrame, auditor: str | DataFrame) -> DataFrame:
+    """The case-load rows of one auditor, given by id or as a one-row table."""
+    if isinstance(auditor, str):
+        return c.where(F.col("matricula_fiscal") == F.lit(auditor))
+    return c.join(F.broadcast(auditor.select("matricula_fiscal")), "matricula_fiscal", "left_semi")
+
+
 def caseload_overview(c: DataFrame) -> DataFrame:
     """One row: cases, companies, status, balance, indications, invoices, payments and mean priority."""
     return c.agg(
@@ -171,28 +191,33 @@ def filing_omissions(c: DataFrame) -> DataFrame:
 
 
 def invoices_vs_returns(c: DataFrame) -> DataFrame:
-    """Cases issuing invoices, those declaring no revenue and their invoice value, and revenue without invoices."""
+    """Companies issuing invoices, those declaring no revenue and their invoice value, and revenue without invoices."""
     issued = F.col("qtde_nfe_emitidas") > 0
     no_rev = (F.col("vl_faturamento_dime") == 0) & (F.col("vl_receita_bruta_pgdas") == 0)
-    return c.agg(
-        F.count_if(issued).alias("casos_com_nfe_emitida"),
-        F.count_if(issued & no_rev).alias("casos_nfe_sem_receita"),
+    return c.dropDuplicates(["cnpj"]).agg(  # all cases of a company carry the same measures
+        F.count_if(issued).alias("empresas_com_nfe_emitida"),
+        F.count_if(issued & no_rev).alias("empresas_nfe_sem_receita"),
         money_sum0(F.when(issued & no_rev, F.col("vl_total_nfe_emitidas"))).alias("vl_nfe_sem_receita"),
-        F.count_if(~issued & ~no_rev).alias("casos_receita_sem_nfe"),
+        F.count_if(~issued & ~no_rev).alias("empresas_receita_sem_nfe"),
     )
 
 
-def caseload_priorities(c: DataFrame, n: int = 20) -> DataFrame:
-    """Top cases by priority score; the first five carry the full case detail."""
-    head = top_n(c, [F.col("score_prioridade_acao").desc(), F.col("protocolo").asc()], n, "posicao")
-    return head.withColumn("detalhe_completo", flag(F.col("posicao") <= 5))
+def caseload_priorities(c: DataFrame, n: int = 20, balances: int = 15) -> DataFrame:
+    """The first ``n`` cases by priority score and the largest still-cancelled ``balances``, told apart by ``lista``.
 
-
-def caseload_high_balance(c: DataFrame, n: int = 15) -> DataFrame:
-    """The n largest still-cancelled balances; the count and total cover only those n rows."""
-    rows = c.where((F.col("flag_ainda_cancelada") == 1) & (F.col("saldo_credor_atual") > 0))
-    return top_n(rows, [F.col("saldo_credor_atual").desc(), F.col("protocolo").asc()], n, "posicao").select(
-        "posicao", "protocolo", "cnpj", "nome_contribuinte", "saldo_credor_atual", "classificacao_risco_final")
+    The first five by score are marked for full detail. ``qtde_lista`` and ``saldo_lista`` are the cases and the
+    balance of a row's list.
+    """
+    first = top_n(c, [F.col("score_prioridade_acao").desc(), F.col("protocolo").asc()], n, "posicao")
+    held = c.where((F.col("flag_ainda_cancelada") == 1) & (F.col("saldo_credor_atual") > 0))
+    largest = top_n(held, [F.col("saldo_credor_atual").desc(), F.col("protocolo").asc()], balances, "posicao")
+    rows = first.withColumn("lista", F.lit("PRIORIDADE")).unionByName(largest.withColumn("lista", F.lit("MAIOR_SALDO")))
+    whole = Window.partitionBy("lista")
+    return rows.withColumns({
+        "detalhe_completo": flag((F.col("lista") == "PRIORIDADE") & (F.col("posicao") <= 5)),
+        "qtde_lista": F.count(F.lit(1)).over(whole),
+        "saldo_lista": F.coalesce(F.sum("saldo_credor_atual").over(whole), F.lit(0)).cast(MONEY),
+    })
 
 
 def caseload_final_summary(c: DataFrame) -> DataFrame:

@@ -49,6 +49,10 @@ def test_credit_mart_warnings(spark):
 
 def test_caseload_categories_and_omissions(spark):
     assert L.months_in_window(DEFAULT_CONFIG) == 36
+    year, month = divmod(DEFAULT_CONFIG.period_end, 100)
+    opened = spark.createDataFrame([(0, dt.date(year, month, 9)), (1, dt.date(year - 20, 1, 1)), (2, None),
+                                    (3, dt.date(year + 1, month, 1))], "i int, opened date")
+    assert [r.m for r in opened.orderBy("i").select(L.months_due(F.col("opened")).alias("m")).collect()] == [1, 36, 36, 0]
     rows = spark.createDataFrame([
         (1, "A", 5, 0.0, 0.0, 0, 0, 0, 0, 0.0, "BAIXO"),
         (2, "B", 0, 100.0, 0.0, 10, 0, 0, 0, 0.0, "ALTO"),

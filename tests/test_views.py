@@ -51,3 +51,14 @@ def test_alert_overview_lists_at_most_ten_per_urgent_level(spark, sf001):
     for r in views.alert_overview(spark, sf001).collect():
         if r.primeiras_empresas is not None:
             assert r.prioridade_num <= 3 and len(r.primeiras_empresas) <= 10
+
+
+def test_case_load_has_every_auditors_cases(spark, sf001):
+    cases = {r.matricula_fiscal: r["count"] for r in
+             views.build_caseload(spark, sf001).groupBy("matricula_fiscal").count().collect()}
+    auditors = Marts.of(spark, sf001).auditors.collect()
+    assert len(auditors) > 1 and cases == {r.matricula_fiscal: r.qtde_protocolos_fiscal for r in auditors}
+    one = auditors[-1]
+    assert views.caseload_overview(spark, sf001, one.matricula_fiscal).first().qtde_casos == one.qtde_protocolos_fiscal
+    lists = views.caseload_priorities(spark, sf001).groupBy("lista").count().collect()
+    assert {r.lista for r in lists} == {"PRIORIDADE", "MAIOR_SALDO"} and all(r["count"] <= 20 for r in lists)
