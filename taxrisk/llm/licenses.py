@@ -24,14 +24,20 @@ _SHINGLE = 5
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"), 1)
+    """Hashes of the words of a text."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"), 1)
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _runs(words: Column) -> Column:
+    """The runs of five words, by their place."""
+    count = F.greatest(F.size(words) - _SHINGLE + 1, F.lit(0))
+    return F.arrays_zip(*[F.slice(words, i + 1, count).alias(f"w{i}") for i in range(_SHINGLE)])
 
 
 def _shingles(words: Column) -> Column:
-    """Hashes of runs of five words, by their place."""
-    shifted = [F.slice(words, i + 1, F.greatest(F.size(words), F.lit(1))) for i in range(_SHINGLE)]
-    runs = F.slice(F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)]), 1, F.greatest(F.size(words) - _SHINGLE + 1, F.lit(0)))
-    return F.transform(runs, lambda run: F.xxhash64(run))
+    """Hashes of the runs of five words, by their place."""
+    return F.transform(_runs(words), lambda run: F.xxhash64(run))
 
 
 def _lowest(shingles: Column, band: int) -> Column:
@@ -59,13 +65,17 @@ def license_notices(docs: DataFrame, templates: DataFrame, share: float = 0.8, b
     known = steps.save(known.withColumn("lowest", lowest), "templates")
     wanted = known.select("license", "notice", "lowest", F.explode(F.array_distinct("lowest")).alias("shingle"))
 
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", _words(F.col("text")).alias("words"))
-    texts = texts.select("doc_id", _shingles(F.col("words")).alias("shingles"))
-    places = texts.select("doc_id", F.posexplode("shingles").alias("place", "shingle"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    places = texts.select("doc_id", _words(F.col("text")).alias("words"))
+    places = places.select("doc_id", F.posexplode(_runs(F.col("words"))).alias("place", "run"))
+    places = places.select("doc_id", "place", F.xxhash64("run").alias("shingle"))
     hits = places.join(F.broadcast(wanted.select("shingle").distinct()), "shingle")  # a few for each template
     hits = steps.save(hits.groupBy("doc_id").agg(F.collect_list(F.struct("place", "shingle")).alias("hits")), "hits")
 
-    around = texts.join(hits, "doc_id").select("doc_id", "shingles", F.explode("hits").alias("hit")).select("doc_id", "shingles", "hit.*")
+    # Only documents with such places are cut into shingles as a whole.
+    around = texts.join(hits, "doc_id").select("doc_id", "hits", _words(F.col("text")).alias("words"))
+    around = around.select("doc_id", "hits", _shingles(F.col("words")).alias("shingles"))
+    around = around.select("doc_id", "shingles", F.explode("hits").alias("hit")).select("doc_id", "shingles", "hit.*")
     around = around.join(F.broadcast(wanted), "shingle")
     first = F.greatest(F.col("place") - F.size("notice") + 1, F.lit(0))
     around = around.select("doc_id", "license", "notice", "lowest", first.alias("start"), F.slice("shingles", first + 1, F.size("notice") * 2 - 1).alias("window"))
