@@ -22,6 +22,9 @@ from taxrisk.operators.ranking import top_n_per_group
 
 _SLOT_BITS = 18  # shingles are counted in so many slots, whatever the size of the corpus
 _BLOCK_SETS = 128
+_PARITY_WORDS = 8
+_PARITIES = pa.list_(pa.int64())
+_DESCRIBED = "doc_id bigint, set_id bigint, n bigint, slot int, outline binary, parities array<bigint>"
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -43,6 +46,15 @@ def outline(s: np.ndarray) -> bytes:
     return np.minimum(np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
+def parities(s: np.ndarray) -> np.ndarray:
+    """One bit for each of equal classes of hashes: whether a set has an odd number of shingles in it.
+
+    Two sets differ in at least as many shingles as in bits.
+    """
+    odd = np.bincount((s % np.uint64(64 * _PARITY_WORDS)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def most_overlap(a: bytes, b: bytes) -> int:
     """The most shingles that two sets with these outlines can share."""
     a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b))
@@ -70,19 +82,21 @@ def _describe(words: int):
     """Rows of two kinds: a document with the size and digest of its set, or a slot with its number of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["doc_id", "set_id", "n", "slot", "outline"], np.zeros(1 << _SLOT_BITS, np.int64)
+        names, counts = ["doc_id", "set_id", "n", "slot", "outline", "parities"], np.zeros(1 << _SLOT_BITS, np.int64)
         for batch in batches:
-            sizes, digests, outlines = [], [], []
+            sizes, digests, outlines, odd = [], [], [], []
             for s in shingle_sets(_texts(batch), words):
                 np.add.at(counts, (s >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), 1)
                 outlines.append(outline(s))
+                odd.append(parities(s))
                 sizes.append(len(s))
                 digests.append(np.add.reduce(mix(s + np.uint64(len(s)))))
             none = pa.nulls(len(sizes), pa.int32())
-            yield pa.record_batch([batch["doc_id"], pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), none, pa.array(outlines, pa.binary())], names)
+            digests, sizes = pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(sizes, pa.int64())
+            yield pa.record_batch([batch["doc_id"], digests, sizes, none, pa.array(outlines, pa.binary()), pa.array(odd, _PARITIES)], names)
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.record_batch([none, none, pa.array(counts[used]), pa.array(used.astype(np.int32)), pa.nulls(len(used), pa.binary())], names)
+        yield pa.record_batch([none, none, pa.array(counts[used]), pa.array(used.astype(np.int32)), pa.nulls(len(used), pa.binary()), pa.nulls(len(used), _PARITIES)], names)
 
     return run
 
@@ -188,7 +202,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     """
     steps = Steps(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", "text")
-    described = steps.save(texts.mapInArrow(_describe(words), "doc_id bigint, set_id bigint, n bigint, slot int, outline binary"), "sets")
+    described = steps.save(texts.mapInArrow(_describe(words), _DESCRIBED), "sets")
     members = described.where("slot IS NULL").drop("slot")
     slots = described.where("slot IS NOT NULL").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.ones(1 << _SLOT_BITS)
@@ -197,7 +211,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     chosen = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = members.join(chosen, ["set_id", "doc_id"]).dropDuplicates(["doc_id"])
-    chosen = steps.save(chosen.select("doc_id", "set_id", "n", "outline"), "chosen")
+    chosen = steps.save(chosen.select("doc_id", "set_id", "n", "outline", "parities"), "chosen")
     one_each = texts.join(chosen.select("doc_id", "set_id"), "doc_id")
     fronts = steps.save(one_each.mapInArrow(_fronts(words, percent, levels), "shingle bigint, set_id bigint, n int, place int"), "fronts")
     met = fronts.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
@@ -233,14 +247,15 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         links = found if links is None else links.unionByName(found)
         open_ = still_apart(connected_components(steps, links, f"{name}-groups"), f"after-{name}")
 
-    # Then all pairs that share a shingle and are still in different groups.
+    # Then all pairs that share a shingle, are still in different groups and do not differ in too many parities.
+    open_ = open_.join(chosen.select("set_id", "parities"), "set_id")
     a, b = open_.where(F.col("place") < F.col("n") - _ceil(F.col("n") * (2 * percent), 100 + percent) + 1).alias("a"), open_.alias("b")
     smaller = F.struct("a.n", "a.set_id") < F.struct("b.n", "b.set_id")
-    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & smaller & _possible(percent))
+    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & smaller & _possible(percent) & _near(percent))
     rest = linked(rest.select(F.col("a.set_id").alias("hub"), F.col("b.set_id").alias("other")), "rest")
     groups = connected_components(steps, links.unionByName(rest), "groups")
 
-    labelled = members.drop("outline").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    labelled = members.drop("outline", "parities").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     labelled = labelled.withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
     lowest = labelled.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(lowest, "component", "left").select(
@@ -258,6 +273,13 @@ def _possible(percent: int) -> Column:
     )
 
 
+def _near(percent: int) -> Column:
+    """Whether the parities of sets a and b allow the overlap needed."""
+    differ = sum(F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(_PARITY_WORDS))
+    both = F.col("a.n") + F.col("b.n")
+    return differ <= both - 2 * _ceil(both * percent, 100 + percent)
+
+
 def _ceil(value: Column, by: int) -> Column:
     return F.floor((value + (by - 1)) / by)
 

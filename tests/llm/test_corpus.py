@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from taxrisk.llm import (
@@ -85,6 +86,14 @@ def _without_windows(units: list[tuple[int, list]], length: int) -> dict[int, li
     return gone
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for shared, own in ((0, 0), (0, 1), (40, 0), (40, 9), (700, 90), (3, 2000)):
+        both, left, right = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (shared, own, own // 2))
+        a, b = (near_duplicates.parities(np.unique(np.concatenate((both, x)))) for x in (left, right))
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= own + own // 2
+
+
 def test_repeated_words_match_every_window(docs, rows):
     words = [(i, WORD.findall(t or "")) for i, t, *_ in rows]
     gone = _without_windows(words, 50)
