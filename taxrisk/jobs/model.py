@@ -17,6 +17,8 @@ from taxrisk.functions import normalize_tax_id, ordinal
 from taxrisk.operators.ranking import global_rank, top_n
 from taxrisk.operators.stats import equal_width_histogram, interpolated_percentiles_by_rank, metric_rows
 from taxrisk.plans import model as M
+from taxrisk.plans.credit import credit_mart_from_standing
+from taxrisk.plans.indications import indication_summary
 from taxrisk.operators.materialize import Workspace
 from taxrisk.plans.marts import Marts
 from taxrisk.sources.export import export_spreadsheet
@@ -164,7 +166,7 @@ def trained_compact(spark: SparkSession, root: str) -> Trained | None:
     m = Marts.of(spark, root)
 
     def build() -> Trained | None:
-        rows = M.compact_feature_table(m.scores, m.scores, m.metrics, m.balance, m.indication_summary, m.credit)
+        rows = M.compact_feature_table(m.scores, m.scores, m.metrics, m.indication_summary, m.credit)
         rows = m.extra("compact_model_rows", lambda: rows.join(
             m.scores.select("cnpj", "flag_atualmente_cancelada"), "cnpj"))
         if rows.isEmpty():
@@ -197,6 +199,18 @@ def compact_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return M.feature_importance(spark, t.model, M.COMPACT_FEATURES, 15)
 
 
+def candidate_features(m: Marts, candidates: DataFrame) -> DataFrame:
+    """The compact features of ``candidates`` (cnpj, none of them cancelled now).
+
+    Most have no case history, which the credit and indication marts are limited to, so their balances, credits
+    and indications are summed up from the sources.
+    """
+    spine = candidates.withColumn("flag_atualmente_cancelada", F.lit(0))
+    credit = credit_mart_from_standing(m.standing_returns, m.balance, m.sources.presumed_credits, spine, m.cfg)
+    indications = indication_summary(m.sources.indications, spine, m.cfg)
+    return M.compact_feature_table(candidates, m.scores, m.metrics, indications, credit)
+
+
 def compact_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Active companies (code 1 on some registration) not currently cancelled, scored by the compact model."""
     m = Marts.of(spark, root)
@@ -209,7 +223,7 @@ def compact_candidates(spark: SparkSession, root: str) -> DataFrame:
         )
         cancelled = m.metrics.where(F.col("flag_atualmente_cancelada") != 0).select("cnpj")
         cands = active.join(cancelled, "cnpj", "left_anti")
-        feats = M.compact_feature_table(cands, m.scores, m.metrics, m.balance, m.indication_summary, m.credit)
+        feats = candidate_features(m, cands)
         if t is None:
             scored = feats.withColumn("probability_1", F.lit(0.0))
         else:

@@ -126,19 +126,22 @@ def probability_of_one(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("probability_1", F.coalesce(p1, F.lit(0.0)))
 
 
-def compact_feature_table(spine: DataFrame, scores: DataFrame, metrics: DataFrame, balance: DataFrame,
+def compact_feature_table(spine: DataFrame, scores: DataFrame, metrics: DataFrame,
                           indication_summary: DataFrame, credit: DataFrame) -> DataFrame:
-    """The 15 compact features for every spine company: real values where they exist, else 0."""
+    """The 15 compact features for every spine company: real values where they exist, else 0.
+
+    ``indication_summary`` and ``credit`` must cover the whole spine; scores and metrics exist only for
+    companies with case history.
+    """
     df = (
         spine.select("cnpj")
         .join(scores.select("cnpj", "score_comportamento", "score_credito", "score_indicios", "score_total",
-                            "total_protocolos", "saldo_credor_atual", "qtde_indicios", "qtde_indicios_graves"),
-              "cnpj", "left")
+                            "total_protocolos"), "cnpj", "left")
         .join(metrics.select("cnpj", "taxa_permanencia_cancelamento_perc", "taxa_reativacao_perc"), "cnpj", "left")
-        .join(balance.select("cnpj", "vl_credito_60m"), "cnpj", "left")
-        .join(indication_summary.select("cnpj", "soma_scores_indicios"), "cnpj", "left")
-        .join(credit.select("cnpj", "vl_credito_presumido_60m", "perc_valores_iguais_12m", "variacao_saldo_perc_60m"),
+        .join(indication_summary.select("cnpj", "qtde_indicios", "soma_scores_indicios", "qtde_indicios_graves"),
               "cnpj", "left")
+        .join(credit.select("cnpj", "saldo_credor_atual", "vl_credito_60m", "vl_credito_presumido_60m",
+                            "perc_valores_iguais_12m", "variacao_saldo_perc_60m"), "cnpj", "left")
     )
     return df.select("cnpj", *[finite_or_zero(c).alias(c) for c in COMPACT_FEATURES])
 

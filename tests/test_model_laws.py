@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
+from taxrisk.functions import normalize_tax_id
 from taxrisk.jobs import model as jobs
 from taxrisk.plans.marts import Marts
 
@@ -52,6 +55,24 @@ def test_ranking_statistics_and_summary_are_exact(spark, sf001):
         assert r.prob_max == round(max(p.prob_alto_risco for p in members), 4)
 
 
+def test_candidates_without_cases_keep_their_real_features(spark, data_root):
+    m = Marts.of(spark, f"{data_root}/sf0.01")
+    with_cases = {r.cnpj for r in m.metrics.select("cnpj").collect()}
+    registry = m.sources.registry.where("cd_sit_cadastral = 1").select(normalize_tax_id("nu_cnpj").alias("cnpj"))
+    candidates = registry.where("cnpj IS NOT NULL").distinct().join(m.metrics, "cnpj", "left_anti")
+    got = {r.cnpj: r for r in jobs.candidate_features(m, candidates).collect()}
+    balances = {r.cnpj: float(r.saldo_credor_atual or 0) for r in m.balance.collect()}
+    current = m.sources.indications.where("cd_atual = 1").groupBy(normalize_tax_id("nu_cpf_cnpj").alias("cnpj"))
+    counts = {r.cnpj: r["count"] for r in current.count().collect()}
+    in_60 = F.col("nu_per_ref").between(m.cfg.credit_60m_start, m.cfg.period_end)
+    presumed = m.sources.presumed_credits.where(in_60).groupBy(normalize_tax_id("nu_cnpj").alias("cnpj"))
+    credits = {r.cnpj: float(r.total or 0) for r in presumed.agg(F.sum("vl_credito_presumido").alias("total")).collect()}
+    assert got and not with_cases & set(got)
+    for column, want in (("saldo_credor_atual", balances), ("qtde_indicios", counts), ("vl_credito_presumido_60m", credits)):
+        assert any(want.get(c) for c in got), column
+        assert all(math.isclose(r[column], want.get(c, 0), abs_tol=0.01) for c, r in got.items()), column
+
+
 def test_candidate_classes_and_histogram_are_exact(spark, sf001):
     rows = jobs.score_candidates_compact(spark, sf001).collect()
     for r in rows:
