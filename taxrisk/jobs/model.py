@@ -33,9 +33,9 @@ class Trained:
 
 
 def _save(m: Marts, model: PipelineModel, name: str) -> str:
-    """Save the fitted pipeline (encoders, ordered feature list and forest) beside the run's outputs."""
+    """Save the fitted pipeline (encoders, ordered feature list and forest) apart from those of other sources."""
     ws = m.workspace or Workspace(m.spark, outputs_only=True)
-    path = ws.path("models", name)
+    path = ws.path("models", m.tag, name)
     model.write().overwrite().save(path)
     return path
 

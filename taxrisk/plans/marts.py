@@ -44,7 +44,7 @@ class Marts:
         self._locks: dict[str, threading.RLock] = {}
         self._locks_guard = threading.Lock()
         # Each registry writes under its own folder, so two registries never overwrite each other's files.
-        self._tag = uuid.uuid4().hex[:12]
+        self.tag = uuid.uuid4().hex[:12]
 
     @classmethod
     def of(cls, spark: SparkSession, root: str, cfg: RiskConfig = DEFAULT_CONFIG) -> "Marts":
@@ -72,7 +72,7 @@ class Marts:
             if name not in self._built:
                 df = build()
                 if self.workspace is not None:
-                    df = self.workspace.write(df, f"{self._tag}/{name}")
+                    df = self.workspace.write(df, f"{self.tag}/{name}")
                 self._built[name] = df
             return self._built[name]
 
@@ -93,7 +93,7 @@ class Marts:
                 list(pool.map(lambda name: getattr(self, name), group))
 
     def table_path(self, name: str) -> str | None:
-        return self.workspace.path("tables", f"{self._tag}/{name}") if self.workspace else None
+        return self.workspace.path("tables", f"{self.tag}/{name}") if self.workspace else None
 
     # Case marts -----------------------------------------------------------------
     @property

@@ -23,8 +23,8 @@ from taxrisk.operators.ranking import global_rank, top_n
 from taxrisk.plans.reports.common import MONEY, mean2, money_sum0
 
 LONG = "long"
-ACCOUNTANT_TIERS = ("CRÍTICO", "ALTO", "MÉDIO", "BAIXO", "MÍNIMO")
-ACCOUNTANT_ALERTS = ("INVESTIGAR", "MONITORAR", "ACOMPANHAR", "NORMAL")
+ACCOUNTANT_TIERS = ("CRÍTICO", "ALTO", "MÉDIO", "BAIXO", "MUITO BAIXO")
+ACCOUNTANT_ALERTS = ("INVESTIGAR", "ATENÇÃO ESPECIAL", "MONITORAR", "NORMAL")
 
 
 def accountant_companies(registrations: DataFrame, metrics: DataFrame, scores: DataFrame) -> DataFrame:
@@ -77,11 +77,11 @@ def accountant_scores(companies: DataFrame) -> DataFrame:
     agg = agg.withColumn("score_total_contador", total)
     t = F.col("score_total_contador")
     agg = agg.withColumn("classificacao_risco_contador", F.when(t >= 70, "CRÍTICO").when(t >= 50, "ALTO")
-                         .when(t >= 30, "MÉDIO").when(t >= 15, "BAIXO").otherwise("MÍNIMO"))
+                         .when(t >= 30, "MÉDIO").when(t >= 15, "BAIXO").otherwise("MUITO BAIXO"))
     c = F.col("classificacao_risco_contador")
     agg = agg.withColumn("nivel_alerta_contador",
                          F.when((c == "CRÍTICO") & (F.col("taxa_cancelamento_carteira_perc") > 20), "INVESTIGAR")
-                         .when(c.isin("CRÍTICO", "ALTO"), "MONITORAR").when(c == "MÉDIO", "ACOMPANHAR")
+                         .when(c.isin("CRÍTICO", "ALTO"), "ATENÇÃO ESPECIAL").when(c == "MÉDIO", "MONITORAR")
                          .otherwise("NORMAL"))
     return global_rank(agg, [t.desc(), F.col("cpf_cnpj_contador").asc()], "ranking_contador")
 
@@ -98,6 +98,7 @@ def accountant_ranking(accountants: DataFrame, tiers: Sequence[str] = ("CRÍTICO
             "score_total_contador": F.col("score_total_contador").desc(),
             "qtde_empresas_ainda_canceladas": F.col("qtde_empresas_ainda_canceladas").desc(),
             "taxa_cancelamento_carteira_perc": F.col("taxa_cancelamento_carteira_perc").desc(),
+            "taxa_efetividade_perc": F.col("taxa_efetividade_perc").desc(),
             "total_empresas_carteira": F.col("total_empresas_carteira").desc(),
             "saldo_credor_total": F.col("saldo_credor_total").desc(),
             "total_indicios_graves": F.col("total_indicios_graves").desc()}
@@ -124,7 +125,7 @@ RATE_BANDS = ("0-5", "5-10", "10-20", "20-50", "50-100")
 
 
 def accountant_overview(accountants: DataFrame) -> DataFrame:
-    """Accountant totals in one row, with counts by tier, alert, municipality and rate band as map columns."""
+    """Accountant totals in one row, with counts by tier, alert, municipality and rate band, and balances by alert, as map columns."""
     rate = F.col("taxa_cancelamento_carteira_perc")
     band = (F.when(rate <= 5, "0-5").when(rate <= 10, "5-10").when(rate <= 20, "10-20").when(rate <= 50, "20-50")
             .otherwise("50-100"))
@@ -147,6 +148,9 @@ def accountant_overview(accountants: DataFrame) -> DataFrame:
                           F.array(*[F.count_if(tier == t) for t in ACCOUNTANT_TIERS])).alias("por_classificacao"),
         F.map_from_arrays(F.array(*[F.lit(a) for a in ACCOUNTANT_ALERTS]),
                           F.array(*[F.count_if(alert == a) for a in ACCOUNTANT_ALERTS])).alias("por_alerta"),
+        F.map_from_arrays(F.array(*[F.lit(a) for a in ACCOUNTANT_ALERTS]),
+                          F.array(*[money_sum0(F.when(alert == a, F.col("saldo_credor_total"))) for a in ACCOUNTANT_ALERTS])
+                          ).alias("saldo_por_alerta"),
         F.map_from_arrays(F.array(*[F.lit(b) for b in RATE_BANDS]),
                           F.array(*[F.count_if(band == b) for b in RATE_BANDS])).alias("por_faixa_taxa"),
     ).withColumn("por_municipio", places.scalar())
@@ -180,7 +184,10 @@ def top_accountant(accountants: DataFrame) -> DataFrame:
 
 
 def accountant_portfolio(companies: DataFrame, accountant: str | DataFrame) -> DataFrame:
-    """One accountant's clients by score (one row per company), with portfolio counts repeated on each row."""
+    """One accountant's clients by score (one row per company), with portfolio counts repeated on each row.
+
+    ``clientes_municipio_classe`` counts the clients in the row's municipality and risk tier.
+    """
     if isinstance(accountant, str):
         rows = companies.where(F.col("cpf_cnpj_contador") == F.regexp_replace(F.lit(accountant), r"[^0-9]", ""))
     else:
@@ -191,10 +198,14 @@ def accountant_portfolio(companies: DataFrame, accountant: str | DataFrame) -> D
         F.count_distinct(F.when(F.col("classificacao_risco_final") == "CRÍTICO", F.col("cnpj"))).alias("empresas_criticas"),
         F.count_distinct("municipio").alias("municipios_distintos"),
     )
+    alike = rows.groupBy(F.col("municipio").alias("_place"), F.col("classificacao_risco_final").alias("_tier")).agg(
+        F.count_distinct("cnpj").alias("clientes_municipio_classe"))
+    rows = rows.join(alike, F.col("municipio").eqNullSafe(F.col("_place"))
+                     & F.col("classificacao_risco_final").eqNullSafe(F.col("_tier")))
     ranked = global_rank(rows, [F.col("score_total").desc_nulls_last(), F.col("cnpj").asc()], "posicao")
     return ranked.select("posicao", "cpf_cnpj_contador", "cnpj", "nome_contribuinte", "municipio", "cd_cnae",
                          "classificacao_risco_final", "score_total", "saldo_credor_atual", "qtde_indicios_graves",
-                         "flag_atualmente_cancelada",
+                         "flag_atualmente_cancelada", "clientes_municipio_classe",
                          *[totals.select(c).scalar().alias(c) for c in ("empresas_canceladas", "empresas_reativadas",
                                                                         "empresas_criticas", "municipios_distintos")])
 

@@ -448,7 +448,8 @@ def active_risk_distribution(s: DataFrame) -> DataFrame:
     )
 
 
-BALANCE_BANDS = ("ATE_ZERO", "ATE_10K", "ATE_100K", "ATE_500K", "ATE_1MI", "ATE_10MI", "ACIMA_10MI")
+BALANCE_BANDS = ("0 - Sem saldo", "1 - Até 10k", "2 - 10k a 100k", "3 - 100k a 500k", "4 - 500k a 1M", "5 - 1M a 10M",
+                 "6 - Acima de 10M")
 WARNING_FLAGS = ("flag_saldo_alto_cancelada", "flag_suspeita_valores_repetidos", "flag_saldo_sem_declaracao",
                  "flag_credito_muito_estavel", "flag_crescimento_anormal_saldo")
 
@@ -491,12 +492,12 @@ def critical_cases(s: DataFrame, credit: DataFrame, n: int = 50) -> DataFrame:
     r3 = F.col("qtde_indicios_graves") >= 3
     r4 = (F.col("total_protocolos") >= 5) & cancelled
     tags = [
-        (r1, "RISCO_CRITICO"), (r2, "SALDO_ALTO_CANCELADA"), (r3, "INDICIOS_GRAVES"),
-        (F.col("total_protocolos") >= 5, "REINCIDENCIA_ALTA"),
-        (F.col("flag_crescimento_anormal_saldo") == 1, "CRESCIMENTO_ANORMAL"),
-        (F.col("perc_valores_iguais_12m") >= 80, "VALORES_REPETIDOS"),
+        (r1, "[RISCO_CRÍTICO]"), (r2, "[SALDO>1M_CANCELADA]"), (r3, "[INDÍCIOS_GRAVES>=3]"),
+        (F.col("total_protocolos") >= 5, "[MUITO_REINCIDENTE]"),
+        (F.col("flag_crescimento_anormal_saldo") == 1, "[CRESCIMENTO_ANORMAL]"),
+        (F.col("perc_valores_iguais_12m") >= 80, "[VALORES_REPETIDOS]"),
     ]
-    motives = F.concat_ws(" | ", F.filter(F.array(*[F.when(c, F.lit(t)) for c, t in tags]), lambda x: x.isNotNull()))
+    motives = F.concat_ws(" ", F.filter(F.array(*[F.when(c, F.lit(t)) for c, t in tags]), lambda x: x.isNotNull()))
     keep = rows.where(F.coalesce(r1 | r2 | r3 | r4, F.lit(False))).withColumn("motivos", motives)
     head = top_n(keep, [F.col("score_total").desc(), bal.desc_nulls_last(), F.col("cnpj").asc()], n, "posicao")
     return head.select("posicao", "cnpj", "score_total", "classificacao_risco_final", "saldo_credor_atual",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from taxrisk.functions import normalize_tax_id
@@ -119,3 +120,8 @@ def test_wide_holdout_takes_a_fifth_of_each_class(spark, sf001):
     rows = {(r.metrica, r.classe): r.valor for r in jobs.train_cancellation_model(spark, sf001).collect()}
     assert rows[("support", "0")] == held.get(0.0, 0) and rows[("support", "1")] == held.get(1.0, 0)
     assert all(0.0 <= v <= 1.0 for (m, _), v in rows.items() if m in ("accuracy", "precision", "recall", "f1"))
+
+
+def test_each_source_folder_keeps_its_own_model(spark, data_root):
+    paths = [jobs._save(Marts(spark, f"{data_root}/{size}"), PipelineModel([]), "compact") for size in ("sf0.001", "sf0.01")]
+    assert paths[0] != paths[1] and all(PipelineModel.load(p).stages == [] for p in paths)

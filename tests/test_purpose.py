@@ -83,4 +83,19 @@ def test_accountant_scores_are_capped_and_ranked(spark):
         30.0, 25.0, 25.0, 20.0)
     assert top.score_total_contador == 100.0 and top.classificacao_risco_contador == "CRÍTICO"
     assert top.nivel_alerta_contador == "INVESTIGAR" and top.ranking_contador == 1
-    assert scores["222"].ranking_contador == 2 and scores["222"].classificacao_risco_contador == "MÍNIMO"
+    assert scores["222"].ranking_contador == 2 and scores["222"].classificacao_risco_contador == "MUITO BAIXO"
+    overview = A.accountant_overview(A.accountant_scores(companies)).first()
+    assert {a: (overview.por_alerta[a], int(b)) for a, b in overview.saldo_por_alerta.items()} == {
+        "INVESTIGAR": (1, 40_000_000), "ATENÇÃO ESPECIAL": (0, 0), "MONITORAR": (0, 0), "NORMAL": (1, 0)}
+
+
+def test_portfolio_counts_clients_by_municipality_and_tier(spark):
+    clients = [("1", "X", "ALTO"), ("2", "X", "ALTO"), ("3", "X", None), ("4", None, None), ("5", "Y", "ALTO")]
+    companies = spark.createDataFrame(
+        [("111", c, "N", place, "1", tier, 1.0, 0.0, 0, 0, 0) for c, place, tier in clients]
+        + [("222", "6", "N", "X", "1", "ALTO", 1.0, 0.0, 0, 0, 0)],
+        "cpf_cnpj_contador string, cnpj string, nome_contribuinte string, municipio string, cd_cnae string, "
+        "classificacao_risco_final string, score_total double, saldo_credor_atual double, qtde_indicios_graves long, "
+        "flag_atualmente_cancelada int, qtde_reativada int")
+    got = {r.cnpj: r.clientes_municipio_classe for r in A.accountant_portfolio(companies, "111").collect()}
+    assert got == {"1": 2, "2": 2, "3": 1, "4": 1, "5": 1}
