@@ -1,8 +1,8 @@
 """The main text of web pages, by deducing the template that pages of one host share.
 
-Elements that occur equally often on every page of a host form an equivalence class: they are the template, and
-what lies between them are its slots. Of the elements of the template that can hold an article, the innermost one
-with most of the pages' text is the slot to extract.
+Parts that occur equally often on every page of a host form an equivalence class: they are the template, and what
+lies between them are its slots. A text that belongs to such a class is the same wherever the template is used, so
+it is left out; the texts in all slots are kept.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -37,22 +38,25 @@ _INLINE = {
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _HOLDERS = {"body", "main", "article", "section", "div", "td", "center"}
-_BROADCAST_HOSTS = 200_000
+#: A template is deduced from so many different pages at least, and its parts are on one in so many pages of the host.
+#: The second also bounds the template texts of a host, by its texts a page.
+_LEAST_PAGES, _ONE_IN = 3, 10
+_BROADCAST_ROWS = 2_000_000
 
 
-def text_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], str]], Counter]:
-    """The blocks of text outside of menus and the like, each with the holders around it, and all holders' counts.
+def text_blocks(page: str) -> list[tuple[str, str]]:
+    """The blocks of text outside of menus and the like, each with the path of holders around it.
 
     White space in a block is one space. Closing tags that match nothing are ignored, and a holder's end closes
     what was left open in it. A tag cut off at the end of the page is markup, too.
     """
-    blocks, holders, open_, words, at = [], Counter(), [], [], 0
+    blocks, open_, words, at = [], [], [], 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text and not any(aside for _, _, aside in open_):
-            blocks.append((tuple(key for _, key, _ in open_ if key), text))
+            blocks.append((open_[-1][1] if open_ else "", text))
 
     for token in _TOKEN.finditer(page):
         words.append(page[at : token.start()])
@@ -70,43 +74,45 @@ def text_blocks(page: str) -> tuple[list[tuple[tuple[str, ...], str]], Counter]:
                 if open_[depth][0] == tag:
                     del open_[depth:]
                     break
-                if open_[depth][1] and tag not in _HOLDERS and tag not in _ASIDE:
+                if open_[depth][0] in _HOLDERS and tag not in _HOLDERS and tag not in _ASIDE:
                     break
         elif tag not in _VOID and (tag in _HOLDERS or tag in _ASIDE or "=" in token["attributes"]):
             names = " ".join("".join(n) for n in _NAMES.findall(token["attributes"]))
-            key = f"{tag} {names}".strip().lower() if tag in _HOLDERS else ""
-            holders[key] += bool(key)
-            open_.append((tag, key, tag in _ASIDE or tag != "body" and bool(_ASIDE_NAME.search(names))))
+            path = open_[-1][1] if open_ else ""
+            open_.append((tag, f"{path}/{tag}" if tag in _HOLDERS else path, tag in _ASIDE or tag != "body" and bool(_ASIDE_NAME.search(names))))
     words.append(page[at:])
     flush()
-    return blocks, holders
+    return blocks
 
 
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and holder: how often it occurs, how deep, and how much text it has."""
+def _key(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page with text: how often each text occurs at its path. The page itself has no key.
+
+    Pages with the same texts, such as one page under several addresses, have the same ``version``.
+    """
     for batch in batches:
         rows = []
-        for host, page_id, page in zip(*(batch[c].to_pylist() for c in ("host", "page_id", "html"))):
-            blocks, counts = text_blocks(page or "")
-            size, depth = Counter(), {}
-            for around, text in blocks:
-                for level, key in enumerate(dict.fromkeys(around)):
-                    size[key] += len(text)
-                    depth[key] = level
-            counts[""] = 1  # the page itself
-            size[""] = sum(len(text) for _, text in blocks)
-            rows += [(host, page_id, key, n, depth.get(key, -1), size[key]) for key, n in counts.items() if n]
-        names = ["host", "page_id", "holder", "n", "depth", "size"]
-        types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names)
+        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            texts = Counter(_key(*block) for block in text_blocks(page or ""))
+            if texts:
+                version = _key(*map(str, sorted(texts.elements())))
+                rows.append((host, version, None, False, 1))
+                rows += [(host, version, key, True, n) for key, n in texts.items()]
+        names = ["host", "version", "key", "is_text", "n"]
+        types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, slot in zip(batch["html"].to_pylist(), batch["slot"].to_pylist()):
-            blocks, _ = text_blocks(page or "")
-            texts.append("\n".join(text for around, text in blocks if not slot or slot in around))
+        for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
+            known = set(template or ())
+            texts.append("\n".join(block[1] for block in text_blocks(page or "") if not known or _key(*block) not in known))
         yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -114,19 +120,27 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """page_id, url and text (blocks joined by line ends) for each row of ``pages`` (page_id, url, html).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
-    out wherever they stand. A page without text there, or with null html, has an empty text. URLs without a host
-    share one template. All rows are kept, repeated ones too.
+    out wherever they stand, and so are texts of the host's template. A template takes three different pages
+    of a host; with fewer, a repeated text may as well be the article. A page without other text, or with null
+    html, has an empty text. URLs without a host share one template. All rows are kept, repeated ones too.
     """
     steps = Steps(pages.sparkSession, "page-text")
     hosted = pages.select("page_id", "url", "html", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/:?#]*)", 1)).alias("host"))
-    schema = "host string, page_id bigint, holder string, n bigint, depth bigint, size bigint"
-    holders = hosted.select("host", "page_id", "html").mapInArrow(_holders, schema)
-    # Elements with equal sums here occur equally often on each page.
-    vector = F.sum(F.xxhash64("page_id", "n").cast("decimal(38,0)"))
-    holders = steps.save(holders.groupBy("host", "holder").agg(vector.alias("vector"), F.max("depth").alias("depth"), F.sum("size").alias("size")), "holders")
-    whole = holders.where("holder = ''").select("host", F.col("vector").alias("page_vector"), F.col("size").alias("page_size"))
-    template = holders.join(whole, "host").where("vector = page_vector AND size * 2 > page_size AND holder <> ''")
-    slots = steps.save(template.groupBy("host").agg(F.max(F.struct("depth", "size", "holder")).alias("best")).select("host", F.col("best.holder").alias("slot")), "slots")
-    if slots.count() <= _BROADCAST_HOSTS:
-        slots = F.broadcast(slots)
-    return hosted.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(_extracted, "page_id bigint, url string, text string")
+    parts = hosted.select("host", "html").mapInArrow(_occurrences, "host string, version bigint, key bigint, is_text boolean, n bigint")
+    parts = parts.groupBy("host", "key", "is_text", "version").agg(F.max("n").alias("n"))
+    # Parts with equal sums here occur equally often on each page.
+    vector = F.sum(F.xxhash64("version", "n").cast("decimal(38,0)")).alias("vector")
+    parts = parts.groupBy("host", "key", "is_text").agg(vector, F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= _LEAST_PAGES)
+    parts = steps.save(parts, "parts")
+    whole = _small(parts.where("key IS NULL").select("host", F.col("pages").alias("all_pages")))
+    frequent = parts.join(whole, "host").where(F.col("pages") * _ONE_IN >= F.col("all_pages"))
+    classes = frequent.where("NOT is_text").select("host", "vector").distinct()
+    texts = steps.save(frequent.where("is_text").join(classes, ["host", "vector"], "left_semi").select("host", "key"), "template-texts")
+    few = texts.count() <= _BROADCAST_ROWS
+    templates = texts.groupBy("host").agg(F.collect_list("key").alias("template"))
+    hosted = hosted.join(F.broadcast(templates) if few else templates, "host", "left")
+    return hosted.select("page_id", "url", "html", "template").mapInArrow(_extracted, "page_id bigint, url string, text string")
+
+
+def _small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table

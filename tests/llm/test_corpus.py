@@ -168,6 +168,20 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got == {1: "A & B\none two three\nfour", 2: "A & B\none two three\nfour", 3: "", 4: ""}
 
 
+def _page_texts(spark, bodies: list[str]) -> list[str]:
+    """The main texts of pages of one host."""
+    rows = [(i, f"http://a.example/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_page_text_keeps_title_and_lead_around_the_longest_part(spark):
+    page = "<article><h1>Title {0}</h1><p>Lead {0}</p><div class='entry-content'><p>{1}</p></div></article>"
+    assert _page_texts(spark, [page.format(i, f"long text {i} " * 40) for i in range(4)]) == [
+        f"Title {i}\nLead {i}\n" + " ".join([f"long text {i}"] * 40) for i in range(4)
+    ]
+
+
 def test_operators_take_empty_tables(docs):
     none = docs.where("false")
     assert exact_copies.copy_groups(none).count() == 0
