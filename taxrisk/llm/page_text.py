@@ -28,10 +28,16 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _ASIDE = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-_ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|sidebar|menu|nav\w*|breadcrumbs?"
-    r"|header|footer|comments?|replies|share|social|related|newsletter|subscribe)(?:$|[\s_-])", re.I,
+_SIDE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|sidebar|menu|nav\w*|breadcrumbs?"
+    r"|header|footer|comments?|replies|share|social|related|newsletter|subscribe"
 )
+#: Words that leave a side part what it is: "site-header", "comment-list", "ad-slot-2", but not "has-sidebar" or "comments-open".
+_PLAIN_WORD = re.compile(
+    r"\d*|area|articles?|bar|block|bottom|box|buttons?|container|entry|global|group|inner|items?|left|links?|list|main|page|posts?|primary"
+    r"|reader|right|secondary|section|site|slot|top|user|widget|wrap|wrapper"
+)
+_PLACES = {"left", "right", "top", "bottom"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -44,6 +50,31 @@ _LEAST_PAGES, _ONE_IN = 3, 10
 _BROADCAST_ROWS = 2_000_000
 
 
+class _Side:
+    """An element that is a side part by its name, unless the page's main part turns out to be in it.
+
+    It holds the main part if ``main`` is in it, or if most of the text is and the name is no proof: the main
+    heading is in it, too, or the name also tells a place, as that of a page with its "sidebar-left" does.
+    """
+
+    def __init__(self, doubtful: bool):
+        self.doubtful, self.has_main, self.size = doubtful, False, 0
+
+    def stands(self, page_size: int) -> bool:
+        return not self.has_main and not (self.doubtful and self.size * 2 > page_size)
+
+
+def _side(names: str) -> _Side | None:
+    """The side part that one of the class names, ids and roles stands for as a whole."""
+    for name in names.lower().split():
+        # In block__element--modifier, the element says what it is.
+        words = re.split("[-_]", name.split("--")[0].rsplit("__", 1)[-1])
+        sides = [bool(_SIDE_WORD.fullmatch(word)) for word in words]
+        if any(sides) and all(side or _PLAIN_WORD.fullmatch(word) for side, word in zip(sides, words)):
+            return _Side(not _PLACES.isdisjoint(words))
+    return None
+
+
 def text_blocks(page: str) -> list[tuple[str, str]]:
     """The blocks of text outside of menus and the like, each with the path of holders around it.
 
@@ -55,8 +86,11 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
-        if text and not any(aside for _, _, aside in open_):
-            blocks.append((open_[-1][1] if open_ else "", text))
+        if text and not any(tag in _ASIDE for tag, _, _ in open_):
+            sides = [side for _, _, side in open_ if side]
+            for side in sides:
+                side.size += len(text)
+            blocks.append((open_[-1][1] if open_ else "", text, sides))
 
     for token in _TOKEN.finditer(page):
         words.append(page[at : token.start()])
@@ -69,6 +103,11 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
                 words.append(" ")
             continue
         flush()
+        if tag in ("main", "h1") and not token["end"]:
+            for _, _, side in open_:
+                if side:
+                    side.has_main |= tag == "main"
+                    side.doubtful = True
         if token["end"]:
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth][0] == tag:
@@ -79,10 +118,11 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
         elif tag not in _VOID and (tag in _HOLDERS or tag in _ASIDE or "=" in token["attributes"]):
             names = " ".join("".join(n) for n in _NAMES.findall(token["attributes"]))
             path = open_[-1][1] if open_ else ""
-            open_.append((tag, f"{path}/{tag}" if tag in _HOLDERS else path, tag in _ASIDE or tag != "body" and bool(_ASIDE_NAME.search(names))))
+            open_.append((tag, f"{path}/{tag}" if tag in _HOLDERS else path, None if tag in ("body", "main") else _side(names)))
     words.append(page[at:])
     flush()
-    return blocks
+    size = sum(len(text) for _, text, _ in blocks)
+    return [(path, text) for path, text, sides in blocks if not any(side.stands(size) for side in sides)]
 
 
 def _key(*parts: str) -> int:

@@ -182,6 +182,17 @@ def test_page_text_keeps_title_and_lead_around_the_longest_part(spark):
     ]
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='layout has-sidebar'", "main class='with-sidebar'", "article class='post comments-open'", "div class='layout--sidebar'",
+    "div class='sidebar-left'", "div id='header'", "body class='menu'",
+])
+def test_page_text_is_kept_in_wrappers_named_after_side_parts(wrapper):
+    side = "<div class='{}'>side</div>"
+    sides = "".join(map(side.format, ("ad", "box site-header", "comment-list", "left-sidebar", "page__menu--open", "ad-slot-2", "cookie-notice")))
+    page = f"<{wrapper}>{sides}<h1>Title</h1><p>{'text ' * 30}</p></{wrapper.split()[0]}><div class='x'>end</div>"
+    assert [text for _, text in page_text.text_blocks(page)] == ["Title", " ".join(["text"] * 30), "end"]
+
+
 def test_operators_take_empty_tables(docs):
     none = docs.where("false")
     assert exact_copies.copy_groups(none).count() == 0
