@@ -1,8 +1,9 @@
 """The main text of web pages, by deducing the template that pages of one host share.
 
 Parts that occur equally often on every page of a host form an equivalence class: they are the template, and what
-lies between them are its slots. A text that belongs to such a class is the same wherever the template is used, so
-it is left out; the texts in all slots are kept.
+lies between them are its slots. Parts that occur equally often on some pages, or several times on a page, form
+further classes: templates of sections and of repeated records inside those slots. A text that occurs just as often
+as some element belongs to the template of that class and is left out; the texts in all slots are kept.
 """
 
 from __future__ import annotations
@@ -75,13 +76,13 @@ def _side(names: str) -> _Side | None:
     return None
 
 
-def text_blocks(page: str) -> list[tuple[str, str]]:
-    """The blocks of text outside of menus and the like, each with the path of holders around it.
+def text_blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
+    """The blocks of text outside of menus and the like, each with the path of holders around it, and all elements' counts.
 
     White space in a block is one space. Closing tags that match nothing are ignored, and a holder's end closes
     what was left open in it. A tag cut off at the end of the page is markup, too.
     """
-    blocks, open_, words, at = [], [], [], 0
+    blocks, elements, open_, words, at = [], [], [], [], 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
@@ -98,6 +99,9 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        names = " ".join("".join(n) for n in _NAMES.findall(token["attributes"])) if "=" in token["attributes"] else ""
+        if not token["end"] and not any(around in _ASIDE for around, _, _ in open_):
+            elements.append((open_[-1][1] if open_ else "", f"<{tag} {names}>", [side for _, _, side in open_ if side]))
         if tag in _INLINE:
             if tag == "br":
                 words.append(" ")
@@ -116,13 +120,13 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
                 if open_[depth][0] in _HOLDERS and tag not in _HOLDERS and tag not in _ASIDE:
                     break
         elif tag not in _VOID and (tag in _HOLDERS or tag in _ASIDE or "=" in token["attributes"]):
-            names = " ".join("".join(n) for n in _NAMES.findall(token["attributes"]))
             path = open_[-1][1] if open_ else ""
             open_.append((tag, f"{path}/{tag}" if tag in _HOLDERS else path, None if tag in ("body", "main") else _side(names)))
     words.append(page[at:])
     flush()
     size = sum(len(text) for _, text, _ in blocks)
-    return [(path, text) for path, text, sides in blocks if not any(side.stands(size) for side in sides)]
+    texts, found = ([(path, part) for path, part, sides in parts if not any(side.stands(size) for side in sides)] for parts in (blocks, elements))
+    return texts, Counter(found)
 
 
 def _key(*parts: str) -> int:
@@ -130,18 +134,20 @@ def _key(*parts: str) -> int:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page with text: how often each text occurs at its path. The page itself has no key.
+    """For each page with text: how often each text and each element occurs at its path. The page itself has no key.
 
     Pages with the same texts, such as one page under several addresses, have the same ``version``.
     """
     for batch in batches:
         rows = []
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            texts = Counter(_key(*block) for block in text_blocks(page or ""))
+            blocks, elements = text_blocks(page or "")
+            texts = Counter(_key(*block) for block in blocks)
             if texts:
                 version = _key(*map(str, sorted(texts.elements())))
                 rows.append((host, version, None, False, 1))
                 rows += [(host, version, key, True, n) for key, n in texts.items()]
+                rows += [(host, version, _key(*element), False, n) for element, n in elements.items()]
         names = ["host", "version", "key", "is_text", "n"]
         types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names)
@@ -152,7 +158,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
             known = set(template or ())
-            texts.append("\n".join(block[1] for block in text_blocks(page or "") if not known or _key(*block) not in known))
+            texts.append("\n".join(block[1] for block in text_blocks(page or "")[0] if not known or _key(*block) not in known))
         yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

@@ -190,7 +190,20 @@ def test_page_text_is_kept_in_wrappers_named_after_side_parts(wrapper):
     side = "<div class='{}'>side</div>"
     sides = "".join(map(side.format, ("ad", "box site-header", "comment-list", "left-sidebar", "page__menu--open", "ad-slot-2", "cookie-notice")))
     page = f"<{wrapper}>{sides}<h1>Title</h1><p>{'text ' * 30}</p></{wrapper.split()[0]}><div class='x'>end</div>"
-    assert [text for _, text in page_text.text_blocks(page)] == ["Title", " ".join(["text"] * 30), "end"]
+    assert [text for _, text in page_text.text_blocks(page)[0]] == ["Title", " ".join(["text"] * 30), "end"]
+
+
+def test_page_text_leaves_out_the_texts_of_templates(spark):
+    menu = "<div id='c7'><ul><li>Home<li>News</ul></div>"
+    record = "<table><tr><td><b>answer {0}.{1}</b><p>Was this useful?</td></tr></table>"
+    bodies = [
+        f"{menu}<article id='post-{i}'><p>Text {i}</p><p>All texts may be quoted.</p>{''.join(record.format(i, k) for k in range(1 + i % 3))}</article>"
+        for i in range(6)
+    ]
+    answers = ["\n".join([f"Text {i}", *(f"answer {i}.{k}" for k in range(1 + i % 3))]) for i in range(6)]
+    # A page without the template, and one page under three addresses.
+    assert _page_texts(spark, bodies + ["<p>Not found</p>"]) == answers + ["Not found"]
+    assert _page_texts(spark, bodies[:1] * 3) == ["Home\nNews\nText 0\nAll texts may be quoted.\nanswer 0.0\nWas this useful?"] * 3
 
 
 def test_operators_take_empty_tables(docs):
