@@ -19,6 +19,7 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("All rights reserved", "All rights reserved."),
 )
 _SHINGLE = 5
 
@@ -29,10 +30,10 @@ def _words(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _runs(words: Column) -> Column:
-    """The runs of five words, by their place."""
-    count = F.greatest(F.size(words) - _SHINGLE + 1, F.lit(0))
-    return F.arrays_zip(*[F.slice(words, i + 1, count).alias(f"w{i}") for i in range(_SHINGLE)])
+def _runs(words: Column, length: int = _SHINGLE) -> Column:
+    """The runs of five words, or of another length, by their place."""
+    count = F.greatest(F.size(words) - length + 1, F.lit(0))
+    return F.arrays_zip(*[F.slice(words, i + 1, count).alias(f"w{i}") for i in range(length)])
 
 
 def _shingles(words: Column) -> Column:
@@ -53,13 +54,15 @@ def license_notices(docs: DataFrame, templates: DataFrame, share: float = 0.8, b
     one row. A window with a whole notice resembles it to about a half at least, so one of 16 bands agrees with
     probability 0.99998. A band can only agree where the document has the template's lowest shingle, so only
     windows around such shingles are looked at. A notice counts when ``share`` of its five-word shingles are in
-    the window. Letters' case and punctuation are ignored.
+    the window. A notice of under five words is one shingle of its own length. Letters' case and punctuation are
+    ignored.
 
-    Returns doc_id, license, start (word, 0-based) and containment, of the best match. Null and empty texts,
-    templates of under five words and rows with a null doc_id match nothing; repeated rows count once.
+    Returns doc_id, license, start (word, 0-based) and containment, of the best match. Null and empty texts
+    and rows with a null doc_id match nothing; repeated rows count once.
     """
     steps = Steps(docs.sparkSession, "licenses")
-    known = templates.select("license", _words(F.col("text")).alias("words")).select("license", _shingles(F.col("words")).alias("notice")).where(F.size("notice") > 0)
+    notices = steps.save(templates.select("license", _words(F.col("text")).alias("words")), "words")
+    known = notices.select("license", _shingles(F.col("words")).alias("notice")).where(F.size("notice") > 0)
     known = steps.save(known, "notices")
     lowest = F.array(*[_lowest(F.col("notice"), b) for b in range(bands)])
     known = steps.save(known.withColumn("lowest", lowest), "templates")
@@ -86,7 +89,19 @@ def license_notices(docs: DataFrame, templates: DataFrame, share: float = 0.8, b
     inside = F.size(F.array_intersect("window", "notice")) / F.size(F.array_distinct("notice"))
     matches = around.where(agree).withColumn("containment", inside).where(F.col("containment") >= share)
     begins = F.col("start") + F.array_position("window", F.array_intersect("window", "notice")[0]) - 1
-    best = F.max(F.struct("containment", (-begins).alias("back"))).alias("best")
+    matches = matches.select("doc_id", "license", begins.cast("long").alias("start"), "containment")
+    for length in range(1, _SHINGLE):
+        short = notices.where(F.size("words") == length).select("license", F.xxhash64(_runs(F.col("words"), length)[0]).alias("shingle"))
+        if not short.isEmpty():
+            matches = matches.unionByName(_whole_notices(texts, short, length))
+    best = F.max(F.struct("containment", (-F.col("start")).alias("back"))).alias("best")
     return matches.groupBy("doc_id", "license").agg(best).select(
         "doc_id", "license", (-F.col("best.back")).cast("long").alias("start"), "best.containment"
     )
+
+
+def _whole_notices(texts: DataFrame, notices: DataFrame, length: int) -> DataFrame:
+    """All places of notices (license, shingle) that are one run of ``length`` words."""
+    runs = texts.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", F.posexplode(_runs(F.col("words"), length)).alias("start", "run"))
+    found = runs.select("doc_id", "start", F.xxhash64("run").alias("shingle")).join(F.broadcast(notices), "shingle")
+    return found.select("doc_id", "license", F.col("start").cast("long").alias("start"), F.lit(1.0).alias("containment"))

@@ -158,6 +158,18 @@ def test_license_notices_are_found_in_context(spark):
     assert {(r.doc_id, r.license, r.start) for r in found.collect()} == {(0, "Apache-2.0", 3), (4, "MIT", 0)}
 
 
+def _licenses(spark, texts: list[str]) -> set[tuple]:
+    """Document, license and start of all usual notices in the texts."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.license_notices(docs, spark.createDataFrame(licenses.NOTICES, "license string, text string"))
+    return {(r.doc_id, r.license, r.start) for r in found.collect()}
+
+
+def test_short_license_notices_are_found(spark):
+    texts = ["(c) A. Writer. ALL RIGHTS reserved", "All rights reserved.", "all rights are reserved", "rights reserved"]
+    assert _licenses(spark, texts) == {(0, "All rights reserved", 3), (1, "All rights reserved", 0)}
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     page = (
         "<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>A &amp; B</h1><p>one\n <b>two</b>"
