@@ -170,6 +170,17 @@ def test_short_license_notices_are_found(spark):
     assert _licenses(spark, texts) == {(0, "All rights reserved", 3), (1, "All rights reserved", 0)}
 
 
+def test_licenses_are_told_from_their_sisters(spark):
+    gnu = "This work is licensed under the GNU General Public License, version {}."
+    program = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}."
+    texts = [gnu.format(2), gnu.format(3), gnu.format(1), program.format("Affero "), program.format(""), mozilla.format("1.1"), mozilla.format("2.0")]
+    texts += [f"{gnu.format(2)} {gnu.format(3)}", gnu.format(3).replace("This", "The")]
+    assert _licenses(spark, texts) == {
+        (0, "GPL-2.0", 0), (1, "GPL-3.0", 0), (3, "AGPL", 0), (4, "GPL", 0), (6, "MPL-2.0", 0), (7, "GPL-2.0", 0), (7, "GPL-3.0", 12), (8, "GPL-3.0", 1),
+    }
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     page = (
         "<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>A &amp; B</h1><p>one\n <b>two</b>"
