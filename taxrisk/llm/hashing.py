@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 
@@ -25,26 +24,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
 def _powers(length: int, base: int) -> np.ndarray:
     steps = np.full(length, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps)
 
 
-def _pieces(texts: Sequence[bytes]) -> Iterator[tuple[int, bytes]]:
-    """Texts in order, the long ones cut at white space."""
-    for i, text in enumerate(texts):
-        at = 0
-        while len(text) - at > _BLOCK and (cut := _CUT.search(text, at + _BLOCK)):
-            yield i, text[at : cut.start()]
-            at = cut.start()
-        yield i, text[at:] if at else text
+def pieces(text: bytes) -> Iterator[bytes]:
+    """The text in order, cut at white space into pieces of bounded length."""
+    at = 0
+    while len(text) - at > _BLOCK and (cut := _CUT.search(text, at + _BLOCK)):
+        yield text[at : cut.start()]
+        at = cut.start()
+    yield text[at:] if at else text
 
 
 def _blocks(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
     owners, parts, size = [], [], 0
-    for i, piece in _pieces(texts):
+    for i, piece in ((i, piece) for i, text in enumerate(texts) for piece in pieces(text)):
         if parts and size + len(piece) > _BLOCK:
             yield owners, parts
             owners, parts, size = [], [], 0
@@ -60,19 +57,20 @@ def hash_words(texts: Sequence[bytes], lower: bool = False) -> tuple[np.ndarray,
 
     Words are runs of bytes other than ASCII white space; ``lower`` treats A-Z as a-z.
     """
-    codes = _LOWER_CODES if lower else _CODES
+    codes, up, down = _LOWER_CODES if lower else _CODES, _powers(1, 1), _powers(1, 1)
     counts, found = np.zeros(len(texts), np.int64), [np.zeros(0, np.uint64)]
     for owners, parts in _blocks(texts):
         buffer = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
-        room = max(_BLOCK * 2, 1 << (len(buffer) - 1).bit_length())
+        if len(buffer) > len(up):
+            up, down = _powers(len(buffer), int(_BASE)), _powers(len(buffer), int(_INVERSE))
         space = _SPACE[buffer]
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         if not space[0]:
             edges = np.concatenate(([0], edges))
         starts, ends = edges[::2], edges[1::2]
         sums = np.zeros(len(buffer) + 1, np.uint64)
-        np.cumsum(codes[buffer] * _powers(room, int(_BASE))[: len(buffer)], out=sums[1:])
-        found.append(mix((sums[ends] - sums[starts]) * _powers(room, int(_INVERSE))[starts]))
+        np.cumsum(codes[buffer] * up[: len(buffer)], out=sums[1:])
+        found.append(mix((sums[ends] - sums[starts]) * down[starts]))
         tops = np.cumsum([len(p) + 1 for p in parts])
         np.add.at(counts, owners, np.diff(np.searchsorted(starts, tops), prepend=0))
     return np.concatenate(found), np.concatenate(([0], np.cumsum(counts)))
