@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from taxrisk.llm import (
     quality,
     repeated_bytes,
     repeated_words,
+    simhash,
     source_mix,
+    term_shares,
+    token_alignment,
 )
 
 
@@ -75,3 +80,24 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page with its main text."""
     return page_text.main_texts(_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each has in excess."""
+    return term_shares.source_differences(_table(spark, sf_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document with how the tokens of a byte-level and of a sentencepiece tokenizer line up in it.
+
+    ``tokenizers`` is the folder with both vocabularies, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.token_alignments(
+        _table(spark, sf_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    )
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of near duplicates."""
+    return simhash.simhash_components(_table(spark, sf_dir, "documents"))
