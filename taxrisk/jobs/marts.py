@@ -74,8 +74,7 @@ def recalibrate_score_tiers(spark: SparkSession, root: str) -> DataFrame:
 def assign_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert level of every scored company; the recalibrated table with the alert columns is written beside it."""
     m = Marts.of(spark, root)
-    if m.workspace is not None:
-        m.extra("recalibrated_scores", lambda: S.recalibrated_table(m.recalibrated, m.alerts, m.scores))
+    m.extra("recalibrated_scores", lambda: S.recalibrated_table(m.recalibrated, m.alerts, m.scores))
     return m.alerts
 
 
@@ -129,7 +128,7 @@ def ingest_validated_sources(spark: SparkSession, root: str) -> DataFrame:
 
     The copies go under the session's workspace (``ingested/<table>/status=...``).
     """
-    return ingest(spark, root, Workspace(spark, outputs_only=True).path("ingested"))
+    return ingest(spark, root, Workspace(spark).path("ingested", Marts.of(spark, root).tag))
 
 
 def indication_type_breakdown(spark: SparkSession, root: str) -> DataFrame:

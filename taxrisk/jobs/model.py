@@ -1,11 +1,12 @@
 """Model jobs: train, evaluate, score and report, each a function of (spark, source folder).
 
-A trained model is kept for the session and saved under the workspace with
+A trained model is kept for the session and saved in the store of its sources with
 its encoders and ordered feature list (the pipeline's indexer and assembler).
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -17,9 +18,9 @@ from taxrisk.functions import normalize_tax_id, ordinal
 from taxrisk.operators.ranking import global_rank, top_n
 from taxrisk.operators.stats import equal_width_histogram, interpolated_percentiles_by_rank, metric_rows
 from taxrisk.plans import model as M
+from taxrisk.plans.cohorts import assemble_features
 from taxrisk.plans.credit import credit_mart_from_standing
 from taxrisk.plans.indications import indication_summary
-from taxrisk.operators.materialize import Workspace
 from taxrisk.plans.marts import Marts
 from taxrisk.sources.export import export_spreadsheet
 
@@ -32,14 +33,6 @@ class Trained:
     path: str
 
 
-def _save(m: Marts, model: PipelineModel, name: str) -> str:
-    """Save the fitted pipeline (encoders, ordered feature list and forest) apart from those of other sources."""
-    ws = m.workspace or Workspace(m.spark, outputs_only=True)
-    path = ws.path("models", m.tag, name)
-    model.write().overwrite().save(path)
-    return path
-
-
 def trained_wide(spark: SparkSession, root: str) -> Trained:
     """The wide forest of this folder, trained once per session."""
     m = Marts.of(spark, root)
@@ -52,7 +45,7 @@ def trained_wide(spark: SparkSession, root: str) -> Trained:
             features.select("cnpj", M.WIDE.label), M.WIDE.label, m.cfg).drop(M.WIDE.label))
         data = M.prepare_wide(features).join(split, "cnpj")
         model = M.wide_pipeline(seed=m.cfg.seed).fit(data.where(F.col("is_holdout") == 0))
-        path = _save(m, model, "wide")
+        path = m.store.save_model("wide_model", model)
         scored = M.probability_of_one(model.transform(data.where(F.col("is_holdout") == 1)))
         holdout = m.extra("wide_holdout_predictions", lambda: scored.select("cnpj", "label", "probability_1"))
         return Trained(model, holdout, M.roc_auc(holdout), path)
@@ -91,25 +84,56 @@ def predictions(spark: SparkSession, root: str) -> DataFrame:
     return m.extra("predictions", build)
 
 
-def score_active_companies(spark: SparkSession, root: str) -> DataFrame:
-    """Score the scoring cohort, publish the predictions table and the top 10,000 / 1,000 / 100 extracts."""
+def active_company_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The scoring cohort with probability, bands and rank; the top 10,000 / 1,000 / 100 are written beside it."""
     m = Marts.of(spark, root)
     pred = predictions(spark, root)
     # Read back the published table's row count (a footer-only count) as a check of the write.
     m.memo("predictions_count", pred.count)
-    if m.workspace is not None:
-        # Ranking extracts: the top 10,000 predictions, the top 1,000 with every feature, a short top 100.
-        m.extra("predictions_top10000", lambda: pred.where(F.col("posicao_ranking") <= 10000))
-        m.extra("predictions_top1000", lambda: pred.where(F.col("posicao_ranking") <= 1000).join(
-            m.scoring_features, "cnpj", "left"))
-        m.extra("predictions_top100", lambda: pred.where(F.col("posicao_ranking") <= 100).join(
-            m.scoring_features.select("cnpj", "qtd_indicios", "receita_12m", "cd_uf", "nm_reg_apuracao"), "cnpj", "left"
-        ).select("posicao_ranking", "cnpj", "prob_alto_risco", "classificacao_risco", "qtd_indicios", "receita_12m",
-                 "cd_uf", "nm_reg_apuracao"))
+    # Ranking extracts: the top 10,000 predictions, the top 1,000 with every feature, a short top 100.
+    m.extra("predictions_top10000", lambda: pred.where(F.col("posicao_ranking") <= 10000))
+    m.extra("predictions_top1000", lambda: pred.where(F.col("posicao_ranking") <= 1000).join(
+        m.scoring_features, "cnpj", "left"))
+    m.extra("predictions_top100", lambda: pred.where(F.col("posicao_ranking") <= 100).join(
+        m.scoring_features.select("cnpj", "qtd_indicios", "receita_12m", "cd_uf", "nm_reg_apuracao"), "cnpj", "left"
+    ).select("posicao_ranking", "cnpj", "prob_alto_risco", "classificacao_risco", "qtd_indicios", "receita_12m",
+             "cd_uf", "nm_reg_apuracao"))
     return pred.select("cnpj", "prob_alto_risco", "pred_deve_cancelar", "nivel_risco", "classificacao_risco",
                        "posicao_ranking")
 
 
+def score_active_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Score the scoring cohort and publish the result as the table ``predictions``."""
+    m, scores = Marts.of(spark, root), active_company_scores(spark, root)
+    m.memo("predictions_published", lambda: m.store.publish({"predictions": lambda: scores}))
+    return scores
+
+
+def score_company_list(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
+    """Any companies scored with the saved wide model; by default every company of the registry.
+
+    ``ids`` has raw company ids in its first column. NULLs and ids without a key are left out, and spellings of one
+    key give one row. The model is trained only if none was ever saved for these sources.
+    """
+    m = Marts.of(spark, root)
+    given = m.sources.registry.select("nu_cnpj") if ids is None else ids
+    keys = given.select(normalize_tax_id(F.col(given.columns[0]).cast("string")).alias("cnpj"))
+    keys = m.workspace.write(keys.where(F.col("cnpj").isNotNull()).distinct(), f"{m.tag}/scored-{uuid.uuid4().hex[:8]}")
+    model = m.store.load_model("wide_model", M.WIDE_FEATURES) or trained_wide(spark, root).model
+    # The feature table has every company of the registry and the case history; others are rare.
+    features = keys.join(m.company_features, "cnpj")
+    others = keys.join(m.company_features.select("cnpj"), "cnpj", "left_anti")
+    if not others.isEmpty():
+        features = features.unionByName(assemble_features(others, m.blocks()))
+    registered = m.registrations.select("cnpj", F.lit(1).alias("em_cadastro"))
+    scored = M.probability_of_one(model.transform(M.prepare_wide(features.join(registered, "cnpj", "left"))))
+    probability = F.greatest(F.lit(0.0), F.least(F.lit(1.0), "probability_1"))
+    return scored.select(
+        "cnpj", F.coalesce("em_cadastro", F.lit(0)).alias("em_cadastro"), probability.alias("prob_alto_risco"),
+        F.when(probability >= 0.5, 1).otherwise(0).alias("pred_deve_cancelar"),
+    )
+
+
 def _ranked_with_measures(spark: SparkSession, root: str) -> DataFrame:
     # The feature table carries both measures, 0 for companies without rows in their sources.
     feats = Marts.of(spark, root).company_features.select("cnpj", "qtd_indicios", "receita_12m")
@@ -175,7 +199,7 @@ def trained_compact(spark: SparkSession, root: str) -> Trained | None:
             rows.select("cnpj", M.COMPACT.label), M.COMPACT.label, m.cfg).drop(M.COMPACT.label))
         data = rows.join(split, "cnpj")
         model = M.compact_pipeline(seed=m.cfg.seed).fit(data.where(F.col("is_holdout") == 0))
-        path = _save(m, model, "compact")
+        path = m.store.save_model("compact_model", model)
         scored = M.probability_of_one(model.transform(data.where(F.col("is_holdout") == 1)))
         holdout = m.extra("compact_holdout_predictions", lambda: scored.select("cnpj", "label", "probability_1"))
         return Trained(model, holdout, M.roc_auc(holdout), path)
@@ -347,9 +371,8 @@ def candidate_summary(spark: SparkSession, root: str) -> DataFrame:
     totals = cands.agg(
         F.count_if(cls == "CRÍTICO").alias("qtd_critico"), F.count_if(cls == "MUITO ALTO").alias("qtd_muito_alto"),
         F.count_if(cls == "ALTO").alias("qtd_alto"), F.round(F.avg("prob_cancelamento"), 4).alias("prob_media"))
-    if m.workspace is not None:
-        export_spreadsheet(cands.where(F.col("posicao") <= 500).orderBy("posicao"), m.workspace.path("exports"),
-                           "candidatos_top500")
+    export_spreadsheet(cands.where(F.col("posicao") <= 500).orderBy("posicao"), m.workspace.path("exports"),
+                       "candidatos_top500")
     return cands.where(F.col("posicao") <= 50).select(
         "posicao", "cnpj", "prob_cancelamento", "risco_cancelamento", "classificacao_ml",
         *[totals.select(c).scalar().alias(c) for c in totals.columns])

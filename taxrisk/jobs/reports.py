@@ -258,7 +258,7 @@ def analysis_file_name(title: str) -> str:
 
 def run_standard_analyses(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """Run the standard analyses by name (all by default) and save each as CSV; list what was saved."""
-    folder = Workspace(spark, outputs_only=True).path("analyses")
+    folder = Workspace(spark).path("analyses", Marts.of(spark, root).tag)
     chosen = [(t, f) for t, f in STANDARD_ANALYSES if names is None or t in names]
     unknown = set(names or []) - {t for t, _ in STANDARD_ANALYSES}
     if unknown:
@@ -284,5 +284,5 @@ def export_priority_spreadsheet(spark: SparkSession, root: str) -> DataFrame:
         "qtde_indicios_graves",
     ).withColumn("cnpj", format_tax_id("cnpj")), money=["saldo_credor_atual"],
         percent=["taxa_permanencia_cancelamento_perc"]).orderBy("ranking_fiscalizacao")
-    export_spreadsheet(out, Workspace(spark, outputs_only=True).path("exports"), "ranking_empresas")
+    export_spreadsheet(out, Workspace(spark).path("exports"), "ranking_empresas")
     return out

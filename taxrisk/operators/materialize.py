@@ -34,12 +34,12 @@ def output_root(spark: SparkSession) -> str | None:
 
 
 class Workspace:
-    """A folder of this run under the shared checkpoint folder (or, for outputs only, the warehouse folder)."""
+    """A folder of this run under the shared checkpoint folder, or under the warehouse folder if none is set."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, outputs_only: bool = False):
-        base = root or (output_root(spark) if outputs_only else checkpoint_root(spark))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        base = root or output_root(spark)
         if not base:
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+            raise ValueError("set spark.checkpoint.dir or spark.sql.warehouse.dir to a folder shared by the cluster")
         self.spark = spark
         self.root = f"{base}/taxrisk-{_RUN_ID}"
 
@@ -57,7 +57,3 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path("tables", name))
-
-
-def workspace_or_none(spark: SparkSession) -> Workspace | None:
-    return Workspace(spark) if checkpoint_root(spark) else None

@@ -3,7 +3,7 @@
 Each mart is a lazy plan over the raw sources. The first time a mart is asked
 for it is written as Parquet under the session's checkpoint folder and read
 back, so the many reports over the same marts scan small files with short
-lineages. Without a checkpoint folder the marts stay lazy plans.
+lineages. Without a checkpoint folder they go to the session's warehouse.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from taxrisk.config import DEFAULT_CONFIG, RiskConfig
-from taxrisk.operators.materialize import Workspace, workspace_or_none
+from taxrisk.operators.materialize import Workspace
 from taxrisk.plans import cases as C
 from taxrisk.plans import cohorts as H
 from taxrisk.plans import features as X
@@ -25,6 +25,7 @@ from taxrisk.plans import credit as K
 from taxrisk.plans import indications as I
 from taxrisk.plans import scores as S
 from taxrisk.sources.reader import Sources
+from taxrisk.sources.store import Store
 
 _LOCK = threading.Lock()
 _CACHE: dict[tuple, "Marts"] = {}
@@ -38,7 +39,8 @@ class Marts:
         self.root = root
         self.cfg = cfg
         self.sources = Sources(spark, root)
-        self.workspace: Workspace | None = workspace_or_none(spark) if materialize else None
+        self.store = Store(spark, root)
+        self.workspace: Workspace | None = Workspace(spark) if materialize else None
         self._built: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
         self._locks: dict[str, threading.RLock] = {}
