@@ -19,6 +19,13 @@ ICMS_REVENUE_CODES = (
 RISK_TIERS = ("CRÍTICO", "ALTO", "MÉDIO", "BAIXO")
 # Indication tiers, with the tier of companies without current indications last.
 INDICATION_TIERS = ("CRÍTICO", "ALTO", "MÉDIO", "BAIXO", "SEM_INDICIOS")
+# Indication codes per category of irregularity.
+INDICATION_CATEGORIES = {
+    "docs_fiscais": (1, 4, 8, 17),
+    "relacionamentos": (2, 9, 13, 14),
+    "declaracoes": (3, 6, 7, 10, 11, 12, 15, 18),
+    "cadastro": (5, 16),
+}
 # Alert levels by priority number 1..5.
 ALERT_LEVELS = ("AÇÃO IMEDIATA", "MUITO URGENTE", "URGENTE", "PRIORIDADE ALTA", "MONITORAR")
 # Probability bands of the wide model, highest first.

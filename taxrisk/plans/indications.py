@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxrisk.config import DEFAULT_CONFIG, RiskConfig
+from taxrisk.config import DEFAULT_CONFIG, INDICATION_CATEGORIES, RiskConfig
 from taxrisk.functions import flag, normalize_tax_id
 
 
@@ -78,3 +80,20 @@ def indication_type_breakdown(indications: DataFrame, cfg: RiskConfig = DEFAULT_
     )
     return agg.select("cd_indicio", "de_indicio", "qtde_indicios", "qtde_empresas", "score_medio", "qtde_graves",
                       "qtde_criticos")
+
+
+def indication_categories(indications: DataFrame, summary: DataFrame, categories: Mapping[str, Collection[int]] = INDICATION_CATEGORIES) -> DataFrame:
+    """The current indications of each company in ``summary``, counted per category of their codes.
+
+    ``categories`` names the codes of each category; other codes count in none.
+    """
+    counts = {f"qtde_indicios_{name}": F.count_if(F.col("cd_indicio").isin(*codes)) for name, codes in categories.items()}
+    found = current_indications(indications).groupBy("cnpj").agg(*(count.alias(name) for name, count in counts.items()))
+    rows = summary.select("cnpj", "classificacao_risco_indicios", "qtde_indicios").join(found, "cnpj", "left")
+    return rows.fillna(0, list(counts))
+
+
+def categories_by_tier(categories: DataFrame) -> DataFrame:
+    """The category counts summed per indication tier."""
+    names = [c for c in categories.columns if c.startswith("qtde_indicios_")]
+    return categories.groupBy("classificacao_risco_indicios").agg(*(F.sum(c).alias(c) for c in names))

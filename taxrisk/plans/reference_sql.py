@@ -883,6 +883,70 @@ FROM (SELECT cd_indicio, de_indicio, {_key('nu_cpf_cnpj')} AS cnpj,
 WHERE cnpj IS NOT NULL GROUP BY cd_indicio"""
 
 # Query name -> reference SQL, for every query it states fully.
+SUCCESSOR_COMPANIES_SQL = f"""WITH {CASES_CTE}, {METRICS_CTE}, {REGS_CTE},
+socios AS (
+  SELECT DISTINCT {_key('nu_cnpj_princ')} AS cnpj, coalesce(nu_cnpj_secund, nu_cpf_secund) AS socio
+  FROM ownership_links WHERE nm_relacao IN ('SOCIO', 'SÓCIO')
+)
+SELECT m.cnpj AS cnpj_cancelada, n.cnpj AS cnpj_sucessora, count(DISTINCT a.socio) AS socios_em_comum,
+       CAST(any_value(n.dt_inicio_icms - m.data_ultimo_cancelamento) AS INTEGER) AS dias_ate_abertura,
+       CAST(coalesce(any_value(o.cd_cnae) = any_value(n.cd_cnae), false) AS INTEGER) AS mesma_atividade,
+       CAST(coalesce(any_value(o.cd_munic) = any_value(n.cd_munic), false) AS INTEGER) AS mesmo_municipio
+FROM metrics m JOIN socios a USING (cnpj) JOIN socios b ON a.socio = b.socio AND a.cnpj <> b.cnpj
+JOIN regs n ON n.cnpj = b.cnpj LEFT JOIN regs o ON o.cnpj = m.cnpj
+WHERE m.flag_atualmente_cancelada = 1 AND n.cd_sit_cadastral = 1
+  AND n.dt_inicio_icms - m.data_ultimo_cancelamento BETWEEN 1 AND 730
+GROUP BY m.cnpj, n.cnpj"""
+
+
+def _standing_month(table: str, amount: str, delivered: str) -> str:
+    return f"""SELECT cnpj, periodo, valor FROM (
+  SELECT {_key('nu_cnpj')} AS cnpj, nu_per_ref AS periodo, coalesce({amount}, 0) AS valor,
+         row_number() OVER (PARTITION BY {_key('nu_cnpj')}, nu_per_ref ORDER BY {delivered} DESC, id_declaracao DESC) AS rn
+  FROM {table} WHERE nu_per_ref BETWEEN 202301 AND 202512 AND nu_per_ref % 100 BETWEEN 1 AND 12)
+WHERE rn = 1 AND cnpj IS NOT NULL"""
+
+
+MONTHLY_REVENUE_CROSSCHECK_SQL = f"""WITH
+declarada AS (
+  SELECT cnpj, periodo, sum(valor) AS valor FROM (
+    {_standing_month('normal_returns', 'vl_faturamento', 'dh_entrega')}
+    UNION ALL {_standing_month('simplified_returns', 'vl_rec_bruta_estab', 'dh_transmissao')})
+  GROUP BY 1, 2),
+nfe AS (
+  SELECT cnpj, periodo, coalesce(sum(valor), 0) AS valor FROM (
+    SELECT DISTINCT chave, {_key('procnfe.nfe.infnfe.emit.cnpj')} AS cnpj, ano_emissao * 100 + mes_emissao AS periodo,
+           procnfe.nfe.infnfe.total.icmstot.vnf AS valor
+    FROM invoices WHERE procnfe.nfe.infnfe.ide.tpnf = 1)
+  WHERE cnpj IS NOT NULL AND periodo BETWEEN 202301 AND 202512 GROUP BY 1, 2),
+cartao AS (
+  SELECT regexp_replace(ato_nu_cnpjmf, '^\\s+|\\s+$', '', 'g') AS cnpj, ato_dt_referencia AS periodo,
+         sum(coalesce(ato_vl_credito, 0) + coalesce(ato_vl_debito, 0) + coalesce(ato_vl_pix, 0)) AS valor
+  FROM card_totals WHERE ato_dt_referencia BETWEEN 202301 AND 202512 GROUP BY 1, 2 HAVING length(cnpj) = 14),
+meses AS (
+  SELECT cnpj, periodo, d.valor AS declarada, coalesce(n.valor, 0) AS nfe, coalesce(c.valor, 0) AS cartao
+  FROM (SELECT cnpj, periodo FROM declarada UNION SELECT cnpj, periodo FROM nfe UNION SELECT cnpj, periodo FROM cartao)
+  LEFT JOIN declarada d USING (cnpj, periodo) LEFT JOIN nfe n USING (cnpj, periodo) LEFT JOIN cartao c USING (cnpj, periodo))
+SELECT cnpj, CAST(periodo AS INTEGER) AS periodo, CAST(declarada AS DECIMAL(18,2)) AS receita_declarada,
+       CAST(nfe AS DECIMAL(18,2)) AS valor_nfe, CAST(cartao AS DECIMAL(18,2)) AS valor_cartao,
+       CAST(greatest(nfe, cartao) - coalesce(declarada, 0) AS DECIMAL(18,2)) AS diferenca,
+       CASE WHEN greatest(nfe, cartao) <= coalesce(declarada, 0) THEN 'COERENTE'
+            WHEN declarada IS NULL THEN 'SEM_DECLARACAO' ELSE 'SUBDECLARADA' END AS situacao
+FROM meses"""
+
+INDICATION_CATEGORIES_SQL = f"""WITH {CASES_CTE}, {INDICATION_SUMMARY_CTE},
+categorias AS (
+  SELECT {_key('nu_cpf_cnpj')} AS cnpj,
+         count(*) FILTER (WHERE cd_indicio IN (1, 4, 8, 17)) AS docs_fiscais,
+         count(*) FILTER (WHERE cd_indicio IN (2, 9, 13, 14)) AS relacionamentos,
+         count(*) FILTER (WHERE cd_indicio IN (3, 6, 7, 10, 11, 12, 15, 18)) AS declaracoes,
+         count(*) FILTER (WHERE cd_indicio IN (5, 16)) AS cadastro
+  FROM indications WHERE cd_atual = 1 GROUP BY 1)
+SELECT s.cnpj, classificacao_risco_indicios, qtde_indicios, coalesce(docs_fiscais, 0) AS qtde_indicios_docs_fiscais,
+       coalesce(relacionamentos, 0) AS qtde_indicios_relacionamentos,
+       coalesce(declaracoes, 0) AS qtde_indicios_declaracoes, coalesce(cadastro, 0) AS qtde_indicios_cadastro
+FROM ind_summary s LEFT JOIN categorias c USING (cnpj)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "normalize_tax_ids": NORMALIZE_TAX_IDS_SQL,
     "build_case_base": CASE_BASE_SQL,
@@ -948,4 +1012,7 @@ REFERENCE_SQL: dict[str, str] = {
     "derived_payment_card_features": DERIVED_PAYMENT_CARD_FEATURES_SQL,
     "training_cohort": TRAINING_COHORT_SQL,
     "ingest_validated_sources": INGEST_COUNTS_SQL,
+    "successor_companies": SUCCESSOR_COMPANIES_SQL,
+    "monthly_revenue_crosscheck": MONTHLY_REVENUE_CROSSCHECK_SQL,
+    "company_indication_categories": INDICATION_CATEGORIES_SQL,
 }

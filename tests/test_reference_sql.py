@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from taxrisk.jobs import features, marts, model, reports, views
+from taxrisk.jobs import features, investigations, marts, model, reports, views
 from taxrisk.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows
 
-JOB_MODULES = (marts, features, model, reports, views)
+JOB_MODULES = (marts, features, model, reports, views, investigations)
 # The incremental job replays arrivals; its own test drives it.
 NAMES = sorted(n for n in REFERENCE_SQL if n != "invoice_features_incremental")
 
