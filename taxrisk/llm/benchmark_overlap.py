@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxrisk.llm.steps import Steps
+from taxrisk.llm.steps import Steps, numbered
 from taxrisk.llm.text import WORD, lower_ascii
 
 #: Word positions that each mask looks at. Whichever 3 words of a passage of 15, or 4 words of one of 20, are
@@ -93,6 +93,7 @@ def _agreement(words: Column, hit: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item; rows with a null doc_id stay."""
-    found = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """The rows of ``docs`` whose text contains no benchmark item, whatever their ids."""
+    rows = numbered(docs)
+    found = benchmark_overlaps(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxrisk.llm.steps import numbered
 from taxrisk.llm.text import lower_ascii
 
 
@@ -36,6 +37,10 @@ def copy_groups(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document stays, with all their columns; a repeated doc_id appears once."""
-    kept = copy_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each text, that with the largest doc_id, with all its columns.
+
+    Of rows that also share the doc_id one stays. Rows with different texts all stay, whatever their ids.
+    """
+    rows = numbered(docs)
+    kept = copy_groups(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text")).where("kept")
+    return rows.join(kept.select("doc_id._row"), "_row", "left_semi").drop("_row")

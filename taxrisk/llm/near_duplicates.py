@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from taxrisk.llm.components import connected_components
 from taxrisk.llm.hashing import hash_runs, hash_words, mix
-from taxrisk.llm.steps import Steps
+from taxrisk.llm.steps import Steps, numbered
 from taxrisk.operators.ranking import top_n_per_group
 
 _SLOT_BITS = 18  # shingles are counted in so many slots, whatever the size of the corpus
@@ -197,7 +197,8 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     Two documents are linked when the Jaccard similarity of their sets of ``words``-word shingles, with A-Z in
     lower case, is at least ``percent`` / 100. A text with fewer words is one shingle; null and empty texts have
     none and are linked with nothing. The component is the smallest doc_id reachable over links. Documents with
-    equal sets are compared as one. A row with a null doc_id gets the component of its text. Two different sets
+    equal sets are compared as one. A row with a null doc_id gets the component of its text; rows that repeat a
+    doc_id should have the same text, as only one of them is compared. Two different sets
     are taken for one only if their 64-bit digests agree.
     """
     steps = Steps(docs.sparkSession, "near-duplicates")
@@ -285,6 +286,12 @@ def _ceil(value: Column, by: int) -> Column:
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the smallest doc_id of each group of near duplicates, with all their columns."""
-    kept = near_duplicate_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each group of near duplicates, that with the smallest doc_id, with all its columns.
+
+    Texts without words are in no group, so their rows all stay. A null doc_id comes last.
+    """
+    rows = numbered(docs)
+    groups = near_duplicate_components(rows.select(F.col("_row").alias("doc_id"), "text"))
+    named = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")

@@ -75,7 +75,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), passes: i
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with ``taken_words`` (repeats counted) beside their columns."""
-    taken = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("taken").alias("_taken"))
-    docs = docs.drop("taken_words").join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-    return docs.withColumnRenamed("_taken", "taken_words")
+    """The rows of ``docs`` that the mix takes, with ``taken_words`` (repeats counted) beside their columns.
+
+    A column of that name is replaced. Rows are told apart by doc_id and text; equal ones share one result.
+    """
+    rows = docs.drop("taken_words").withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    taken = mix_sources(rows.select(F.col("_row").alias("doc_id"), "text", "source")).where("taken > 0")
+    return rows.join(taken.select(F.col("doc_id").alias("_row"), F.col("taken").alias("taken_words")), "_row").drop("_row")

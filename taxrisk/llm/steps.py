@@ -26,6 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, so that rows can be told apart whatever their ids.
+
+    A table read from files gives the same numbers each time it is read. They have gaps and follow no order.
+    """
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 class Steps:
     """The tables of one run of one operator, in a new folder under the shared one.
 
