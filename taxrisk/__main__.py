@@ -14,9 +14,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from taxrisk.jobs import features, investigations, marts, model, refresh, reports, views
+from taxrisk.jobs import backtest, features, investigations, marts, model, refresh, reports, views
 
-JOB_MODULES = (marts, features, model, refresh, reports, views, investigations)
+JOB_MODULES = (marts, features, model, backtest, refresh, reports, views, investigations)
 
 
 def jobs() -> dict[str, Callable]:

@@ -185,28 +185,53 @@ def ranking_statistics(spark: SparkSession, root: str) -> DataFrame:
     return first.unionByName(pct).unionByName(last)
 
 
+def _compact_rows(m: Marts) -> DataFrame:
+    """The scored companies with their compact features and label."""
+    return m.extra("compact_model_rows", lambda: M.compact_feature_table(
+        m.scores, m.scores, m.metrics, m.indication_summary, m.credit).join(m.scores.select("cnpj", M.COMPACT.label), "cnpj"))
+
+
+def _fit_compact(m: Marts, rows: DataFrame, name: str) -> Trained:
+    """Split, train and evaluate the compact forest on ``rows``; its tables and the saved model begin with ``name``."""
+    split = m.extra(f"{name}_split", lambda: M.split_and_weight(
+        rows.select("cnpj", M.COMPACT.label), M.COMPACT.label, m.cfg).drop(M.COMPACT.label))
+    data = rows.join(split, "cnpj")
+    model = M.compact_pipeline(seed=m.cfg.seed).fit(data.where(F.col("is_holdout") == 0))
+    path = m.store.save_model(name, model)
+    scored = M.probability_of_one(model.transform(data.where(F.col("is_holdout") == 1)))
+    holdout = m.extra(f"{name}_holdout", lambda: scored.select("cnpj", "label", "probability_1"))
+    return Trained(model, holdout, M.roc_auc(holdout), path)
+
+
 def trained_compact(spark: SparkSession, root: str) -> Trained | None:
     """The compact forest trained on the scored companies, once per session; None without rows."""
     m = Marts.of(spark, root)
 
     def build() -> Trained | None:
-        rows = M.compact_feature_table(m.scores, m.scores, m.metrics, m.indication_summary, m.credit)
-        rows = m.extra("compact_model_rows", lambda: rows.join(
-            m.scores.select("cnpj", "flag_atualmente_cancelada"), "cnpj"))
-        if rows.isEmpty():
-            return None
-        split = m.extra("compact_model_split", lambda: M.split_and_weight(
-            rows.select("cnpj", M.COMPACT.label), M.COMPACT.label, m.cfg).drop(M.COMPACT.label))
-        data = rows.join(split, "cnpj")
-        model = M.compact_pipeline(seed=m.cfg.seed).fit(data.where(F.col("is_holdout") == 0))
-        path = m.store.save_model("compact_model", model)
-        scored = M.probability_of_one(model.transform(data.where(F.col("is_holdout") == 1)))
-        holdout = m.extra("compact_holdout_predictions", lambda: scored.select("cnpj", "label", "probability_1"))
-        return Trained(model, holdout, M.roc_auc(holdout), path)
+        rows = _compact_rows(m)
+        return None if rows.isEmpty() else _fit_compact(m, rows, "compact_model")
 
     return m.memo("compact_model", build)
 
 
+def train_compact_model_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Train the compact model with active companies that never had a case as further negatives, and evaluate it.
+
+    They have their real balances, credits and indications. The model that ``train_compact_model`` saves stays.
+    """
+    m = Marts.of(spark, root)
+    active = m.sources.registry.where(F.col("cd_sit_cadastral") == 1).select(normalize_tax_id("nu_cnpj").alias("cnpj"))
+    with_case = m.sources.protocols.select(normalize_tax_id("cnpj").alias("cnpj"))
+    clean = active.where(F.col("cnpj").isNotNull()).distinct().join(with_case, "cnpj", "left_anti")
+    clean = m.extra("clean_companies", lambda: candidate_features(m, clean).withColumn(M.COMPACT.label, F.lit(0)))
+    rows = m.extra("compact_model_clean_rows", lambda: _compact_rows(m).unionByName(clean))
+    M.check_trainable(rows, M.COMPACT.label)
+    t = m.memo("compact_model_clean", lambda: _fit_compact(m, rows, "compact_model_clean"))
+    count = clean.agg(F.count(F.lit(1)).cast("double").alias("valor"))
+    return M.evaluation_rows(t.holdout, t.auc).unionByName(
+        count.select(F.lit("negativos_limpos").alias("metrica"), F.lit("all").alias("classe"), "valor"))
+
+
 def train_compact_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the compact model on the scored companies and report its hold-out evaluation."""
     t = trained_compact(spark, root)

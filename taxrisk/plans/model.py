@@ -254,13 +254,3 @@ def candidate_class(prob: str) -> F.Column:
     p = F.col(prob)
     return (F.when(p <= 0.3, "BAIXO").when(p <= 0.5, "MÉDIO").when(p <= 0.7, "ALTO").when(p <= 0.85, "MUITO ALTO")
             .otherwise("CRÍTICO"))
-
-
-def add_clean_negatives(rows: DataFrame, actives: DataFrame, label: str) -> DataFrame:
-    """Append active companies without case history as class 0, with every feature 0.
-
-    ``rows`` holds cnpj, the compact features and the label; ``actives`` holds cnpj.
-    """
-    fresh = actives.select("cnpj").join(rows.select("cnpj"), "cnpj", "left_anti")
-    zeros = fresh.select("cnpj", *[F.lit(0.0).alias(c) for c in COMPACT_FEATURES], F.lit(0).cast("int").alias(label))
-    return rows.unionByName(zeros.select(*rows.columns))
