@@ -23,12 +23,14 @@ from taxrisk.llm.steps import Steps
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?P<close>>|$)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?P<close>>|$)"
     r"|<[!?/][^>]*(?:>|$)",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_ASIDE = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
+_ASIDE = {"head", "nav", "footer", "aside", "menu", "dialog", "button", "select"}
+_MAYBE_ASIDE = {"header", "form"}  # a header may be that of the article, and a form may enclose the page
+_HEADING = re.compile("h[1-6]")
 _SIDE_WORD = re.compile(
     r"ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|sidebar|menu|nav\w*|breadcrumbs?"
     r"|header|footer|comments?|replies|share|social|related|newsletter|subscribe"
@@ -55,34 +57,43 @@ class _Side:
     """An element that is a side part by its name, unless the page's main part turns out to be in it.
 
     It holds the main part if ``main`` is in it, or if most of the text is and the name is no proof: the main
-    heading is in it, too, or the name also tells a place, as that of a page with its "sidebar-left" does.
+    heading is in it, too, or the name also tells a place, as that of a page with its "sidebar-left" does. A header
+    is the article's own if it has the heading and lies in the article, or if no other heading is outside of headers.
     """
 
-    def __init__(self, doubtful: bool):
-        self.doubtful, self.has_main, self.size = doubtful, False, 0
+    def __init__(self, doubtful: bool, header: bool = False, in_article: bool = False):
+        self.doubtful, self.header, self.in_article = doubtful, header, in_article
+        self.has_main, self.has_heading, self.size = False, False, 0
 
-    def stands(self, page_size: int) -> bool:
+    def stands(self, page_size: int, other_heading: bool) -> bool:
+        if self.header and self.has_heading and (self.in_article or not other_heading):
+            return False
         return not self.has_main and not (self.doubtful and self.size * 2 > page_size)
 
 
-def _side(names: str) -> _Side | None:
-    """The side part that one of the class names, ids and roles stands for as a whole."""
+def _side(tag: str, names: str, in_article: bool) -> _Side | None:
+    """The side part that the tag or one of the class names, ids and roles stands for as a whole."""
+    if tag in ("body", "main"):
+        return None
+    if tag in _MAYBE_ASIDE:
+        return _Side(tag == "form", tag == "header", in_article)
     for name in names.lower().split():
         # In block__element--modifier, the element says what it is.
         words = re.split("[-_]", name.split("--")[0].rsplit("__", 1)[-1])
         sides = [bool(_SIDE_WORD.fullmatch(word)) for word in words]
         if any(sides) and all(side or _PLAIN_WORD.fullmatch(word) for side, word in zip(sides, words)):
-            return _Side(not _PLACES.isdisjoint(words))
+            return _Side(not _PLACES.isdisjoint(words), "header" in words, in_article)
     return None
 
 
 def text_blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
     """The blocks of text outside of menus and the like, each with the path of holders around it, and all elements' counts.
 
+    The path of a heading ends in its tag.
     White space in a block is one space. Closing tags that match nothing are ignored, and a holder's end closes
     what was left open in it. A tag cut off at the end of the page is markup, too.
     """
-    blocks, elements, open_, words, at = [], [], [], [], 0
+    blocks, elements, open_, words, at, heading, other_heading = [], [], [], [], 0, "", False
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
@@ -91,7 +102,7 @@ def text_blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
             sides = [side for _, _, side in open_ if side]
             for side in sides:
                 side.size += len(text)
-            blocks.append((open_[-1][1] if open_ else "", text, sides))
+            blocks.append(((open_[-1][1] if open_ else "") + heading, text, sides))
 
     for token in _TOKEN.finditer(page):
         words.append(page[at : token.start()])
@@ -107,25 +118,29 @@ def text_blocks(page: str) -> tuple[list[tuple[str, str]], Counter]:
                 words.append(" ")
             continue
         flush()
+        heading = f"/{tag}" if _HEADING.fullmatch(tag) and not token["end"] else ""
         if tag in ("main", "h1") and not token["end"]:
-            for _, _, side in open_:
-                if side:
-                    side.has_main |= tag == "main"
-                    side.doubtful = True
+            around = [side for _, _, side in open_ if side]
+            for side in around:
+                side.has_main |= tag == "main"
+                side.has_heading |= tag == "h1"
+                side.doubtful = True
+            other_heading |= tag == "h1" and not any(side.header and not side.in_article for side in around)
         if token["end"]:
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth][0] == tag:
                     del open_[depth:]
                     break
-                if open_[depth][0] in _HOLDERS and tag not in _HOLDERS and tag not in _ASIDE:
+                if open_[depth][0] in _HOLDERS and tag not in _HOLDERS | _ASIDE | _MAYBE_ASIDE:
                     break
-        elif tag not in _VOID and (tag in _HOLDERS or tag in _ASIDE or "=" in token["attributes"]):
+        elif tag not in _VOID and (tag in _HOLDERS | _ASIDE | _MAYBE_ASIDE or "=" in token["attributes"]):
             path = open_[-1][1] if open_ else ""
-            open_.append((tag, f"{path}/{tag}" if tag in _HOLDERS else path, None if tag in ("body", "main") else _side(names)))
+            in_article = any(outer in ("article", "main") for outer, _, _ in open_)
+            open_.append((tag, f"{path}/{tag}" if tag in _HOLDERS else path, _side(tag, names, in_article)))
     words.append(page[at:])
     flush()
     size = sum(len(text) for _, text, _ in blocks)
-    texts, found = ([(path, part) for path, part, sides in parts if not any(side.stands(size) for side in sides)] for parts in (blocks, elements))
+    texts, found = ([(path, part) for path, part, sides in parts if not any(side.stands(size, other_heading) for side in sides)] for parts in (blocks, elements))
     return texts, Counter(found)
 
 
@@ -153,12 +168,25 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names)
 
 
+def without_template(blocks: list[tuple[str, str]], template: set[int]) -> list[str]:
+    """The texts that are not the template's, and the template's headings that stand right over one of them."""
+    texts, below = [], None
+    for path, text in reversed(blocks):
+        holder, _, last = path.rpartition("/")
+        is_heading, fixed = bool(_HEADING.fullmatch(last)), _key(path, text) in template
+        if not fixed or is_heading and below is not None and f"{below}/".startswith(f"{holder}/"):
+            texts.append(text)
+            below = holder if is_heading else path
+        else:
+            below = None
+    return texts[::-1]
+
+
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
-            known = set(template or ())
-            texts.append("\n".join(block[1] for block in text_blocks(page or "")[0] if not known or _key(*block) not in known))
+            texts.append("\n".join(without_template(text_blocks(page or "")[0], set(template or ()))))
         yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -166,7 +194,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """page_id, url and text (blocks joined by line ends) for each row of ``pages`` (page_id, url, html).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
-    out wherever they stand, and so are texts of the host's template. A template takes three different pages
+    out wherever they stand, and so are texts of the host's template, but for headings over other text. A template takes three different pages
     of a host; with fewer, a repeated text may as well be the article. A page without other text, or with null
     html, has an empty text. URLs without a host share one template. All rows are kept, repeated ones too.
     """

@@ -229,6 +229,25 @@ def test_page_text_leaves_out_the_texts_of_templates(spark):
     assert _page_texts(spark, bodies[:1] * 3) == ["Home\nNews\nText 0\nAll texts may be quoted.\nanswer 0.0\nWas this useful?"] * 3
 
 
+def test_page_text_keeps_headings_that_articles_share(spark):
+    recipe = "<article><h1>Cake {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><h3>First</h3><p>Stir {0} times.</p><h2>Rights</h2><p>Free.</p></article>"
+    pages = [f"<div id='c1'><h4>Sections</h4></div>{recipe.format(i)}" for i in range(6)]
+    assert _page_texts(spark, pages) == [f"Cake {i}\nIngredients\n{i} eggs\nMethod\nFirst\nStir {i} times." for i in range(6)]
+
+
+@pytest.mark.parametrize("body", [
+    "<article><header><h1>Title</h1></header><p>Text.</p></article>",
+    "<article><div class='entry-header'><h1>Title</h1></div><p>Text.</p></article>",
+    "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Text.</p></article>",
+    "<header>Site</header><header><h1>Title</h1></header><p>Text.</p>",
+    "<form action='/'><h2>Title</h2><p>Text.</p></form>",
+    "<h1>Title</h1><p class=\"x\"\">Text.</p><form><input>Send</form>",
+    "<h1 title='a > b'>Title</h1><p data-x=\"it's\">Text.</p>",
+])
+def test_page_text_has_the_article_with_its_own_title(body):
+    assert [text for _, text in page_text.text_blocks(f"<html><body>{body}</body></html>")[0]] == ["Title", "Text."]
+
+
 def test_operators_take_empty_tables(docs):
     none = docs.where("false")
     assert exact_copies.copy_groups(none).count() == 0
