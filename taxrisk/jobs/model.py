@@ -7,6 +7,7 @@ its encoders and ordered feature list (the pipeline's indexer and assembler).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -22,6 +23,7 @@ from taxrisk.plans.cohorts import assemble_features
 from taxrisk.plans.credit import credit_mart_from_standing
 from taxrisk.plans.indications import indication_summary
 from taxrisk.plans.marts import Marts
+from taxrisk.sources.catalog import cohort_from_keys
 from taxrisk.sources.export import export_spreadsheet
 
 
@@ -109,14 +111,17 @@ def score_active_companies(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
-def score_company_list(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
+def score_company_list(spark: SparkSession, root: str, ids: DataFrame | Iterable[str] | None = None) -> DataFrame:
     """Any companies scored with the saved wide model; by default every company of the registry.
 
-    ``ids`` has raw company ids in its first column. NULLs and ids without a key are left out, and spellings of one
+    ``ids`` is a list of raw company ids, or a table with them in its first column. NULLs and ids without a key are left out, and spellings of one
     key give one row. The model is trained only if none was ever saved for these sources.
     """
     m = Marts.of(spark, root)
-    given = m.sources.registry.select("nu_cnpj") if ids is None else ids
+    if ids is None:
+        given = m.sources.registry.select("nu_cnpj")
+    else:
+        given = ids if isinstance(ids, DataFrame) else cohort_from_keys(spark, ids)
     keys = given.select(normalize_tax_id(F.col(given.columns[0]).cast("string")).alias("cnpj"))
     keys = m.workspace.write(keys.where(F.col("cnpj").isNotNull()).distinct(), f"{m.tag}/scored-{uuid.uuid4().hex[:8]}")
     model = m.store.load_model("wide_model", M.WIDE_FEATURES) or trained_wide(spark, root).model

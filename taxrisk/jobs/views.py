@@ -93,12 +93,9 @@ def alert_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_overview(spark: SparkSession, root: str) -> DataFrame:
-    """Landing data: the active top 100 by audit rank; the summary row, months and auditors are written beside it."""
+    """Landing data: the summary, the first 100 active companies, months newest first and auditors by volume."""
     m = Marts.of(spark, root)
-    build_executive_summary(spark, root)
-    m.extra("dashboard_months", lambda: V.monthly_newest_first(m.monthly))
-    m.extra("dashboard_auditors", lambda: V.auditors_by_volume(m.auditors))
-    return V.active_top(m.scores, m.alerts, 100)
+    return V.overview(build_executive_summary(spark, root), V.active_top(m.scores, m.alerts, 100), m.monthly, m.auditors)
 
 
 def sector_breakdown(spark: SparkSession, root: str) -> DataFrame:

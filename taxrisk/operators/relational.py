@@ -85,9 +85,20 @@ def crosstab(df: DataFrame, row: str, column: str, values: Sequence[str]) -> Dat
 
 
 def seeded_cap(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
-    """At most n rows, chosen reproducibly by a seeded hash of the key (a sample, not a prefix)."""
-    ranked = global_rank(df, [seeded_hash(key, seed).asc(), F.col(key).asc()], "_cap_pos")
-    return ranked.where(F.col("_cap_pos") <= n).drop("_cap_pos")
+    """At most n rows, those with the lowest seeded hashes of their keys (a reproducible sample, not a prefix).
+
+    Hashes are spread evenly, so a bound on them leaves little more than n rows to be ranked.
+    """
+    total, hashed = df.count(), seeded_hash(key, seed)
+    if total <= n:
+        return df
+    near, share = df, (n + 10 * n**0.5) / total
+    while share < 1:
+        near = df.where(hashed < f"{int(share * 16**8):08x}")
+        if near.count() >= n:
+            break
+        near, share = df, share * 2
+    return global_rank(near, [hashed.asc(), F.col(key).asc()], "_cap_pos").where(F.col("_cap_pos") <= n).drop("_cap_pos")
 
 
 def overlay(df: DataFrame, other: DataFrame, key: str, columns: Sequence[str], default: object = 0) -> DataFrame:

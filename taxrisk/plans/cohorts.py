@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from taxrisk.config import DEFAULT_CONFIG, RiskConfig
 from taxrisk.functions import normalize_tax_id
-from taxrisk.operators.ranking import global_rank
-from taxrisk.operators.split import seeded_hash
+from taxrisk.operators.relational import seeded_cap
 from taxrisk.plans.derived import derive_all
 from taxrisk.plans.features import BLOCK_COLUMNS, CATEGORICAL_COLUMNS
 
@@ -18,8 +17,8 @@ def training_cohort(metrics: DataFrame, registrations: DataFrame, cfg: RiskConfi
 
     Negatives are companies without a case in the window whose chosen
     registration is ``ATIVO``. When there are more than the configured maximum,
-    a reproducible pseudo-random subset of exactly that size is kept (ordered
-    by a seeded hash of the key, ranked without a single-task sort).
+    a reproducible pseudo-random subset of exactly that size is kept: those with
+    the lowest seeded hashes of their keys.
     """
     positives = metrics.select(
         "cnpj", F.col("flag_atualmente_cancelada").cast("int").alias("target_deve_cancelar"),
@@ -29,8 +28,7 @@ def training_cohort(metrics: DataFrame, registrations: DataFrame, cfg: RiskConfi
         registrations.where(F.col("nm_sit_cadastral") == "ATIVO").select("cnpj")
         .join(metrics.select("cnpj"), "cnpj", "left_anti")
     )
-    ranked = global_rank(candidates, [seeded_hash("cnpj", cfg.seed).asc(), F.col("cnpj").asc()], "_pick")
-    negatives = ranked.where(F.col("_pick") <= cfg.max_training_negatives).select(
+    negatives = seeded_cap(candidates, "cnpj", cfg.max_training_negatives, cfg.seed).select(
         "cnpj", F.lit(0).cast("int").alias("target_deve_cancelar"), F.lit("SEM_HISTORICO").alias("origem")
     )
     return positives.unionByName(negatives)

@@ -172,29 +172,40 @@ def issued_rows(invoices: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFr
     return rows.withColumn("cnpj", normalize_tax_id("emit_cnpj")).where(F.col("cnpj").isNotNull())
 
 
-def issued_invoice_features(invoices: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def invoice_sides(invoices: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Totals of e-invoices per company and side, from one pass over the invoices.
+
+    An outgoing invoice (tpnf 1) counts for its issuer, and every invoice for its recipient. Distinct invoices and
+    counterparts are counted by Spark per value first, so a dominant company is spread over many tasks.
+    """
+    rows = _invoices_since(invoices, cfg)
+
+    def side(issued: bool, key: str, other: str) -> F.Column:
+        return F.struct(F.lit(issued).alias("emitida"), normalize_tax_id(key).alias("cnpj"), F.col(other).alias("outro"))
+
+    outgoing = F.when(F.col("tpnf") == 1, side(True, "emit_cnpj", "dest_cnpj"))
+    rows = rows.select("chave", "vnf", "vicms", F.explode(F.array(outgoing, side(False, "dest_cnpj", "emit_cnpj"))).alias("lado"))
+    rows = rows.select("chave", "vnf", "vicms", "lado.*").where(F.col("cnpj").isNotNull())
+    return rows.groupBy("cnpj", "emitida").agg(
+        F.count_distinct("chave").alias("notas"), F.count_distinct("outro").alias("outros"),
+        F.coalesce(F.sum("vnf"), F.lit(0)).cast("double").alias("valor"), F.coalesce(F.sum("vicms"), F.lit(0)).cast("double").alias("icms"),
+        (F.sum("vnf").cast("double") / F.when(F.count("vnf") > 0, F.count("vnf"))).alias("medio"),
+    )
+
+
+def issued_invoice_features(sides: DataFrame) -> DataFrame:
     """Outgoing e-invoices per issuer: distinct invoices, value, tax, distinct recipients, mean value."""
-    per_invoice, per_recipient = invoice_partials_by_issuer(issued_rows(invoices, cfg))
-    return combine_issuer_partials(per_invoice, per_recipient)
+    return sides.where("emitida").select(
+        "cnpj", F.col("notas").alias("qtd_nfes_emitidas"), F.col("valor").alias("valor_total_nfes"), F.col("icms").alias("icms_total_nfes"),
+        F.col("outros").alias("qtd_destinatarios_distintos"), F.col("medio").alias("valor_medio_nfe"),
+    )
 
 
-def received_invoice_features(invoices: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def received_invoice_features(sides: DataFrame) -> DataFrame:
     """Incoming e-invoices of any direction per recipient: distinct invoices, value, distinct suppliers."""
-    rows = _invoices_since(invoices, cfg).withColumn("cnpj", normalize_tax_id("dest_cnpj"))
-    rows = rows.where(F.col("cnpj").isNotNull())
-    per_invoice = rows.groupBy("cnpj", "chave").agg(F.sum("vnf").alias("vnf_sum"))
-    inv = per_invoice.groupBy("cnpj").agg(
-        F.count(F.lit(1)).alias("qtd_nfes_recebidas"), F.sum("vnf_sum").alias("_vnf"),
-    )
-    sup = (
-        rows.where(F.col("emit_cnpj").isNotNull()).select("cnpj", "emit_cnpj").distinct()
-        .groupBy("cnpj").agg(F.count(F.lit(1)).alias("qtd_fornecedores_distintos"))
-    )
-    return inv.join(sup, "cnpj", "left").select(
-        "cnpj",
-        "qtd_nfes_recebidas",
-        F.coalesce("_vnf", F.lit(0)).cast("double").alias("valor_total_nfes_recebidas"),
-        F.coalesce("qtd_fornecedores_distintos", F.lit(0)).cast("long").alias("qtd_fornecedores_distintos"),
+    return sides.where("NOT emitida").select(
+        "cnpj", F.col("notas").alias("qtd_nfes_recebidas"), F.col("valor").alias("valor_total_nfes_recebidas"),
+        F.col("outros").alias("qtd_fornecedores_distintos"),
     )
 
 

@@ -162,6 +162,11 @@ class Marts:
         return self._mart("alerts", lambda: S.assign_alerts(self.recalibrated, self.scores))
 
     # Features and cohorts ------------------------------------------------------------
+    @property
+    def invoice_sides(self) -> DataFrame:
+        """Invoice totals per issuer and per recipient, from one scan of the largest source."""
+        return self._mart("invoice_sides", lambda: X.invoice_sides(self.sources.invoices, self.cfg))
+
     def block(self, name: str) -> DataFrame:
         """One per-company feature block, as a lazy plan over its source."""
         src, cfg = self.sources, self.cfg
@@ -171,8 +176,8 @@ class Marts:
             "normal": lambda: X.normal_return_features(src.normal_returns, cfg),
             "payments": lambda: X.payment_features(src.payments, cfg),
             "cards": lambda: X.card_features(src.card_totals, cfg),
-            "issued": lambda: X.issued_invoice_features(src.invoices, cfg),
-            "received": lambda: X.received_invoice_features(src.invoices, cfg),
+            "issued": lambda: X.issued_invoice_features(self.invoice_sides),
+            "received": lambda: X.received_invoice_features(self.invoice_sides),
             "ownership": lambda: X.ownership_features(src.ownership_links),
             "employment": lambda: X.employment_features(src.employment, cfg),
             "banking": lambda: X.bank_account_features(src.bank_accounts),

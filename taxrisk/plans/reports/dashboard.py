@@ -234,10 +234,27 @@ def company_profile(company: str | DataFrame, metrics: DataFrame, credit: DataFr
     return profile.join(cases, "cnpj", "left")
 
 
-def monthly_newest_first(monthly: DataFrame) -> DataFrame:
-    return monthly.orderBy(F.col("ano_cancelamento").desc(), F.col("mes_cancelamento").desc())
-
+def overview_section(rows: DataFrame, section: str, key: str, measures: Sequence[str], text: str | None = None) -> DataFrame:
+    """Numbered rows as secao, posicao, chave, texto and medidas (the measures by name)."""
+    named = [x for m in measures for x in (F.lit(m), F.col(m).cast("double"))]
+    return rows.select(
+        F.lit(section).alias("secao"), F.col("posicao").cast("long").alias("posicao"), F.col(key).cast("string").alias("chave"),
+        (F.col(text) if text else F.lit(None)).cast("string").alias("texto"), F.create_map(*named).alias("medidas"),
+    )
 
-def auditors_by_volume(auditors: DataFrame) -> DataFrame:
-    return auditors.orderBy(F.col("qtde_protocolos_fiscal").desc(), F.col("matricula_fiscal").asc())
 
+def overview(summary: DataFrame, active: DataFrame, monthly: DataFrame, auditors: DataFrame) -> DataFrame:
+    """The landing page in one table: sections resumo, empresas_ativas, meses (newest first) and fiscais (by volume)."""
+    figures = [f.name for f in summary.schema if f.dataType.typeName() not in ("string", "date", "timestamp")]
+    summary = summary.withColumns({"posicao": F.lit(1), "chave": F.lit("total")})
+    month = [F.desc("ano_cancelamento"), F.desc("mes_cancelamento")]
+    volume = [F.desc("qtde_protocolos_fiscal"), F.asc("matricula_fiscal")]
+    parts = [
+        overview_section(summary, "resumo", "chave", figures),
+        overview_section(active, "empresas_ativas", "cnpj", ["score_total", "saldo_credor_atual", "total_protocolos", "qtde_indicios"], "nivel_alerta"),
+        overview_section(global_rank(monthly, month, "posicao"), "meses", "periodo_cancelamento",
+                         ["qtde_protocolos", "qtde_empresas_distintas", "qtde_ainda_canceladas", "qtde_reativadas"]),
+        overview_section(global_rank(auditors, volume, "posicao"), "fiscais", "matricula_fiscal",
+                         ["qtde_protocolos_fiscal", "taxa_efetividade_perc", "media_dias_processamento"], "nome_fiscal"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])

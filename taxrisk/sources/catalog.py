@@ -1,4 +1,4 @@
-"""Reading from and publishing to the catalog, remote SQL engines and CSV checkpoints."""
+"""Reading from remote SQL engines, CSV checkpoints and lists of keys; names in the catalog."""
 
 from __future__ import annotations
 
@@ -35,13 +35,6 @@ def cohort_from_keys(spark: SparkSession, keys: Iterable[str]) -> DataFrame:
     return spark.createDataFrame([(k,) for k in keys], "cnpj string").distinct()
 
 
-def publish_table(df: DataFrame, name: str, sample: int = 5) -> tuple[int, list]:
-    """Replace the catalog table ``name`` with ``df``; return its row count and a few rows read back."""
-    df.write.mode("overwrite").saveAsTable(name)
-    table = df.sparkSession.table(name)
-    return table.count(), table.limit(sample).collect()
-
-
 def register_views(frames: Mapping[str, DataFrame]) -> None:
     """Name intermediate results for SQL."""
     for name, df in frames.items():

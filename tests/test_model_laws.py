@@ -123,5 +123,5 @@ def test_wide_holdout_takes_a_fifth_of_each_class(spark, sf001):
 
 
 def test_each_source_folder_keeps_its_own_model(spark, data_root):
-    paths = [jobs._save(Marts(spark, f"{data_root}/{size}"), PipelineModel([]), "compact") for size in ("sf0.001", "sf0.01")]
+    paths = [Marts(spark, f"{data_root}/{size}").store.save_model("empty_model", PipelineModel([])) for size in ("sf0.001", "sf0.01")]
     assert paths[0] != paths[1] and all(PipelineModel.load(p).stages == [] for p in paths)

@@ -56,7 +56,7 @@ def test_any_companies_are_scored_with_the_saved_model(spark, small, monkeypatch
     assert all(r.em_cadastro == 1 and r.pred_deve_cancelar == int(r.prob_alto_risco >= 0.5) for r in every.values())
     known = sorted(active)[0]
     masked = f"{known[:2]}.{known[2:5]}.{known[5:8]}/{known[8:12]}-{known[12:]}"
-    ids = spark.createDataFrame([(known,), (masked,), (None,), ("no digits",), ("99999999999999",), (f" {known}.0",)], "id string")
+    ids = [known, masked, None, "no digits", "99999999999999", f" {known}.0"]
     got = {r.cnpj: r for r in model.score_company_list(spark, small, ids).collect()}
     assert {k: r.em_cadastro for k, r in got.items()} == {known: 1, "99999999999999": 0}
     assert got[known].prob_alto_risco == active[known]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from taxrisk.plans.features import issued_invoice_features
+from taxrisk.plans.features import invoice_sides, issued_invoice_features
 from taxrisk.sources.schemas import INVOICES
 from taxrisk.streaming.invoices import IncrementalIssuedInvoices
 
@@ -40,7 +40,7 @@ def test_incremental_matches_batch(spark, scratch_dir):
     job = IncrementalIssuedInvoices(spark, landing, state, ck)
     job.process_available()
     job.process_available()  # nothing new: nothing counted twice
-    batch = issued_invoice_features(spark.createDataFrame(early + late, INVOICES))
+    batch = issued_invoice_features(invoice_sides(spark.createDataFrame(early + late, INVOICES)))
     got = sorted(tuple(r) for r in job.features().collect())
     assert got == sorted(tuple(r) for r in batch.collect())
     assert job.compact() == 1
