@@ -77,6 +77,7 @@ class Aligner:
         self.b = SentencePieceProcessor(model_proto=pieces)
         self.bytes_a = {i: token for token, i in ranks.items()}
         self.bytes_b = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.vocab_size())]
+        self.names = list(map(str, range(max(len(self.bytes_b), *self.bytes_a) + 1)))  # ids as text
         self.known: dict[str, Aligned] = {}
 
     def learn(self, parts: Iterable[str]) -> None:
@@ -89,21 +90,20 @@ class Aligner:
 
     def align(self, part: str, a: list[int], b: list[int]) -> Aligned:
         text = f" {part}".encode()
-        pieces_a, pieces_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(pieces_a) != text or b"".join(pieces_b) != text:
+        if b"".join([self.bytes_a[i] for i in a]) != text or b"".join([self.bytes_b[i] for i in b]) != text:
             return Aligned(exact=False)
-        groups, links, i, j, from_i, from_j, ahead = [], [], 0, 0, 0, 0, 0
-        while i < len(a) or j < len(b):
-            if ahead <= 0:
-                ahead += len(pieces_a[i])
-                i += 1
-            else:
-                ahead -= len(pieces_b[j])
-                j += 1
+        groups, links, left, right, ahead, rest = [], [], [], [], 0, iter(b)
+        for i in a:
+            left.append(self.names[i])
+            ahead += len(self.bytes_a[i])
+            while ahead > 0:
+                j = next(rest)
+                right.append(self.names[j])
+                ahead -= len(self.bytes_b[j])
             if ahead == 0:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                links.append(a[i - 1] << 32 | b[j - 1])
-                from_i, from_j = i, j
+                groups.append(f"{','.join(left)}|{','.join(right)}")
+                links.append(i << 32 | j)
+                left, right = [], []
         return Aligned(len(a), len(b), ";".join(groups), tuple(links))
 
     def parts(self, parts: list[str]) -> Aligned:
