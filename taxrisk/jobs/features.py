@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxrisk.plans import cohorts as H
 from taxrisk.plans import derived as D
+from taxrisk.plans import drift
 from taxrisk.plans.features import BLOCK_COLUMNS
 from taxrisk.plans.marts import Marts
 
@@ -136,3 +138,11 @@ def build_training_features(spark: SparkSession, root: str) -> DataFrame:
 def build_scoring_features(spark: SparkSession, root: str) -> DataFrame:
     """Wide feature table of the scoring cohort, written as the checkpoint the scoring job reads."""
     return Marts.of(spark, root).scoring_features
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature, how far the companies being scored differ from all those that training draws from."""
+    m = Marts.of(spark, root)
+    features = [name for columns in BLOCK_COLUMNS.values() for name in columns]
+    marked = H.cohort_marks(m.metrics, m.registrations, m.scoring_cohort)
+    return drift.feature_drift(marked.join(m.company_features.select("cnpj", *features), "cnpj", "left"), features)

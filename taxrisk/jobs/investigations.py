@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from taxrisk.config import INDICATION_CATEGORIES
-from taxrisk.plans import crosscheck, indications, successors
+from taxrisk.plans import control, crosscheck, filing, indications, successors, trade
 from taxrisk.plans.marts import Marts
 
 
@@ -32,3 +32,28 @@ def company_indication_categories(
     found = indications.indication_categories(m.sources.indications, m.indication_summary, categories)
     m.workspace.write(indications.categories_by_tier(found), f"{m.tag}/indication_categories_by_tier")
     return found
+
+
+def filing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken run of months in which an active company filed no return, and what it invoiced meanwhile."""
+    m = Marts.of(spark, root)
+    src = m.sources
+    return filing.filing_gaps(m.registrations, src.simplified_returns, src.normal_returns, src.invoices, m.cfg)
+
+
+def purchases_from_cancelled(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers and suppliers whose registration was cancelled on the day of the invoice, with the tax credit at stake."""
+    src = Marts.of(spark, root).sources
+    return trade.purchases_from_cancelled(src.invoices, src.protocols)
+
+
+def circular_trade(spark: SparkSession, root: str) -> DataFrame:
+    """Three companies that sold to one another in a circle within a year; the yearly sales are written once for it."""
+    m = Marts.of(spark, root)
+    return trade.circular_trade(m.extra("yearly_sales", lambda: trade.yearly_sales(m.sources.invoices)))
+
+
+def control_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Companies under common control, with the cancelled companies and the credit balance of their group."""
+    m = Marts.of(spark, root)
+    return control.control_groups(m.sources.ownership_links, m.metrics, m.balance)

@@ -40,6 +40,14 @@ def scoring_cohort(registry: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> Dat
     return rows.select(normalize_tax_id("nu_cnpj").alias("cnpj")).where(F.col("cnpj").isNotNull()).distinct()
 
 
+def cohort_marks(metrics: DataFrame, registrations: DataFrame, scored: DataFrame) -> DataFrame:
+    """Flags (0/1) of each company: treino if training draws from it, all negatives included, and atual if it is scored."""
+    drawn = metrics.select("cnpj").unionByName(registrations.where(F.col("nm_sit_cadastral") == "ATIVO").select("cnpj"))
+    sides = drawn.select("cnpj", F.lit(1).alias("treino"), F.lit(0).alias("atual"))
+    sides = sides.unionByName(scored.select("cnpj", F.lit(0).alias("treino"), F.lit(1).alias("atual")))
+    return sides.groupBy("cnpj").agg(F.max("treino").alias("treino"), F.max("atual").alias("atual"))
+
+
 def assemble_features(spine: DataFrame, blocks: dict[str, DataFrame]) -> DataFrame:
     """Left-join the feature blocks to the spine, default missing numbers to 0, and derive the ratios.
 

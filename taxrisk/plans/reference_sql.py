@@ -947,6 +947,73 @@ SELECT s.cnpj, classificacao_risco_indicios, qtde_indicios, coalesce(docs_fiscai
        coalesce(declaracoes, 0) AS qtde_indicios_declaracoes, coalesce(cadastro, 0) AS qtde_indicios_cadastro
 FROM ind_summary s LEFT JOIN categorias c USING (cnpj)"""
 
+FILING_GAPS_SQL = f"""WITH {REGS_CTE},
+meses AS (SELECT CAST(m AS DATE) AS mes FROM range(DATE '2021-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(m)),
+entregues AS (
+  SELECT DISTINCT {_key('nu_cnpj')} AS cnpj, nu_per_ref AS periodo
+  FROM (SELECT nu_cnpj, nu_per_ref FROM simplified_returns UNION ALL SELECT nu_cnpj, nu_per_ref FROM normal_returns)),
+omissos AS (
+  SELECT r.cnpj, mes, mes - to_months(CAST(row_number() OVER (PARTITION BY r.cnpj ORDER BY mes) AS INTEGER)) AS grupo
+  FROM regs r JOIN meses ON mes >= coalesce(date_trunc('month', dt_inicio_icms), DATE '2021-01-01')
+  WHERE cd_sit_cadastral = 1 AND NOT EXISTS (
+    SELECT 1 FROM entregues e WHERE e.cnpj = r.cnpj AND e.periodo = year(mes) * 100 + month(mes))),
+vendas AS (
+  SELECT cnpj, mes, sum(vnf) AS valor FROM (
+    SELECT DISTINCT chave, {_key('procnfe.nfe.infnfe.emit.cnpj')} AS cnpj, make_date(ano_emissao, mes_emissao, 1) AS mes,
+           procnfe.nfe.infnfe.total.icmstot.vnf AS vnf
+    FROM invoices WHERE procnfe.nfe.infnfe.ide.tpnf = 1)
+  GROUP BY 1, 2)
+SELECT cnpj, CAST(year(min(mes)) * 100 + month(min(mes)) AS INTEGER) AS periodo_inicio,
+       CAST(year(max(mes)) * 100 + month(max(mes)) AS INTEGER) AS periodo_fim, CAST(count(*) AS INTEGER) AS meses_omissos,
+       CAST(max(mes) = DATE '2025-12-01' AS INTEGER) AS em_aberto, CAST(coalesce(sum(valor), 0) AS DECIMAL(18,2)) AS valor_nfe
+FROM omissos LEFT JOIN vendas USING (cnpj, mes) GROUP BY cnpj, grupo"""
+
+COMPANY_SALES_CTE = f"""
+vendas AS (
+  SELECT DISTINCT chave, ano_emissao AS ano, CAST(procnfe.nfe.infnfe.ide.dhemi AS DATE) AS dia,
+         {_key('procnfe.nfe.infnfe.emit.cnpj')} AS vendedor, {_key('procnfe.nfe.infnfe.dest.cnpj')} AS comprador,
+         procnfe.nfe.infnfe.total.icmstot.vnf AS vnf, procnfe.nfe.infnfe.total.icmstot.vicms AS vicms
+  FROM invoices WHERE procnfe.nfe.infnfe.ide.tpnf = 1)"""
+
+PURCHASES_FROM_CANCELLED_SQL = f"""WITH {COMPANY_SALES_CTE},
+canceladas AS (
+  SELECT {_key('cnpj')} AS cnpj, data_inicio_protocolo AS de, data_reativacao AS ate FROM protocols
+  WHERE data_reativacao IS NOT NULL OR flag_reativada = 0)
+SELECT comprador AS cnpj_comprador, vendedor AS cnpj_fornecedor, count(*) AS qtd_nfes,
+       CAST(coalesce(sum(vnf), 0) AS DECIMAL(18,2)) AS valor_total, CAST(coalesce(sum(vicms), 0) AS DECIMAL(18,2)) AS icms_total,
+       min(dia) AS primeira_emissao, max(dia) AS ultima_emissao
+FROM vendas v WHERE vendedor <> comprador AND EXISTS (
+  SELECT 1 FROM canceladas c WHERE c.cnpj = v.vendedor AND v.dia >= de AND (ate IS NULL OR v.dia < ate))
+GROUP BY 1, 2"""
+
+CIRCULAR_TRADE_SQL = f"""WITH {COMPANY_SALES_CTE},
+anuais AS (
+  SELECT ano, vendedor, comprador, CAST(sum(vnf) AS DECIMAL(18,2)) AS valor
+  FROM vendas WHERE vnf > 0 AND vendedor <> comprador GROUP BY 1, 2, 3)
+SELECT x.ano, x.vendedor AS cnpj_a, y.vendedor AS cnpj_b, z.vendedor AS cnpj_c, x.valor AS valor_ab, y.valor AS valor_bc,
+       z.valor AS valor_ca, least(x.valor, y.valor, z.valor) AS valor_circular
+FROM anuais x JOIN anuais y ON y.ano = x.ano AND y.vendedor = x.comprador
+JOIN anuais z ON z.ano = x.ano AND z.vendedor = y.comprador AND z.comprador = x.vendedor
+WHERE x.vendedor < y.vendedor AND x.vendedor < z.vendedor"""
+
+CONTROL_GROUPS_SQL = f"""WITH RECURSIVE {CASES_CTE}, {METRICS_CTE}, {BALANCE_CTE},
+controle AS (
+  SELECT DISTINCT {_key('nu_cnpj_princ')} AS empresa, coalesce({_key('nu_cnpj_secund')}, 'p' || nu_cpf_secund) AS socio
+  FROM ownership_links
+  WHERE nm_relacao IN ('SOCIO', 'SÓCIO') AND sn_relacao_ativa = 1 AND pe_capital_empresa > 50 AND NOT isnan(pe_capital_empresa)),
+lacos AS (
+  SELECT empresa AS a, socio AS b FROM controle WHERE empresa IS NOT NULL AND socio IS NOT NULL
+  UNION SELECT socio, empresa FROM controle WHERE empresa IS NOT NULL AND socio IS NOT NULL),
+alcance AS (
+  SELECT a AS origem, a AS no FROM lacos
+  UNION SELECT origem, b FROM alcance JOIN lacos ON a = no),
+membros AS (SELECT origem AS cnpj, min(no) AS grupo FROM alcance WHERE origem NOT LIKE 'p%' AND no NOT LIKE 'p%' GROUP BY 1)
+SELECT cnpj, grupo, count(*) OVER g AS empresas_no_grupo,
+       count(*) FILTER (WHERE flag_atualmente_cancelada = 1) OVER g AS canceladas_no_grupo,
+       CAST(coalesce(sum(saldo_credor_atual) OVER g, 0) AS DECIMAL(18,2)) AS saldo_do_grupo
+FROM membros LEFT JOIN metrics USING (cnpj) LEFT JOIN balance USING (cnpj)
+WINDOW g AS (PARTITION BY grupo) QUALIFY empresas_no_grupo > 1"""
+
 REFERENCE_SQL: dict[str, str] = {
     "normalize_tax_ids": NORMALIZE_TAX_IDS_SQL,
     "build_case_base": CASE_BASE_SQL,
@@ -1015,4 +1082,8 @@ REFERENCE_SQL: dict[str, str] = {
     "successor_companies": SUCCESSOR_COMPANIES_SQL,
     "monthly_revenue_crosscheck": MONTHLY_REVENUE_CROSSCHECK_SQL,
     "company_indication_categories": INDICATION_CATEGORIES_SQL,
+    "filing_gaps": FILING_GAPS_SQL,
+    "purchases_from_cancelled": PURCHASES_FROM_CANCELLED_SQL,
+    "circular_trade": CIRCULAR_TRADE_SQL,
+    "control_groups": CONTROL_GROUPS_SQL,
 }

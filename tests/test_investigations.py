@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from taxrisk.plans import crosscheck, indications, successors
+from taxrisk.operators.components import connected_groups
+from taxrisk.plans import crosscheck, drift, indications, successors, trade
 from taxrisk.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -70,3 +72,60 @@ def test_codes_outside_the_categories_count_nowhere(spark):
     got = indications.indication_categories(found, summary, {"um": [1], "dois": [2, 3]})
     assert {tuple(r) for r in got.collect()} == {(_key(1), "BAIXO", 4, 2, 1), (_key(2), "SEM_INDICIOS", 0, 0, 0)}
     assert {tuple(r) for r in indications.categories_by_tier(got).collect()} == {("BAIXO", 2, 1), ("SEM_INDICIOS", 0, 0)}
+
+
+def test_circles_equal_all_trios_with_a_company_that_trades_with_everybody(spark):
+    rng = random.Random(5)
+    trades = {(2024, _key(0), _key(n)): Decimal(n) for n in range(1, 60)} | {(2024, _key(n), _key(0)): Decimal(2 * n) for n in range(1, 60, 2)}
+    while len(trades) < 400:
+        a, b = rng.sample(range(1, 60), 2)
+        trades[rng.choice([2023, 2024]), _key(a), _key(b)] = Decimal(rng.randrange(1, 99))
+    got = trade.circular_trade(spark.createDataFrame([(*k, v) for k, v in trades.items()], "ano int, vendedor string, comprador string, valor decimal(18,2)"))
+    expected = set()
+    for (year, a, b), ab in trades.items():
+        for n in range(60):
+            bc, ca = trades.get((year, b, _key(n))), trades.get((year, _key(n), a))
+            if bc and ca and a < min(b, _key(n)):
+                expected.add((year, a, b, _key(n), ab, bc, ca, min(ab, bc, ca)))
+    rows = list(map(tuple, got.collect()))
+    assert len(rows) == len(set(rows)) and set(rows) == expected and len(expected) > 100
+
+
+def test_overlapping_cases_make_one_cancelled_period(spark):
+    day = lambda n: date(2024, 1, 1) + timedelta(n)
+    cases = [("1", day(0), day(10), 1), ("1", day(0), day(10), 1), ("1", day(5), day(20), 0), ("1", day(6), day(7), 1), ("1", day(20), day(21), 1),
+             ("1", day(30), None, 0), ("2", day(0), None, 1), ("2", day(0), None, None), ("2", day(3), day(3), 1), (None, day(0), None, 0), ("3", None, None, 0)]
+    rows = trade.cancelled_periods(spark.createDataFrame(cases, "cnpj string, data_inicio_protocolo date, data_reativacao date, flag_reativada int"))
+    assert {tuple(r) for r in rows.collect()} == {(_key(1), day(0), day(21)), (_key(1), day(30), date(9999, 12, 31))}
+
+
+def test_groups_of_long_chains_stars_and_loops(spark):
+    chain = [(f"a{n:03d}", f"a{(n + 1):03d}") for n in range(150)]
+    random.Random(1).shuffle(chain)
+    star = [("b500", f"b{n:03d}") for n in range(400)]
+    got = connected_groups(spark.createDataFrame(chain + star + star[:9] + [("c2", "c1"), ("c1", "c2"), ("d", "d")], "a string, b string"))
+    rows = list(map(tuple, got.collect()))
+    expected = {(f"a{n:03d}", "a000") for n in range(151)} | {(f"b{n:03d}", "b000") for n in [*range(400), 500]} | {("c1", "c1"), ("c2", "c1")}
+    assert len(rows) == len(expected) and set(rows) == expected
+    assert connected_groups(spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_drift_equals_a_plain_count_of_the_decile_classes(spark):
+    rng = random.Random(4)
+    pick = lambda: (rng.choice([0, 0, 1]), rng.choice([0, 1]), rng.choice([None, float("nan"), 0.0, -0.0, rng.gauss(0, 1000)]), rng.randrange(5), 7)
+    rows = [pick() for _ in range(900)]
+    got = drift.feature_drift(spark.createDataFrame(rows, "treino int, atual int, x double, y int, z int"), ["x", "y", "z"])
+    found = {r.feature: r for r in got.collect()}
+    for i, name in enumerate("xyz"):
+        value = lambda row: 0.0 if row[i + 2] is None or row[i + 2] != row[i + 2] else float(row[i + 2])
+        old, new = sorted(value(r) for r in rows if r[0]), [value(r) for r in rows if r[1]]
+        cuts = sorted({old[math.ceil(k * len(old) / 10) - 1] for k in range(1, 10)})
+        psi = 0.0
+        for low, high in zip([-math.inf, *cuts], [*cuts, math.inf]):
+            p, q = (max(sum(low < v <= high for v in side) / len(side), 0.0001) for side in (old, new))
+            psi += (q - p) * math.log(q / p)
+        assert found[name].psi == pytest.approx(psi)
+        assert (found[name].media_treino, found[name].media_atual) == pytest.approx((sum(old) / len(old), sum(new) / len(new)))
+    same = drift.feature_drift(spark.createDataFrame([(1, 1, n) for n in range(40)], "treino int, atual int, y int"), ["y"])
+    assert same.first().psi == 0
+    assert drift.feature_drift(spark.createDataFrame([], "treino int, atual int, y int"), ["y"]).count() == 0
