@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from taxrisk.config import INDICATION_CATEGORIES
-from taxrisk.plans import control, crosscheck, filing, indications, successors, trade
+from taxrisk.plans import control, crosscheck, filing, indications, precedents, successors, trade
 from taxrisk.plans.marts import Marts
 
 
@@ -57,3 +57,10 @@ def control_groups(spark: SparkSession, root: str) -> DataFrame:
     """Companies under common control, with the cancelled companies and the credit balance of their group."""
     m = Marts.of(spark, root)
     return control.control_groups(m.sources.ownership_links, m.metrics, m.balance)
+
+
+def similar_cancelled_companies(spark: SparkSession, root: str) -> DataFrame:
+    """For each active company, the five cancelled companies that resemble it most."""
+    m = Marts.of(spark, root)
+    cancelled = m.metrics.where("flag_atualmente_cancelada = 1")
+    return precedents.similar_cancelled_companies(m.scoring_cohort, cancelled, m.company_features)

@@ -9,8 +9,9 @@ from decimal import Decimal
 
 import pytest
 
+from taxrisk.operators import neighbours
 from taxrisk.operators.components import connected_groups
-from taxrisk.plans import crosscheck, drift, indications, successors, trade
+from taxrisk.plans import crosscheck, drift, indications, precedents, successors, trade
 from taxrisk.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -77,7 +78,7 @@ def test_codes_outside_the_categories_count_nowhere(spark):
 def test_circles_equal_all_trios_with_a_company_that_trades_with_everybody(spark):
     rng = random.Random(5)
     trades = {(2024, _key(0), _key(n)): Decimal(n) for n in range(1, 60)} | {(2024, _key(n), _key(0)): Decimal(2 * n) for n in range(1, 60, 2)}
-    while len(trades) < 400:
+    while len(trades) < 600:
         a, b = rng.sample(range(1, 60), 2)
         trades[rng.choice([2023, 2024]), _key(a), _key(b)] = Decimal(rng.randrange(1, 99))
     got = trade.circular_trade(spark.createDataFrame([(*k, v) for k, v in trades.items()], "ano int, vendedor string, comprador string, valor decimal(18,2)"))
@@ -129,3 +130,35 @@ def test_drift_equals_a_plain_count_of_the_decile_classes(spark):
     same = drift.feature_drift(spark.createDataFrame([(1, 1, n) for n in range(40)], "treino int, atual int, y int"), ["y"])
     assert same.first().psi == 0
     assert drift.feature_drift(spark.createDataFrame([], "treino int, atual int, y int"), ["y"]).count() == 0
+
+
+@pytest.mark.parametrize("block, cells", [(500, 2000), (9, 6)])
+def test_nearest_points_equal_a_search_through_all(spark, monkeypatch, block, cells):
+    monkeypatch.setattr(neighbours, "_BLOCK", block)
+    monkeypatch.setattr(neighbours, "_CELLS", cells)
+    rng = random.Random(6)
+    vector = lambda: [0.0 if rng.random() < 0.4 else rng.gauss(0, 3) for _ in range(3)]
+    points = [(str(n), [0.0] * 3 if n % 3 == 0 else vector()) for n in range(400)]
+    askers = [(vector(),) for _ in range(150)] + [([0.0] * 3,)] * 50 + [([99.0] * 3,)]
+    schema = "id string, v array<double>"
+    got = {tuple(r.v): r.near for r in neighbours.nearest(spark.createDataFrame(askers, "v array<double>"), spark.createDataFrame(points, schema), 6).collect()}
+    assert got.keys() == {tuple(v) for v, in askers}
+    place = dict(points)
+    for v, near in got.items():
+        assert [d for d, _ in near] == pytest.approx(sorted(math.dist(v, p) for p in place.values())[:6])
+        assert [d for d, _ in near] == pytest.approx([math.dist(v, place[i]) for _, i in near]) and len({i for _, i in near}) == 6
+    few = neighbours.nearest(spark.createDataFrame(askers[:2], "v array<double>"), spark.createDataFrame(points[1:3], schema), 6)
+    assert [len(r.near) for r in few.collect()] == [2, 2]
+    none = neighbours.nearest(spark.createDataFrame(askers[:2], "v array<double>"), spark.createDataFrame([], schema), 6)
+    assert [len(r.near) for r in none.collect()] == [0, 0]
+
+
+def test_precedents_are_other_companies_also_without_any_data(spark):
+    keys = lambda numbers: spark.createDataFrame([(_key(n),) for n in numbers], "cnpj string")
+    values = [(_key(n), *[None if n == 3 else float(10 ** n * (k != 1)) for k in range(8)]) for n in range(1, 7)]
+    features = spark.createDataFrame(values, "cnpj string, " + ", ".join(f"{name} double" for name in precedents.MEASURES))
+    got = precedents.similar_cancelled_companies(keys([1, 2, 3, 99]), keys([2, 3, 4, 5]), features, 2).collect()
+    assert {(r.cnpj, r.posicao): r.cnpj_cancelada for r in got} == {
+        (_key(1), 1): _key(2), (_key(1), 2): _key(3), (_key(2), 1): _key(4), (_key(2), 2): _key(3),
+        (_key(3), 1): _key(2), (_key(3), 2): _key(4), (_key(99), 1): _key(3), (_key(99), 2): _key(2),
+    }
