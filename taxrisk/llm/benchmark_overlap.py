@@ -8,6 +8,7 @@ an item lies over a document, and the words of both are then compared at that po
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,19 @@ from pyspark.sql import functions as F
 from taxrisk.llm.steps import Steps, numbered
 from taxrisk.llm.text import WORD, lower_ascii
 
-#: Word positions that each mask looks at. Whichever 3 words of a passage of 15, or 4 words of one of 20, are
-#: replaced, at least one mask still matches somewhere in it.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+#: Masks by the number of words of an item, from and to: the word positions that each mask looks at.
+#: From 12 words on, whichever 3 words of a passage of 15, or 4 words of one of 20, are replaced, at least one mask
+#: still matches somewhere in it. Shorter items may have one word replaced in 5, so each of their masks skips another
+#: word of 5. Under 5 words nothing may be replaced, and the mask is the whole item.
+MASKS = (
+    (12, None, ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))),
+    (5, 11, ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))),
+    (4, 4, ((0, 1, 2, 3),)),
+    (3, 3, ((0, 1, 2),)),
+    (2, 2, ((0, 1),)),
+    (1, 1, ((0,),)),
+)
+Masks = Sequence[tuple[int, int | None, Sequence[Sequence[int]]]]
 _BROADCAST_SEEDS = 1_000_000  # at most about 50 MB on each executor
 
 
@@ -34,35 +45,50 @@ def _seeds(table: DataFrame, masks: Sequence[Sequence[int]]) -> DataFrame:
     shifted = [F.slice("h", i + 1, F.greatest(F.size("h"), F.lit(1))).alias(f"w{i}") for i in range(span)]
     rows = rows.select("key", F.posexplode(F.arrays_zip(*shifted)).alias("place", "w"))
     found = []
-    for number, mask in enumerate(masks):
-        seed = F.xxhash64(F.lit(number), *[F.col(f"w.w{i}") for i in mask])
+    for mask in masks:
+        seed = F.xxhash64(F.lit(sum(1 << i for i in mask)), *[F.col(f"w.w{i}") for i in mask])
         found.append(F.when(F.col(f"w.w{mask[-1]}").isNotNull(), seed))
     return rows.select("key", "place", F.explode(F.array(*found)).alias("seed")).where("seed IS NOT NULL")
 
 
+def _item_seeds(items: DataFrame, masks: Masks) -> tuple[DataFrame, list[Sequence[int]]]:
+    """The seeds of each item by the masks for its length, and all masks in use: documents need no others.
+
+    ``once`` marks items without replaced words, of which one place in a document says all.
+    """
+    size = F.size("item_words")
+    fits = [size >= least if most is None else size.between(least, most) for least, most, _ in masks]
+    there = items.agg(*(F.count_if(fit).alias(str(i)) for i, fit in enumerate(fits))).first()
+    groups = [i for i, count in enumerate(there) if count] or [0]
+    rows = items.select(F.col("item_id").alias("key"), F.col("item_words").alias("words"), "item_words")
+    seeds = [_seeds(rows.where(fits[i]), masks[i][2]).withColumn("once", F.lit(masks[i][0] == masks[i][1])) for i in groups]
+    return reduce(DataFrame.unionByName, seeds), sorted({mask for i in groups for mask in masks[i][2]})
+
+
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, stretch: int = 20, share: float = 0.8, masks: Sequence[Sequence[int]] = MASKS
+    docs: DataFrame, benchmark: DataFrame, stretch: int = 20, share: float = 0.8, masks: Masks = MASKS
 ) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it contains.
 
     A document contains an item when, laid over it at some position, at least ``share`` of the words agree in
     a stretch of ``stretch`` words of the item, or in the whole item if it is shorter. Case of A-Z is ignored.
     Returns doc_id, item_id, start (first word of the document under the item, 0-based; negative when the
-    item begins before it) and matched_words of the best position. Null and empty texts, and texts shorter
-    than a seed, are in no pair; rows with a null doc_id or item_id are left out; repeated rows count once.
+    item begins before it) and matched_words of the best position. Null and empty texts are in no pair; rows with
+    a null doc_id or item_id are left out; repeated rows count once.
     """
     steps = Steps(docs.sparkSession, "benchmark-overlap")
     items = benchmark.where("item_id IS NOT NULL").select("item_id", _words(F.col("text")).alias("item_words"))
     items = steps.save(items.dropDuplicates(["item_id"]), "items")
-    wanted = _seeds(items.select(F.col("item_id").alias("key"), F.col("item_words").alias("words")), masks)
-    wanted = steps.save(wanted.select(F.col("key").alias("item_id"), F.col("place").alias("item_place"), "seed"), "item-seeds")
+    wanted, used = _item_seeds(items, masks)
+    wanted = steps.save(wanted.select(F.col("key").alias("item_id"), F.col("place").alias("item_place"), "seed", "once"), "item-seeds")
     if wanted.count() <= _BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
 
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    seeds = _seeds(texts.select(F.col("doc_id").alias("key"), _words(F.col("text")).alias("words")), masks)
-    hits = seeds.join(wanted, "seed").select(F.col("key").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("start"))
-    hits = steps.save(hits.distinct(), "hits").join(items, "item_id")
+    seeds = _seeds(texts.select(F.col("doc_id").alias("key"), _words(F.col("text")).alias("words")), used)
+    hits = seeds.join(wanted, "seed").select(F.col("key").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("start"), "once")
+    hits = hits.groupBy("doc_id", "item_id", F.when(~F.col("once"), F.col("start")).alias("at")).agg(F.min("start").alias("start")).drop("at")
+    hits = steps.save(hits, "hits").join(items, "item_id")
     hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "start", "item_words")).alias("hits"))
 
     placed = texts.join(hits, "doc_id").select("doc_id", _words(F.col("text")).alias("words"), "hits")
@@ -92,8 +118,11 @@ def _agreement(words: Column, hit: Column) -> Column:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text contains no benchmark item, whatever their ids."""
-    rows = numbered(docs)
-    found = benchmark_overlaps(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
+    """The rows of ``docs`` whose text contains no benchmark item, whatever their ids.
+
+    Items of fewer than ``least_words`` words, such as one-word answers, are in many clean texts and drop none.
+    """
+    rows, items = numbered(docs), benchmark.where(F.size(_words(F.col("text"))) >= least_words)
+    found = benchmark_overlaps(rows.select(F.col("_row").alias("doc_id"), "text"), items)
     return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")

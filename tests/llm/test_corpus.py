@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -133,6 +134,27 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert got == {(0, 1, 7, 16), (4, 1, 0, 20)}
 
 
+def test_short_benchmark_items_are_found_with_every_allowed_replacement(spark):
+    # An item of n words may have a fifth of them replaced, rounded down.
+    items, texts, expected = [], [], set()
+    for n in range(1, 15):
+        words = [f"{n}w{k}" for k in range(n)]
+        items.append((n, " ".join(words)))
+        for gone in itertools.combinations(range(n), n // 5):
+            expected.add((len(texts), n, 2, n - n // 5))
+            texts.append(" ".join(["a", "b", *("x" if k in gone else w for k, w in enumerate(words)), "c"]))
+        texts.append(" ".join(w if k > n // 5 else "x" for k, w in enumerate(words)))
+    texts.append("so 1w0 1w0 2w0 2w1 2w1 2w0 2w1")
+    expected |= {(len(texts) - 1, 1, 1, 1), (len(texts) - 1, 2, 3, 2)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = benchmark_overlap.benchmark_overlaps(docs, benchmark).collect()
+    assert len(rows) == len(expected) and {(r.doc_id, r.item_id, r.start, r.matched_words) for r in rows} == expected
+    assert benchmark_overlap.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+    kept = benchmark_overlap.drop_contaminated(docs, benchmark)
+    assert kept.count() == len(texts) - len({d for d, n, *_ in expected if n >= 5})
+
+
 def test_quality_separates_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
