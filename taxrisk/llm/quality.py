@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxrisk.llm.steps import Steps
+from taxrisk.llm.steps import Steps, running_total
 
 ACCEPT = 0.3  # scores from here on are accepted
 _BYTES = np.arange(256)
@@ -46,24 +46,33 @@ def features(text: bytes) -> np.ndarray:
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         rows = [features(t or b"") for t in b["text"].cast(pa.binary()).to_pylist()]
-        yield pa.record_batch([b["doc_id"], b["quality"], pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "quality", "features"])
+        yield pa.record_batch([b["doc_id"], pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "features"])
 
 
-def learn_weights(steps: Steps, docs: DataFrame, labels: DataFrame, sample: int, pairs_each: int) -> tuple[np.ndarray, float]:
-    """Feature weights and the score below which documents are turned down."""
+def learn_weights(steps: Steps, docs: DataFrame, labels: DataFrame, pairs_each: int) -> tuple[np.ndarray, float]:
+    """Feature weights and the score below which documents are turned down, from every labelled document.
+
+    Each bad document is paired with ``pairs_each`` good ones, or with more where some good ones would else be in no pair.
+    """
     count = lambda value: F.sum((F.col("quality") == value).cast("int"))
-    chosen = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int"))
-    chosen = chosen.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)  # the bound on labelled rows
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
-    rows = steps.save(rows.mapInArrow(_with_features, "doc_id bigint, quality int, features array<double>"), "labelled")
+    marked = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int"))
+    # The features are joined to the labels, as they are smaller than the texts.
+    rows = docs.select("doc_id", "text").mapInArrow(_with_features, "doc_id bigint, features array<double>")
+    rows = steps.save(rows.join(marked.dropDuplicates(["doc_id"]), "doc_id"), "labelled")
     bad, good = rows.agg(count(0), count(1)).first()
     width = 2 * (_CLASSES.shape[1] + 6)
     if not bad or not good:
         return np.zeros(width), -np.inf
-    numbered = rows.withColumn("n", F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")) - 1)
-    left = numbered.where("quality = 0").withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(pairs_each - 1))))
-    left = left.select(F.col("features").alias("worse"), ((F.col("n") * pairs_each + F.col("k")) % good).alias("n"), "k")
-    pairs = numbered.where("quality = 1").join(left, "n")
+    order = [F.col("quality"), F.xxhash64("doc_id"), F.col("doc_id"), F.col("features")]
+    numbered = running_total(steps, rows.withColumn("one", F.lit(1)), order, "one", "place")
+    worse = numbered.where("quality = 0").select(F.col("features").alias("worse"), (F.col("place") - 1).alias("n"))
+    better = numbered.where("quality = 1").select("features", (F.col("place") - 1 - bad).alias("n"))
+    if bad * pairs_each >= good:
+        worse = worse.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(pairs_each - 1))))
+        worse = worse.withColumn("n", (F.col("n") * pairs_each + F.col("k")) % good)
+    else:
+        better = better.select("features", (F.col("n") % bad).alias("n"), F.floor(F.col("n") / bad).alias("k"))
+    pairs = better.join(worse, "n")
     # Half of the pairs are turned round, so that the loss sees both outcomes.
     sign = F.when(F.col("k") % 2 == 0, 1.0).otherwise(-1.0)
     gap = F.zip_with("features", "worse", lambda a, b: (a - b) * sign)
@@ -79,14 +88,14 @@ def _score(values: Column, weights: np.ndarray) -> Column:
     return F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 20_000, pairs_each: int = 8) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, pairs_each: int = 8) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for each row of ``docs`` (doc_id, text); higher is better.
 
-    ``labels`` (doc_id, quality 0 or 1) are learned from; at most ``sample`` of them are used, spread by hash.
+    All ``labels`` (doc_id, quality 0 or 1) are learned from.
     Scores of at least ``ACCEPT`` lie above the quantile that the share of bad labels sets. Only the text
     counts for a score. Null texts count as empty. Without labels of both kinds every score is 1.
     """
-    scored = _scorer(docs, labels, sample, pairs_each)
+    scored = _scorer(docs, labels, pairs_each)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -95,9 +104,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 20_000, pai
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
 
 
-def _scorer(docs: DataFrame, labels: DataFrame, sample: int, pairs_each: int) -> Callable[[pa.Array], np.ndarray]:
+def _scorer(docs: DataFrame, labels: DataFrame, pairs_each: int) -> Callable[[pa.Array], np.ndarray]:
     """A function that scores texts, learned from the labelled documents."""
-    weights, cut = learn_weights(Steps(docs.sparkSession, "quality"), docs, labels, sample, pairs_each)
+    weights, cut = learn_weights(Steps(docs.sparkSession, "quality"), docs, labels, pairs_each)
 
     def scored(texts: pa.Array) -> np.ndarray:
         raw = np.array([features(t or b"") @ weights for t in texts.cast(pa.binary()).to_pylist()])
@@ -111,9 +120,9 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, pairs_each: int = 8) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, pairs_each: int = 8) -> DataFrame:
     """The rows of ``docs`` whose text has an accepted score, whatever their ids; see ``quality_scores``."""
-    scored = _scorer(docs, labels.where(~held_out(F.col("doc_id"))), sample, pairs_each)
+    scored = _scorer(docs, labels.where(~held_out(F.col("doc_id"))), pairs_each)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

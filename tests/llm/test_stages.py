@@ -8,6 +8,7 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from taxrisk.llm import benchmark_overlap, exact_copies, near_duplicates, page_text, quality, repeated_words, simhash, source_mix
@@ -60,6 +61,16 @@ def test_quality_judges_every_row_by_its_text(spark):
     assert rows == sorted([(r.doc_id, r.text) for r in docs.collect() if r.text in texts], key=str)
 
 
+def test_quality_learns_from_every_label(spark):
+    """The only bad documents are the last of 20,010 in the order in which labels are read."""
+    last = [r.id for r in spark.range(20_010).orderBy(F.xxhash64("id").desc()).limit(10).collect()]
+    bad = F.col("id").isin(last)
+    docs = spark.range(20_010).select(F.col("id").alias("doc_id"), F.when(bad, "$$ ## $$ ##").otherwise(F.concat(F.lit("plain words number "), "id")).alias("text"))
+    labels = spark.range(20_010).select(F.col("id").alias("doc_id"), (~bad).cast("int").alias("quality"))
+    scores = {r.doc_id: r.score for r in quality.quality_scores(docs, labels).collect()}
+    assert len(scores) == 20_010 and max(scores[i] for i in last) < min(s for i, s in scores.items() if i not in last)
+
+
 def test_the_mix_keeps_texts_that_share_an_id(spark):
     rows = [(1, _words(k, 300), "s") for k in range(3)] + [(None, _words(k, 300), "t") for k in range(3, 6)]
     taken = source_mix.take_mix(_docs(spark, rows)).collect()
