@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql.types import StructField, StructType
+
 from taxrisk.plans.features import invoice_sides, issued_invoice_features
 from taxrisk.sources.schemas import INVOICES
 from taxrisk.streaming.invoices import IncrementalIssuedInvoices
@@ -58,3 +60,14 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     job._write_batch(batch, 7)
     got = job.features().collect()
     assert [(r.cnpj, r.qtd_nfes_emitidas, r.valor_total_nfes) for r in got] == [("00000000000191", 2, 15.0)]
+
+
+def test_invoices_are_not_multiplied_to_count_them(spark):
+    # Made-up invoices: k1 comes three times, once with another recipient, and one invoice has no key.
+    rows = [_invoice("k1", 2024, 1, "191", "292", "1.00"), _invoice("k1", 2024, 1, "00.000.000/0001-91", "292", "1.00"),
+            _invoice("k1", 2024, 1, "191", "393", "1.00"), _invoice(None, 2024, 1, "191", "494", "1.00")]
+    invoices = spark.createDataFrame(rows, StructType([StructField(f.name, f.dataType) for f in INVOICES.fields]))
+    sides = invoice_sides(invoices)
+    assert "Expand" not in sides._jdf.queryExecution().executedPlan().toString()
+    got = {(r.cnpj[-3:], r.emitida): (r.notas, r.outros, r.valor) for r in sides.collect()}
+    assert got == {("191", True): (1, 3, 4.0), ("292", False): (1, 2, 2.0), ("393", False): (1, 1, 1.0), ("494", False): (0, 1, 1.0)}
