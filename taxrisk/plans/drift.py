@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxrisk.operators.materialize import Workspace
+
 _LEAST_SHARE = 0.0001  # share given to a class without companies, so that its logarithm exists
 _RANGES = 64  # ranges of values for each factor of e
 
@@ -23,6 +26,8 @@ def feature_drift(companies: DataFrame, features: Sequence[str]) -> DataFrame:
     rows = companies.select("treino", "atual", pairs.alias("f")).select("treino", "atual", "f.*")
     counts = rows.groupBy("feature", "valor").agg(F.sum("treino").alias("treino"), F.sum("atual").alias("atual"))
     counts = counts.withColumn("faixa", F.floor(F.signum("valor") * F.log1p(F.abs("valor")) * _RANGES))
+    # Read twice below, so they are written once instead of counted twice.
+    counts = Workspace(companies.sparkSession).write(counts, f"drift/{uuid.uuid4().hex}")
 
     earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     ranges = counts.groupBy("feature", "faixa").agg(F.sum("treino").alias("n"))

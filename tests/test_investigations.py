@@ -128,6 +128,7 @@ def test_drift_equals_a_plain_count_of_the_decile_classes(spark):
         assert found[name].psi == pytest.approx(psi)
         assert (found[name].media_treino, found[name].media_atual) == pytest.approx((sum(old) / len(old), sum(new) / len(new)))
     same = drift.feature_drift(spark.createDataFrame([(1, 1, n) for n in range(40)], "treino int, atual int, y int"), ["y"])
+    assert "Generate" not in same._jdf.queryExecution().executedPlan().toString()  # values are spread out and counted once, not per use
     assert same.first().psi == 0
     assert drift.feature_drift(spark.createDataFrame([], "treino int, atual int, y int"), ["y"]).count() == 0
 
