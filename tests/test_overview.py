@@ -1,13 +1,17 @@
-"""The landing data, the cap on training negatives and the single pass over invoices."""
+"""The landing data, the cap on training negatives, the single pass over invoices and the join of the features."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from taxrisk.jobs import views
 from taxrisk.operators.relational import seeded_cap
 from taxrisk.operators.split import seeded_hash
+from taxrisk.plans.cohorts import assemble_features
 from taxrisk.plans.marts import Marts
+from taxrisk.sources.schemas import SOURCE_SCHEMAS
 
 
 def test_overview_has_all_its_sections(spark, sf001):
@@ -39,3 +43,13 @@ def test_features_scan_the_invoices_once(spark, sf001):
     m = Marts.of(spark, sf001)
     plans = "".join(m.block(name)._jdf.queryExecution().optimizedPlan().toString() for name in ("issued", "received"))
     assert "procnfe" not in plans
+
+
+def test_joining_the_feature_blocks_aggregates_no_source(spark, scratch_dir):
+    for name, schema in SOURCE_SCHEMAS.items():
+        rows = [(1, "1", 202401, Decimal(5), None), (2, "1", 202402, Decimal(7), None)] if name == "simplified_returns" else []
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    m = Marts(spark, scratch_dir)
+    joined = assemble_features(spark.createDataFrame([(f"{n:014d}",) for n in (1, 2)], "cnpj string"), m.blocks())
+    assert "Aggregate" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.cnpj, r.receita_12m, r.qtd_meses_declarados) for r in joined.collect()} == {(f"{1:014d}", 12, 2), (f"{2:014d}", 0, 0)}
