@@ -17,12 +17,12 @@ _CELLS = 2000  # most cells that the points are dealt into; their corners are se
 _BLOCK = 500  # points, or askers, that are compared at a time
 
 
-def _blocks(rows: DataFrame, prefix: str) -> DataFrame:
-    """The rows (v, and id for points) of each cell, packed into blocks of about ``_BLOCK``."""
-    sizes = rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("parts"))
-    packed = rows.join(sizes, "cell").groupBy("cell", F.pmod(F.xxhash64("v", "id"), "parts").alias(f"{prefix}_block"))
+def _blocks(points: DataFrame) -> DataFrame:
+    """The points (id, v) of each cell, packed into blocks of about ``_BLOCK``."""
+    sizes = points.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
+    packed = points.join(F.broadcast(sizes), "cell").groupBy("cell", F.pmod(F.xxhash64("v", "id"), "blocks").alias("block"))
     return packed.agg(F.collect_list(F.struct("id", "v")).alias("rows")).select(
-        "cell", f"{prefix}_block", F.col("rows.id").alias(f"{prefix}_id"), F.flatten("rows.v").alias(f"{prefix}_v")
+        "cell", F.col("rows.id").alias("p_id"), F.flatten("rows.v").alias("p_v")
     )
 
 
@@ -82,27 +82,47 @@ def nearest(askers: DataFrame, points: DataFrame, n: int) -> DataFrame:
         return pd.Series(found)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The points of a block that are within reach of each asker, n at most; askers without any are left out."""
         for batch in batches:
-            for a, ids, p in zip(batch["a_v"], batch["p_id"], batch["p_v"]):
-                a, p = np.reshape(a, (-1, width)), np.reshape(p, (-1, width))
-                far = np.sqrt(sum((a[:, i, None] - p[:, i]) ** 2 for i in range(width)))
-                first = far.argsort(1)[:, :n]
-                yield pd.DataFrame({"v": list(a), "distance": list(np.take_along_axis(far, first, 1)), "id": list(np.asarray(ids)[first])})
-
-    packed = space.write(_blocks(points, "p"), f"{label}/blocks")
-
-    def look(asked: DataFrame) -> DataFrame:
-        pairs = _blocks(asked.withColumn("id", F.lit(None).cast("string")), "a").join(packed, "cell")
-        pairs = pairs.repartition("cell", "a_block", "p_block").select("a_v", "p_id", "p_v")
+            for a, reach, ids, p in zip(batch["a_v"], batch["a_reach"], batch["p_id"], batch["p_v"]):
+                a, p, ids = np.reshape(a, (-1, width)), np.reshape(p, (-1, width)), np.asarray(ids)
+                for start in range(0, len(a), block):
+                    some, limit = a[start:start + block], reach[start:start + block]
+                    far = np.sqrt(sum((some[:, i, None] - p[:, i]) ** 2 for i in range(width)))
+                    hit = far.min(1) < limit
+                    if not hit.any():
+                        continue
+                    some, far, limit = some[hit], far[hit], limit[hit]
+                    first = far.argsort(1)[:, :n]
+                    far = np.take_along_axis(far, first, 1)
+                    count = (far < limit[:, None]).sum(1)
+                    yield pd.DataFrame({"v": list(some), "distance": [x[:k] for x, k in zip(far, count)], "id": [ids[x[:k]] for x, k in zip(first, count)]})
+
+    packed, block = space.write(_blocks(points), f"{label}/blocks"), _BLOCK
+
+    def look(asked: DataFrame, name: str) -> DataFrame:
+        """What askers (v, reach) find in their ``cells``.
+
+        An asker is sent once to each of its cells, and the points of a cell once to every few thousand askers there.
+        """
+        rows = asked.select("v", "reach", F.explode("cells").alias("cell"))
+        parts = rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (4 * _BLOCK)).alias("parts"))
+        parts = F.broadcast(space.write(parts, f"{label}/{name}-parts"))  # a row per cell
+        there = rows.join(parts, "cell").groupBy("cell", F.pmod(F.xxhash64("v"), "parts").alias("part"))
+        there = there.agg(F.collect_list(F.struct("v", "reach")).alias("rows")).select(
+            "cell", "part", F.flatten("rows.v").alias("a_v"), F.col("rows.reach").alias("a_reach"))
+        dealt = packed.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        pairs = there.join(dealt, ["cell", "part"]).select("a_v", "a_reach", "p_id", "p_v")
         found = pairs.mapInPandas(compare, "v array<double>, distance array<double>, id array<string>")
         return found.select("v", F.arrays_zip("distance", "id").alias("near"))
 
     def best(found: DataFrame) -> DataFrame:
         return found.groupBy("v").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, n).alias("near"))
 
-    asked = askers.select("v").distinct().withColumn("seen", cells_around("v"))
+    asked = askers.select("v").distinct().select("v", F.lit(float("inf")).alias("reach"), cells_around("v").alias("cells"))
     asked = space.write(asked, f"{label}/asked")
-    first = space.write(best(look(asked.select("v", F.explode("seen").alias("cell")))), f"{label}/first")
+    first = space.write(best(look(asked, "first")), f"{label}/first")
     reach = F.when(F.size("near") == n, F.element_at("near", -1)["distance"]).otherwise(float("inf"))
-    more = first.join(asked, "v").withColumn("others", F.array_except(cells_within("v", reach), "seen"))
-    return best(first.unionByName(look(more.select("v", F.explode("others").alias("cell")))))
+    more = first.select("v", reach.alias("reach")).join(asked.select("v", "cells"), "v")
+    more = more.select("v", "reach", F.array_except(cells_within("v", "reach"), "cells").alias("cells")).where(F.size("cells") > 0)
+    return best(first.unionByName(look(space.write(more, f"{label}/more"), "more")))

@@ -154,6 +154,12 @@ def test_nearest_points_equal_a_search_through_all(spark, monkeypatch, block, ce
     assert [len(r.near) for r in none.collect()] == [0, 0]
 
 
+def test_points_are_not_sent_along_with_every_block_of_askers(spark):
+    rows = spark.createDataFrame([(str(n), [float(n), float(n % 7)]) for n in range(300)], "id string, v array<double>")
+    plan = neighbours.nearest(rows, rows, 6)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_precedents_are_other_companies_also_without_any_data(spark):
     keys = lambda numbers: spark.createDataFrame([(_key(n),) for n in numbers], "cnpj string")
     values = [(_key(n), *[None if n == 3 else float(10 ** n * (k != 1)) for k in range(8)]) for n in range(1, 7)]
