@@ -53,3 +53,15 @@ def test_joining_the_feature_blocks_aggregates_no_source(spark, scratch_dir):
     joined = assemble_features(spark.createDataFrame([(f"{n:014d}",) for n in (1, 2)], "cnpj string"), m.blocks())
     assert "Aggregate" not in joined._jdf.queryExecution().optimizedPlan().toString()
     assert {(r.cnpj, r.receita_12m, r.qtd_meses_declarados) for r in joined.collect()} == {(f"{1:014d}", 12, 2), (f"{2:014d}", 0, 0)}
+
+
+def test_a_task_that_joins_the_feature_blocks_sorts_once(spark, scratch_dir):
+    for name, schema in SOURCE_SCHEMAS.items():
+        rows = [(n, f"{n}", 202401, Decimal(n), None) for n in (1, 2, 3)] if name == "simplified_returns" else []
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    spine = spark.createDataFrame([(f"{n:014d}", n) for n in (1, 2, 2, 4)], "cnpj string, linha int")
+    joined = assemble_features(spine, Marts(spark, scratch_dir).blocks())
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    prepared = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and prepared.count("Sort [") == 1
+    assert sorted((r.linha, r.receita_12m) for r in joined.collect()) == [(1, 1), (2, 2), (2, 2), (4, 0)]
